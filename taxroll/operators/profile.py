@@ -130,18 +130,20 @@ def _long_typed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_distinct_counts(
     df: DataFrame, columns: Sequence[str] | None = None, relative_sd: float = 0.01
 ) -> DataFrame:
-    """Approximate distinct non-null values per column from HyperLogLog++ sketches, built
-    map-side in a single pass."""
+    """Approximate distinct non-null values per column from HyperLogLog++ sketches.
+
+    Values are unpivoted into ``(column, 64-bit hash of the typed value)`` pairs and one
+    sketch is kept per column name, merged map-side; one wide aggregate with a sketch per
+    column would make every row carry all the sketches' registers."""
     columns = list(columns or df.columns)
-    aggs = []
-    for c in columns:
-        dtype = df.schema[c].dataType
-        v = F.col(c) if isinstance(dtype, T.StringType) else value_or_null(df, c).cast("double") + F.lit(0.0)
-        aggs.append(F.approx_count_distinct(v, relative_sd).alias(f"_d{len(aggs)}"))
-    counted = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column"), F.col(f"_d{i}").cast("long").alias("estimate"))
-               for i, c in enumerate(columns)]
-    return counted.select(F.explode(F.array(*entries)).alias("_e")).select("_e.column", "_e.estimate")
+    pairs = _long_typed(df, columns).select(
+        "column", F.xxhash64(F.col("num"), F.col("text")).alias("_h"))
+    counted = pairs.groupBy("column").agg(
+        F.approx_count_distinct("_h", relative_sd).cast("long").alias("estimate"))
+    names = local_frame(df.sparkSession, [(c,) for c in columns],
+                        T.StructType([T.StructField("column", T.StringType())]))
+    return names.join(counted, "column", "left").select(
+        "column", F.coalesce(F.col("estimate"), F.lit(0)).cast("long").alias("estimate"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

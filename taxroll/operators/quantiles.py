@@ -147,8 +147,8 @@ def exact_percentiles(
     lo_probs = [max(p - margin, 0.0) for p in probs]
     hi_probs = [min(p + margin, 1.0) for p in probs]
     neg_inf, pos_inf = float("-inf"), float("inf")
-    # Below this many values the margin spans fewer than two ranks, so such a group is ranked
-    # whole; it holds at most this many values.
+    # Below this many values the margin spans fewer than two ranks; such a group is sorted
+    # whole, and holds at most this many values.
     whole_below = 2 * accuracy
 
     # 1. Count and approximate brackets per group.
@@ -169,11 +169,11 @@ def exact_percentiles(
         return local_frame(spark, [], out_schema)
     key_schema = stats.select(*keys).schema
 
-    def bracket_rows(widen: set) -> list:
+    def bracket_rows(rows: list, widen: set) -> list:
         out = []
         for r in rows:
             k = tuple(r[c] for c in keys)
-            whole = r["_n"] < whole_below
+            whole = False
             lo = [neg_inf if (whole or lo_probs[i] <= 0.0 or (k, i) in widen) else float(r["_lo"][i])
                   for i in range(m)]
             hi = [pos_inf if (whole or hi_probs[i] >= 1.0 or (k, i) in widen) else float(r["_hi"][i])
@@ -190,11 +190,30 @@ def exact_percentiles(
         ]
     )
 
-    # 2. Rank the values inside the brackets; widen any bracket that missed its ranks.
-    widen: set = set()
     results: dict = {}
-    for _attempt in range(2):
-        brackets = local_frame(spark, bracket_rows(widen), bracket_schema)
+    small = [r for r in rows if r["_n"] < whole_below]
+    if small:
+        # 2a. Groups with fewer than ``whole_below`` values: sort each group's values in one
+        # aggregate, its size bounded by the check above.
+        small_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in small], key_schema)
+        lists = base.join(F.broadcast(small_keys), keys).groupBy(*keys).agg(
+            F.sort_array(F.collect_list("_v")).alias("_sorted"))
+        picks = []
+        for i, p in enumerate(probs):
+            pos = (F.size("_sorted") - 1) * F.lit(p)
+            picks.append(F.element_at("_sorted", F.floor(pos).cast("int") + 1).alias(f"_a{i}"))
+            picks.append(F.element_at("_sorted", F.ceil(pos).cast("int") + 1).alias(f"_b{i}"))
+        for r in lists.select(*keys, F.size("_sorted").alias("_n"), *picks).collect():
+            k = tuple(r[c] for c in keys)
+            for i, p in enumerate(probs):
+                results[(k, i)] = _interpolate(r[f"_a{i}"], r[f"_b{i}"], (r["_n"] - 1) * p)
+    large = [r for r in rows if r["_n"] >= whole_below]
+
+    # 2b. Larger groups: rank the values inside the brackets; widen any bracket that missed
+    # its ranks.
+    widen: set = set()
+    for _attempt in range(2 if large else 0):
+        brackets = local_frame(spark, bracket_rows(large, widen), bracket_schema)
         ends = _ranked_ends(base.join(F.broadcast(brackets), keys), keys, probs).collect()
         missed = set()
         for r in ends:

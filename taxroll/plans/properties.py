@@ -17,17 +17,13 @@ from taxroll import presets
 from taxroll.functions.columns import unit_hash
 from taxroll.operators.cleaning import clean_properties as clean_extract
 from taxroll.operators.cleaning import filter_date_range, filter_in_list
+from taxroll.operators.expand import repeat_rows
 from taxroll.operators.outliers import trim_outliers
 from taxroll.session import materialize
 from taxroll.sources.tables import read_land_use_types, read_parcels, read_transfers
 
 log = logging.getLogger(__name__)
 
-# Largest number of copies of one parcel row produced by a single task. A parcel sold more
-# often than this (a bulk-transfer parcel) is spread over several tasks.
-COPIES_PER_TASK = 10_000
-
-
 @dataclass
 class RollTables:
     parcels: DataFrame
@@ -74,8 +70,8 @@ def acquire_properties(roll: RollTables, repeat_per_sale: bool = True) -> DataFr
     With ``repeat_per_sale`` each parcels row appears once per matching sale row, as the
     inner join of the two tables gives. The sale rows are first reduced to a count per parcel,
     so the join is on a unique key and a bulk-sold parcel does not pile all its sales into one
-    join task; the copies are then generated in chunks of at most ``COPIES_PER_TASK`` rows,
-    and chunks beyond the first are redistributed before they are expanded.
+    join task; the copies are then generated by ``repeat_rows``, which spreads the copies of a
+    bulk-sold parcel over many tasks.
 
     Without ``repeat_per_sale`` each matching parcels row appears once (a semi join), which is
     all the cleaning job needs since it keeps distinct rows only.
@@ -87,23 +83,7 @@ def acquire_properties(roll: RollTables, repeat_per_sale: bool = True) -> DataFr
             *presets.EXTRACT_COLUMNS
         )
     matched = props.join(sales, "parcelid")
-    chunked = matched.select(
-        *presets.EXTRACT_COLUMNS,
-        "_sales",
-        F.explode(
-            F.sequence(F.lit(0), F.ceil(F.col("_sales") / F.lit(COPIES_PER_TASK)).cast("int") - 1)
-        ).alias("_chunk"),
-    ).withColumn(
-        "_size",
-        F.least(F.lit(COPIES_PER_TASK), F.col("_sales") - F.col("_chunk") * COPIES_PER_TASK),
-    )
-    first = chunked.where(F.col("_chunk") == 0)
-    rest = chunked.where(F.col("_chunk") > 0).repartition("parcelid", "_chunk")
-    copies = first.unionByName(rest)
-    return copies.select(
-        *presets.EXTRACT_COLUMNS,
-        F.explode(F.sequence(F.lit(1), F.col("_size").cast("int"))).alias("_copy"),
-    ).select(*presets.EXTRACT_COLUMNS)
+    return repeat_rows(matched, "_sales", "parcelid").select(*presets.EXTRACT_COLUMNS)
 
 
 def clean_properties(extract: DataFrame) -> DataFrame:
