@@ -26,3 +26,48 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, key: str,
     commutative, so batches may arrive in any cut and order and may be re-applied."""
     rows = batch if target is None else target.unionByName(batch)
     return latest_per_key(rows, key, order_by)
+
+
+class CurrentTable:
+    """A stored table holding one current row per key, updated by merging batches.
+
+    Every merge writes a complete new version under ``root/version=N``; a version counts
+    once Spark has committed it (its ``_SUCCESS`` marker exists), so a merge that fails half
+    way leaves the previous version current and can simply be run again. Because the merge
+    keeps the greatest ``order_by`` tuple per key, re-applying a batch changes nothing and the
+    final table does not depend on how deliveries were cut or ordered.
+    """
+
+    def __init__(self, spark, root: str, key: str, order_by: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.order_by = list(order_by)
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/version={version:08d}"
+
+    def latest_version(self) -> int | None:
+        from taxroll.session import list_dir_names, path_exists
+
+        versions = []
+        for name in list_dir_names(self.spark, self.root):
+            if name.startswith("version="):
+                v = int(name.split("=", 1)[1])
+                if path_exists(self.spark, f"{self._version_path(v)}/_SUCCESS"):
+                    versions.append(v)
+        return max(versions) if versions else None
+
+    def read(self) -> DataFrame | None:
+        v = self.latest_version()
+        return None if v is None else self.spark.read.parquet(self._version_path(v))
+
+    def merge(self, batch: DataFrame) -> int:
+        """Merge ``batch`` and commit the result as the next version; returns its number."""
+        current = self.read()
+        if current is not None:
+            batch = batch.select(*current.columns)
+        merged = merge_latest(current, batch, self.key, self.order_by)
+        version = (self.latest_version() or 0) + 1
+        merged.write.mode("overwrite").parquet(self._version_path(version))
+        return version
