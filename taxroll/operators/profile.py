@@ -67,6 +67,7 @@ def _as_text(df: DataFrame, column: str) -> Column:
     '6037.0'), integers plain, strings unchanged."""
     c = F.col(column)
     if _is_floating(df, column):
+        c = c + F.lit(0.0)  # -0.0 is written as 0.0
         plain = F.regexp_replace(
             F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0"
         )
