@@ -20,6 +20,8 @@ def duckdb_over(tables_dir: str, tables=ROLL_TABLES):
 def _sorted(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].map(lambda v: None if pd.isna(v) else v.date())
         if out[c].dtype == object:
             out[c] = out[c].map(lambda v: "\x00null" if v is None else str(v))
     return out.sort_values(list(out.columns), na_position="first").reset_index(drop=True)
