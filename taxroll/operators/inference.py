@@ -154,6 +154,25 @@ def chi_square_test(df: DataFrame, categories: Sequence[str], target: str,
     return local_frame(df.sparkSession, out, schema)
 
 
+def edges_below(edges, v, max_edges: int):
+    """Number of values in the sorted array ``edges`` that are below ``v``, by binary search:
+    about log2(max_edges) comparisons per row instead of one per edge."""
+    steps = []
+    step = 1
+    while step * 2 <= max_edges:
+        step *= 2
+    while step >= 1:
+        steps.append(step)
+        step //= 2
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]),
+        F.lit(0),
+        lambda acc, s: F.when(
+            (acc + s <= F.size(edges)) & (F.element_at(edges, acc + s) < v), acc + s
+        ).otherwise(acc),
+    )
+
+
 def _rank_sums(long: DataFrame) -> DataFrame:
     """Per measure: n0, n1, the rank sum R0 of group 0 (average ranks for ties, over both
     groups pooled) and the tie term sum(t^3 - t).
@@ -169,7 +188,7 @@ def _rank_sums(long: DataFrame) -> DataFrame:
     edges = edges.select("measure", F.array_distinct("_edges").alias("_edges"))
     bucketed = join_small(counts, edges, "measure").select(
         "measure", "value", "c0", "c1",
-        F.size(F.filter("_edges", lambda e: e < F.col("value"))).alias("_bucket"))
+        edges_below(F.col("_edges"), F.col("value"), RANK_BUCKETS).alias("_bucket"))
     bucketed = bucketed.withColumn("_t", F.col("c0") + F.col("c1"))
     w_in = Window.partitionBy("measure", "_bucket").orderBy("value").rowsBetween(
         Window.unboundedPreceding, -1)
