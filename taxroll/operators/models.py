@@ -126,7 +126,12 @@ def fit_poisson(df: DataFrame, features: Sequence[str], label: str,
     glm = GeneralizedLinearRegression(
         family="tweedie", variancePower=1.0, linkPower=0.0, fitIntercept=True, regParam=0.0,
         maxIter=max_iter, tol=tol, featuresCol="_features", labelCol=label)
-    fitted = glm.fit(assembled)
+    # Each solver iteration is a pass over the rows: keep them cached for the fit.
+    assembled = assembled.persist()
+    try:
+        fitted = glm.fit(assembled)
+    finally:
+        assembled.unpersist()
     return LinearModel(tuple(features), float(fitted.intercept),
                        tuple(float(c) for c in fitted.coefficients), link="log")
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from taxroll.operators.quantiles import exact_percentiles
 
 
-def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
+def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
+               rows_at_most: int | None = None) -> DataFrame:
     """Fences of each column over its own non-null values, columns independent of each other.
 
     ``q1``, ``q3`` are linear-interpolated quartiles; ``lower = max(q1 - k*IQR, 0)`` and
@@ -22,7 +23,8 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFra
                       for c in columns])
         ).alias("_kv")
     ).select("_kv.column", "_kv.value")
-    q = exact_percentiles(long, "value", [0.25, 0.75, 1.0], by=["column"])
+    q = exact_percentiles(long, "value", [0.25, 0.75, 1.0], by=["column"],
+                          rows_at_most=None if rows_at_most is None else rows_at_most * len(columns))
     wide = q.groupBy("column").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
@@ -38,9 +40,9 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFra
     )
 
 
-def _column_fences(df: DataFrame, column: str, k: float) -> tuple | None:
+def _column_fences(df: DataFrame, column: str, k: float, rows_at_most: int | None) -> tuple | None:
     """(q1, q3, lower, upper) of one column over ``df``, or None when it has no values."""
-    rows = iqr_fences(df, [column], k).collect()
+    rows = iqr_fences(df, [column], k, rows_at_most).collect()
     if not rows:
         return None
     r = rows[0]
@@ -66,8 +68,10 @@ def trim_outliers(
     """
     fences = []
     out = df
+    # Trimming only removes rows, so the input's row count bounds every later step.
+    rows_at_most = df.count()
     for c in columns:
-        f = _column_fences(out, c, k)
+        f = _column_fences(out, c, k, rows_at_most)
         if f is None:
             fences.append((c, None, None, None, None))
             out = out.where(F.lit(False))

@@ -124,6 +124,7 @@ def exact_percentiles(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     max_groups: int = BROADCAST_ROW_LIMIT,
+    rows_at_most: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``by``.
 
@@ -133,7 +134,8 @@ def exact_percentiles(
 
     With at most ``max_groups`` groups the per-group brackets and the results travel through
     the driver as small local tables (two jobs). With more groups everything stays
-    distributed.
+    distributed. A caller that knows the input has at most ``rows_at_most`` rows, fewer than
+    the size up to which a group is sorted whole, saves the first job.
     """
     probs = _check_inputs(probs)
     by = list(by)
@@ -151,6 +153,9 @@ def exact_percentiles(
     # whole, and holds at most this many values.
     whole_below = 2 * accuracy
 
+    if rows_at_most is not None and rows_at_most < whole_below:
+        return _sorted_whole(base, keys, by, probs, df)
+
     # 1. Count and approximate brackets per group.
     stats = base.groupBy(*keys).agg(
         F.count("_v").alias("_n"),
@@ -235,6 +240,27 @@ def exact_percentiles(
     return local_frame(spark, out, out_schema)
 
 
+def _sorted_whole(base: DataFrame, keys: list[str], by: list[str], probs: list[float],
+                  df: DataFrame) -> DataFrame:
+    """Percentiles of groups known to be small: each group's values sorted in one aggregate."""
+    lists = base.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_sorted"))
+    picks = []
+    for i, p in enumerate(probs):
+        pos = (F.size("_sorted") - 1) * F.lit(p)
+        picks.append(F.element_at("_sorted", F.floor(pos).cast("int") + 1).alias(f"_a{i}"))
+        picks.append(F.element_at("_sorted", F.ceil(pos).cast("int") + 1).alias(f"_b{i}"))
+    out = []
+    for r in lists.select(*keys, F.size("_sorted").alias("_n"), *picks).collect():
+        k = tuple(r[c] for c in by)
+        for i, p in enumerate(probs):
+            out.append((*k, p, _interpolate(r[f"_a{i}"], r[f"_b{i}"], (r["_n"] - 1) * p)))
+    out_schema = T.StructType(
+        [df.select(*by).schema[k] for k in by]
+        + [T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())]
+    )
+    return local_frame(df.sparkSession, out, out_schema)
+
+
 def _exact_percentiles_distributed(
     base: DataFrame,
     keys: list[str],
