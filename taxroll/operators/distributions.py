@@ -13,9 +13,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxroll.functions.columns import nan_to_null
-from taxroll.operators.joins import join_small, with_constant_key
+from taxroll.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    collect_bounded,
+    join_small,
+    local_frame,
+    with_constant_key,
+)
 from taxroll.operators.profile import long_measures
 from taxroll.operators.quantiles import exact_percentiles
 
@@ -111,10 +118,6 @@ def histogram_auto(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             h = sturges
         bins = max(int(math.ceil(rng / h)), 1) if h > 0 else 1
         out.append((r["column"], float(r["_min"]), float(r["_max"]), bins))
-    from pyspark.sql import types as T
-
-    from taxroll.operators.joins import local_frame
-
     schema = T.StructType([
         T.StructField("column", T.StringType()), T.StructField("_min", T.DoubleType()),
         T.StructField("_max", T.DoubleType()), T.StructField("_bins", T.IntegerType()),
@@ -159,7 +162,9 @@ def letter_values(df: DataFrame, measures: Sequence[str], by: Sequence[str]) ->
         F.col("value").isNotNull())
     keys = [*by, "measure"]
     stats = long.groupBy(*keys).agg(F.count("value").alias("_n"), F.avg("value").alias("mean"))
-    stats_rows = stats.collect()
+    stats_rows = collect_bounded(stats, BROADCAST_ROW_LIMIT)
+    if stats_rows is None:
+        raise ValueError("letter values: too many groups")
     if not stats_rows:
         return stats.select(*keys, F.lit(0).alias("depth"), F.lit(None).cast("double").alias("lower"),
                             F.lit(None).cast("double").alias("upper"), "mean").limit(0)

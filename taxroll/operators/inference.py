@@ -19,7 +19,7 @@ from taxroll.functions.probability import (
     student_t_two_sided,
 )
 from taxroll.operators.joins import collect_bounded, join_small, local_frame
-from taxroll.operators.profile import MAX_LEVELS, crosstab, levels, pearson_r
+from taxroll.operators.profile import MAX_LEVELS, crosstab, long_measures, pearson_r
 
 # Buckets per measure for the distributed running count of the rank test.
 RANK_BUCKETS = 1_024
@@ -208,8 +208,6 @@ def _rank_sums(long: DataFrame) -> DataFrame:
 def mann_whitney_test(df: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
     """Rank-sum test of each measure between group 0 and group 1 of ``group``: ``u`` for
     group 0, tie-corrected variance, continuity-corrected two-sided normal p."""
-    from taxroll.operators.profile import long_measures
-
     long = long_measures(df, measures, [group]).where(
         F.col("value").isNotNull() & F.col(group).isin(0, 1)
     ).select(F.col("column").alias("measure"), F.col(group).alias("group"), "value")
@@ -224,7 +222,7 @@ def mann_whitney_test(df: DataFrame, measures: Sequence[str], group: str) -> Dat
             var = n0 * n1 / 12.0 * ((n + 1) - tie / (n * (n - 1)))
             if var > 0:
                 z = (abs(u - n0 * n1 / 2.0) - 0.5) / math.sqrt(var)
-                p = min(1.0, 2.0 * 0.5 * math.erfc(z / math.sqrt(2.0)))
+                p = min(1.0, normal_two_sided(z))
         out.append((r["measure"], n0, n1, u, float(tie), z, p))
     schema = T.StructType([
         T.StructField("measure", T.StringType()), T.StructField("n0", T.LongType()),
@@ -261,13 +259,3 @@ def target_rate_by_category(df: DataFrame, categories: Sequence[str], target: st
         F.least(F.greatest(centre - half, F.lit(0.0)), rate).alias("lower"),
         F.greatest(F.least(centre + half, F.lit(1.0)), rate).alias("upper"),
     )
-
-
-def category_levels(df: DataFrame, column: str) -> list:
-    return levels(df, column)
-
-
-__all__ = [
-    "chi_square_test", "expected_frequencies", "mann_whitney_test", "normal_two_sided",
-    "pearson_test", "target_rate_by_category", "welch_t_test",
-]

@@ -163,7 +163,6 @@ def frequency_table(df: DataFrame, column: str, decimals: int = 2) -> DataFrame:
     counted = df.where(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias("count")
     )
-    counted = counted.persist()
     total = counted.agg(F.sum("count")).collect()[0][0] or 0
     return counted.select(
         column,

@@ -30,6 +30,7 @@ def col_frame(spark, values, name="x"):
 
 
 def test_clean_properties_rules(spark):
+    # Made-up parcel rows for the test: duplicates, a missing tax, a zero value, odd codes.
     base = dict(bedroomcnt=3.0, bathroomcnt=2.0, calculatedfinishedsquarefeet=1500.0, yearbuilt=1970.0)
     rows = [
         (1, 200000.0, 2500.0, 6037.0), (1, 200000.0, 2500.0, 6037.0), (2, 200000.0, 2500.0, 6037.0),

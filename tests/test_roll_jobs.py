@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from taxroll.plans import delinquency, delinquency_sql, properties_sql, roll, roll_sql
+from taxroll.plans import delinquency, delinquency_sql, properties_sql, roll, roll_sql, sales, sales_sql
 from taxroll.streaming import sales_feed
 
 from .helpers import assert_frames_match, duckdb_over
@@ -24,6 +24,8 @@ JOBS = [
      properties_sql.ACQUIRE_PROPERTIES_SQL),
     ("stream_tax_rate_summary", sales_feed.stream_tax_rate_summary_job,
      properties_sql.TAX_RATE_SUMMARY_BY_COUNTY_SQL),
+    ("sales_by_county_month", sales.sales_by_county_month_job, sales_sql.SALES_BY_COUNTY_MONTH_SQL),
+    ("sale_log_error_by_county", sales.sale_log_error_by_county_job, sales_sql.SALE_LOG_ERROR_BY_COUNTY_SQL),
 ]
 
 
