@@ -41,12 +41,16 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
 
 
 def _column_fences(df: DataFrame, column: str, k: float, rows_at_most: int | None) -> tuple | None:
-    """(q1, q3, lower, upper) of one column over ``df``, or None when it has no values."""
-    rows = iqr_fences(df, [column], k, rows_at_most).collect()
-    if not rows:
+    """(q1, q3, lower, upper) of one column over ``df``, or None when it has no values; the
+    same arithmetic as ``iqr_fences``, finished on the three collected numbers."""
+    values = {r["p"]: r["value"] for r in exact_percentiles(
+        df.select(F.col(column).cast("double").alias("_x")), "_x", [0.25, 0.75, 1.0],
+        rows_at_most=rows_at_most).collect()}
+    if not values:
         return None
-    r = rows[0]
-    return r["q1"], r["q3"], r["lower"], r["upper"]
+    q1, q3, top = values[0.25], values[0.75], values[1.0]
+    iqr = q3 - q1
+    return q1, q3, max(q1 - k * iqr, 0.0), min(q3 + k * iqr, top)
 
 
 def trim_outliers(
