@@ -118,3 +118,126 @@ SELECT row_number() OVER (ORDER BY parcelid, tax_value, tax_amount, build_year)
 FROM clean
 ORDER BY parcelid, tax_value, tax_amount, build_year
 LIMIT 5"""
+
+# Order of the sequential outlier trim.
+TRIM_ORDER = ("num_bedroom", "num_bathroom", "finished_sqft", "tax_value", "build_year",
+              "tax_amount", "tax_rate")
+
+
+def _trim_ctes(both_sides: bool) -> str:
+    """One fence and one filter per column, each over the rows the previous column left."""
+    parts = ["t0 AS (SELECT * FROM clean)"]
+    for i, c in enumerate(TRIM_ORDER, start=1):
+        parts.append(
+            f"f{i} AS (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3, "
+            f"max({c}) AS mx FROM t{i - 1})"
+        )
+        low = "greatest(f.q1 - 1.5 * (f.q3 - f.q1), 0.0)" if both_sides else "0.0"
+        parts.append(
+            f"t{i} AS (SELECT t.* FROM t{i - 1} t, f{i} f WHERE t.{c} > {low} "
+            f"AND t.{c} <= least(f.q3 + 1.5 * (f.q3 - f.q1), f.mx))"
+        )
+    return ",\n".join(parts)
+
+
+PREPARED_CTE = CLEAN_CTE + ",\n" + _trim_ctes(False) + f",\nprepared AS (SELECT * FROM t{len(TRIM_ORDER)})"
+
+SPLIT_CTE = PREPARED_CTE + """,
+hashed AS (
+  SELECT *, CAST(('0x' || substr(md5('123:' || CAST(parcelid AS VARCHAR)), 1, 8)) AS BIGINT)
+            / 4294967296.0 AS u
+  FROM prepared
+),
+split AS (
+  SELECT parcelid, num_bedroom, num_bathroom, finished_sqft, tax_value, build_year, tax_amount,
+         fips, state, county, tax_rate,
+         CASE WHEN u < 0.2 THEN 'test' WHEN u < 0.44 THEN 'validate' ELSE 'train' END AS split
+  FROM hashed
+)"""
+
+PREPARE_PROPERTIES_SQL = "WITH" + PREPARED_CTE + "\nSELECT * FROM prepared"
+
+TRIM_OUTLIERS_BOTH_SQL = ("WITH" + CLEAN_CTE + ",\n" + _trim_ctes(True)
+                          + f"\nSELECT * FROM t{len(TRIM_ORDER)}")
+
+SPLIT_PROPERTIES_SQL = "WITH" + SPLIT_CTE + "\nSELECT * FROM split"
+
+COLUMN_STATISTICS_SQL = "WITH" + SPLIT_CTE + """,
+train AS (SELECT * FROM split WHERE split = 'train'),
+segs AS (
+  SELECT 'all' AS segment, tax_value FROM train
+  UNION ALL SELECT county, tax_value FROM train WHERE county IS NOT NULL
+)
+SELECT segment, count(tax_value) AS n, avg(tax_value) AS mean,
+       quantile_cont(tax_value, 0.5) AS median, var_samp(tax_value) AS variance,
+       max(tax_value) AS max
+FROM segs GROUP BY segment"""
+
+BASELINE_ERRORS_SQL = "WITH" + SPLIT_CTE + """,
+b AS (SELECT avg(tax_value) AS baseline FROM split WHERE split = 'train')
+SELECT split, count(*) AS n, b.baseline,
+       sum((b.baseline - tax_value) * (b.baseline - tax_value)) AS sse,
+       sum((b.baseline - tax_value) * (b.baseline - tax_value)) / count(*) AS mse,
+       sqrt(sum((b.baseline - tax_value) * (b.baseline - tax_value)) / count(*)) AS rmse
+FROM split, b GROUP BY split, b.baseline"""
+
+CORRELATION_COLUMNS = TRIM_ORDER
+
+
+def _r(x: str, y: str) -> str:
+    return (f"CASE WHEN regr_sxx({y}, {x}) = 0 OR regr_syy({y}, {x}) = 0 THEN NULL "
+            f"ELSE regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END")
+
+
+CORRELATION_MATRIX_SQL = "WITH" + SPLIT_CTE + ",\ntrain AS (SELECT * FROM split WHERE split = 'train')\n" + \
+    "\nUNION ALL\n".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, regr_count({y}, {x}) AS n, {_r(x, y)} AS r FROM train"
+        for i, x in enumerate(CORRELATION_COLUMNS) for y in CORRELATION_COLUMNS[:i]
+    )
+
+RANK_TARGET_COLUMNS = ("num_bedroom", "num_bathroom", "finished_sqft", "tax_value", "build_year",
+                       "tax_amount", "fips", "tax_rate")
+
+RANK_TARGET_CORRELATIONS_SQL = "WITH" + SPLIT_CTE + ",\ntrain AS (SELECT * FROM split WHERE split = 'train'),\n" + \
+    "rs AS (\n" + "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS feature, {_r(c, 'tax_value')} AS r FROM train" for c in RANK_TARGET_COLUMNS
+    ) + "\n)\nSELECT feature, r, row_number() OVER (ORDER BY r ASC NULLS LAST, feature) AS rank FROM rs"
+
+
+def _histogram(source: str, value: str, bins: int, group: str | None) -> str:
+    """Equal-width bins from each group's minimum to maximum, the last bin closed, a zero range
+    widened by 0.5 each way; a division's guess corrected against the edges."""
+    g = f"{group}, " if group else ""
+    on = f"USING ({group})" if group else "ON true"
+    return f"""
+v AS (SELECT {g}{value} AS x FROM {source} WHERE {value} IS NOT NULL{f' AND {group} IS NOT NULL' if group else ''}),
+b AS (
+  SELECT {g}CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM v {f'GROUP BY {group}' if group else ''}
+),
+gs AS (SELECT {g}x, lo, hi, (hi - lo) / {bins} AS w,
+         least(greatest(CAST(floor((x - lo) / ((hi - lo) / {bins})) AS INTEGER) + 1, 1), {bins}) AS guess
+       FROM v JOIN b {on}),
+binned AS (SELECT {g}CASE WHEN x < lo + (guess - 1) * w AND guess > 1 THEN guess - 1
+                    WHEN x >= lo + guess * w AND guess < {bins} THEN guess + 1
+                    ELSE guess END AS bin FROM gs),
+counts AS (SELECT {g}bin, count(*) AS cnt FROM binned GROUP BY {g}bin),
+grid AS (SELECT {g}i AS bin, lo + (i - 1) * ((hi - lo) / {bins}) AS lo,
+                CASE WHEN i = {bins} THEN hi ELSE lo + i * ((hi - lo) / {bins}) END AS hi
+         FROM b, range(1, {bins + 1}) r(i))
+SELECT {f'grid.{group}, ' if group else ''}grid.bin, grid.lo, grid.hi, coalesce(counts.cnt, 0) AS count
+FROM grid LEFT JOIN counts ON grid.bin = counts.bin{f' AND grid.{group} = counts.{group}' if group else ''}"""
+
+
+HISTOGRAM_SQL = "WITH" + CLEAN_CTE + "," + _histogram("clean", "tax_rate", 40, None)
+
+HISTOGRAM_BY_GROUP_SQL = "WITH" + CLEAN_CTE + "," + _histogram("clean", "tax_value", 10, "county")
+
+TAX_RATE_BY_COUNTY_SQL = "WITH" + SPLIT_CTE + """,
+train AS (SELECT * FROM split WHERE split = 'train'),
+tf AS (SELECT quantile_cont(tax_rate, 0.25) AS q1, quantile_cont(tax_rate, 0.75) AS q3,
+              max(tax_rate) AS mx FROM train),
+kept AS (SELECT t.* FROM train t, tf f
+         WHERE t.tax_rate > greatest(f.q1 - 1.5 * (f.q3 - f.q1), 0.0)
+           AND t.tax_rate <= least(f.q3 + 1.5 * (f.q3 - f.q1), f.mx)),""" + _histogram("kept", "tax_rate", 10, "county")

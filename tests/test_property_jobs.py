@@ -19,6 +19,16 @@ JOBS = [
     ("exact_quantiles", summaries.exact_quantiles_job, properties_sql.EXACT_QUANTILES_SQL),
     ("iqr_fences", summaries.iqr_fences_job, properties_sql.IQR_FENCES_SQL),
     ("head_rows", summaries.head_rows_job, properties_sql.HEAD_ROWS_SQL),
+    ("prepare_properties", properties.prepare_properties_job, properties_sql.PREPARE_PROPERTIES_SQL),
+    ("trim_outliers_both", summaries.trim_outliers_both_job, properties_sql.TRIM_OUTLIERS_BOTH_SQL),
+    ("split_properties", properties.split_properties_job, properties_sql.SPLIT_PROPERTIES_SQL),
+    ("column_statistics", summaries.column_statistics_job, properties_sql.COLUMN_STATISTICS_SQL),
+    ("correlation_matrix", summaries.correlation_matrix_job, properties_sql.CORRELATION_MATRIX_SQL),
+    ("rank_target_correlations", summaries.rank_target_correlations_job,
+     properties_sql.RANK_TARGET_CORRELATIONS_SQL),
+    ("histogram", summaries.histogram_job, properties_sql.HISTOGRAM_SQL),
+    ("histogram_by_group", summaries.histogram_by_group_job, properties_sql.HISTOGRAM_BY_GROUP_SQL),
+    ("tax_rate_by_county", summaries.tax_rate_by_county_job, properties_sql.TAX_RATE_BY_COUNTY_SQL),
 ]
 
 

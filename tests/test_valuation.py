@@ -130,6 +130,16 @@ def test_selection_matches_numpy(fitted, spark):
     assert [f for f, _p, rnd, _s in sorted((g for g in got if g[2] is not None), key=lambda g: g[2])] == dropped
 
 
+def test_baseline_errors_match_report(spark, small_dir):
+    from taxroll.plans import properties_sql
+
+    from .helpers import assert_frames_match, duckdb_over
+
+    got = valuation.baseline_errors_job(spark, small_dir).toPandas()
+    expected = duckdb_over(small_dir).execute(properties_sql.BASELINE_ERRORS_SQL).df()
+    assert_frames_match(got, expected)
+
+
 def test_saved_models_round_trip(spark, fitted):
     _pdf, models, _features_df = fitted
     from taxroll.session import new_table_path
