@@ -241,3 +241,81 @@ tf AS (SELECT quantile_cont(tax_rate, 0.25) AS q1, quantile_cont(tax_rate, 0.75)
 kept AS (SELECT t.* FROM train t, tf f
          WHERE t.tax_rate > greatest(f.q1 - 1.5 * (f.q3 - f.q1), 0.0)
            AND t.tax_rate <= least(f.q3 + 1.5 * (f.q3 - f.q1), f.mx)),""" + _histogram("kept", "tax_rate", 10, "county")
+
+BOX_SUMMARY_SQL = "WITH" + CLEAN_CTE + """,
+long AS (
+  UNPIVOT (SELECT num_bedroom, num_bathroom, finished_sqft, tax_value, build_year, tax_amount,
+                  tax_rate FROM clean)
+  ON num_bedroom, num_bathroom, finished_sqft, tax_value, build_year, tax_amount, tax_rate
+  INTO NAME "column" VALUE value
+),
+q AS (
+  SELECT "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM long GROUP BY "column"
+)
+SELECT l."column", count(*) AS n, q.q1, q.median, q.q3,
+       min(value) FILTER (WHERE value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(value) FILTER (WHERE value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE value < q.q1 - 1.5 * (q.q3 - q.q1)
+                           OR value > q.q3 + 1.5 * (q.q3 - q.q1)) AS beyond
+FROM long l JOIN q ON l."column" = q."column"
+GROUP BY l."column", q.q1, q.median, q.q3"""
+
+TREND_LINES_SQL = "WITH" + SPLIT_CTE + ",\ntrain AS (SELECT * FROM split WHERE split = 'train')\n" + \
+    "\nUNION ALL\n".join(
+        f"""SELECT '{x}' AS x, regr_count(tax_value, {x}) AS n,
+       CASE WHEN regr_sxx(tax_value, {x}) > 0 THEN regr_sxy(tax_value, {x}) / regr_sxx(tax_value, {x}) END AS slope,
+       CASE WHEN regr_sxx(tax_value, {x}) > 0 THEN regr_avgy(tax_value, {x})
+            - regr_sxy(tax_value, {x}) / regr_sxx(tax_value, {x}) * regr_avgx(tax_value, {x}) END AS intercept,
+       CASE WHEN regr_count(tax_value, {x}) >= 3 THEN sqrt(greatest(regr_syy(tax_value, {x})
+            - CASE WHEN regr_sxx(tax_value, {x}) > 0 THEN regr_sxy(tax_value, {x}) * regr_sxy(tax_value, {x})
+                   / regr_sxx(tax_value, {x}) ELSE 0 END, 0) / (regr_count(tax_value, {x}) - 2)) END AS s,
+       CASE WHEN regr_sxx(tax_value, {x}) > 0 AND regr_count(tax_value, {x}) >= 3
+            THEN sqrt(greatest(regr_syy(tax_value, {x}) - regr_sxy(tax_value, {x}) * regr_sxy(tax_value, {x})
+                 / regr_sxx(tax_value, {x}), 0) / (regr_count(tax_value, {x}) - 2)) / sqrt(regr_sxx(tax_value, {x}))
+            END AS se_slope,
+       regr_avgx(tax_value, {x}) AS x_mean
+FROM train""" for x in ("num_bedroom", "num_bathroom", "finished_sqft", "build_year"))
+
+
+def _bin_expr(x: str, lo: str, hi: str, bins: int) -> str:
+    w = f"((({hi}) - ({lo})) / {bins})"
+    guess = f"least(greatest(CAST(floor(({x} - ({lo})) / {w}) AS INTEGER) + 1, 1), {bins})"
+    return (f"CASE WHEN {x} < ({lo}) + ({guess} - 1) * {w} AND {guess} > 1 THEN {guess} - 1 "
+            f"WHEN {x} >= ({lo}) + {guess} * {w} AND {guess} < {bins} THEN {guess} + 1 ELSE {guess} END")
+
+
+def _lo(c: str) -> str:
+    return f"CASE WHEN min({c}) = max({c}) THEN min({c}) - 0.5 ELSE min({c}) END"
+
+
+def _hi(c: str) -> str:
+    return f"CASE WHEN min({c}) = max({c}) THEN max({c}) + 0.5 ELSE max({c}) END"
+
+
+SCATTER_DENSITY_SQL = "WITH" + SPLIT_CTE + ",\ntrain AS (SELECT * FROM split WHERE split = 'train'),\n" + \
+    ",\n".join(
+        f"""r_{x} AS (SELECT {x} AS x, tax_value AS y FROM train WHERE {x} IS NOT NULL AND tax_value IS NOT NULL),
+b_{x} AS (SELECT {_lo('x')} AS xlo, {_hi('x')} AS xhi, {_lo('y')} AS ylo, {_hi('y')} AS yhi FROM r_{x})"""
+        for x in ("finished_sqft", "build_year")
+    ) + "\n" + "\nUNION ALL\n".join(
+        f"""SELECT '{x}' AS x, {_bin_expr('r.x', 'b.xlo', 'b.xhi', 50)} AS xbin,
+       {_bin_expr('r.y', 'b.ylo', 'b.yhi', 50)} AS ybin, count(*) AS count
+FROM r_{x} r, b_{x} b GROUP BY 1, 2, 3"""
+        for x in ("finished_sqft", "build_year")
+    )
+
+PAIR_COLUMNS = ("num_bedroom", "num_bathroom", "finished_sqft", "tax_value")
+
+PAIR_GRID_SQL = "WITH" + SPLIT_CTE + """,
+train AS (SELECT * FROM split WHERE split = 'train' AND county IS NOT NULL),
+b AS (SELECT """ + ", ".join(f"{_lo(c)} AS lo_{c}, {_hi(c)} AS hi_{c}" for c in PAIR_COLUMNS) + """ FROM train),
+binned AS (SELECT county, """ + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN {_bin_expr(c, f'b.lo_{c}', f'b.hi_{c}', 20)} END AS {c}"
+    for c in PAIR_COLUMNS) + """ FROM train, b)
+""" + "\nUNION ALL\n".join(
+    f"SELECT county, '{x}' AS x, '{y}' AS y, {x} AS xbin, {y} AS ybin, count(*) AS count "
+    f"FROM binned WHERE {x} IS NOT NULL AND {y} IS NOT NULL GROUP BY 1, 2, 3, 4, 5"
+    for i, x in enumerate(PAIR_COLUMNS) for y in PAIR_COLUMNS[:i + 1]
+)

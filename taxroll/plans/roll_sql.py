@@ -85,3 +85,48 @@ SELECT rule, failed, total FROM (
   UNION ALL SELECT 'recorded_before_sale', count(*) FILTER (WHERE recorded_before_sale), count(*) FROM t
   UNION ALL SELECT 'late', count(*) FILTER (WHERE late), count(*) FROM t
 )"""
+
+# Parcel columns with their SQL type names, in schema order.
+PARCEL_COLUMNS = (
+    ("id", "bigint"), ("parcelid", "bigint"), ("bathroomcnt", "double"), ("bedroomcnt", "double"),
+    ("calculatedfinishedsquarefeet", "double"), ("fips", "double"), ("garagecarcnt", "double"),
+    ("latitude", "double"), ("longitude", "double"), ("lotsizesquarefeet", "double"),
+    ("poolcnt", "double"), ("propertycountylandusecode", "string"), ("propertylandusetypeid", "int"),
+    ("propertyzoningdesc", "string"), ("regionidzip", "double"), ("yearbuilt", "double"),
+    ("structuretaxvaluedollarcnt", "double"), ("taxvaluedollarcnt", "double"),
+    ("assessmentyear", "double"), ("landtaxvaluedollarcnt", "double"), ("taxamount", "double"),
+    ("taxdelinquencyflag", "string"), ("taxdelinquencyyear", "double"),
+)
+
+
+def _present(column: str, sql_type: str) -> str:
+    if sql_type == "double":
+        return f"{column} IS NOT NULL AND NOT isnan({column})"
+    return f"{column} IS NOT NULL"
+
+
+PROFILE_TABLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", {i} AS position, '{t}' AS type, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {_present(c, t)}) AS non_null, "
+    f"count(*) - count(*) FILTER (WHERE {_present(c, t)}) AS nulls FROM parcels"
+    for i, (c, t) in enumerate(PARCEL_COLUMNS, start=1)
+)
+
+DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) FILTER (WHERE {_present(c, t)}) AS \"distinct\" FROM parcels"
+    for c, t in PARCEL_COLUMNS
+)
+
+VALUE_COUNT_COLUMNS = (("bedroomcnt", "double"), ("bathroomcnt", "double"), ("fips", "double"),
+                       ("propertylandusetypeid", "int"), ("propertycountylandusecode", "string"),
+                       ("propertyzoningdesc", "string"))
+
+VALUE_COUNTS_SQL = "WITH pairs AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM parcels WHERE {_present(c, t)}"
+    for c, t in VALUE_COUNT_COLUMNS
+) + """
+),
+counted AS (SELECT "column", value, count(*) AS count FROM pairs GROUP BY 1, 2)
+SELECT "column", value, count,
+       CAST(row_number() OVER (PARTITION BY "column" ORDER BY count DESC, value ASC) AS INTEGER) AS rank
+FROM counted"""

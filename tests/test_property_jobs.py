@@ -29,6 +29,10 @@ JOBS = [
     ("histogram", summaries.histogram_job, properties_sql.HISTOGRAM_SQL),
     ("histogram_by_group", summaries.histogram_by_group_job, properties_sql.HISTOGRAM_BY_GROUP_SQL),
     ("tax_rate_by_county", summaries.tax_rate_by_county_job, properties_sql.TAX_RATE_BY_COUNTY_SQL),
+    ("box_summary", summaries.box_summary_job, properties_sql.BOX_SUMMARY_SQL),
+    ("trend_lines", summaries.trend_lines_job, properties_sql.TREND_LINES_SQL),
+    ("scatter_density", summaries.scatter_density_job, properties_sql.SCATTER_DENSITY_SQL),
+    ("pair_grid", summaries.pair_grid_job, properties_sql.PAIR_GRID_SQL),
 ]
 
 

@@ -25,6 +25,13 @@ JOBS = [
     ("stream_tax_rate_summary", sales_feed.stream_tax_rate_summary_job,
      properties_sql.TAX_RATE_SUMMARY_BY_COUNTY_SQL),
     ("sales_by_county_month", sales.sales_by_county_month_job, sales_sql.SALES_BY_COUNTY_MONTH_SQL),
+    ("profile_table", roll.profile_table_job, roll_sql.PROFILE_TABLE_SQL),
+    ("distinct_counts", roll.distinct_counts_job, roll_sql.DISTINCT_COUNTS_SQL),
+    ("value_counts", roll.value_counts_job, roll_sql.VALUE_COUNTS_SQL),
+    ("crosstab_margins", delinquency.crosstab_margins_job, delinquency_sql.CROSSTAB_MARGINS_SQL),
+    ("expected_frequencies", delinquency.expected_frequencies_job,
+     delinquency_sql.EXPECTED_FREQUENCIES_SQL),
+    ("letter_values", delinquency.letter_values_job, delinquency_sql.LETTER_VALUES_SQL),
     ("sale_log_error_by_county", sales.sale_log_error_by_county_job, sales_sql.SALE_LOG_ERROR_BY_COUNTY_SQL),
 ]
 
