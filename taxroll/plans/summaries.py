@@ -32,7 +32,10 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_from_roll(load_roll(spark, tables_dir))
+    """The cleaned properties, written once and read back: the summaries below scan them
+    several times (counts, then percentiles), and the join and distinct behind them should run
+    once."""
+    return materialize(cleaned_from_roll(load_roll(spark, tables_dir)), "cleaned_properties")
 
 
 def tax_rate_summary_by_county(cleaned_rows: DataFrame) -> DataFrame:
