@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,43 +31,69 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, key: str,
 class CurrentTable:
     """A stored table holding one current row per key, updated by merging batches.
 
-    Every merge writes a complete new version under ``root/version=N``; a version counts
-    once Spark has committed it (its ``_SUCCESS`` marker exists), so a merge that fails half
-    way leaves the previous version current and can simply be run again. Because the merge
-    keeps the greatest ``order_by`` tuple per key, re-applying a batch changes nothing and the
-    final table does not depend on how deliveries were cut or ordered.
+    Rows are spread over ``buckets`` hash buckets of the key. Every merge is one Spark job: it
+    reads the current rows of the buckets its batch touches, keeps the latest row per key, and
+    writes just those buckets as a new version, partitioned by bucket, under
+    ``root/version=N``. Reading takes each bucket from the newest committed version that
+    holds it, so a small delivery never rewrites a large table. A version counts once Spark
+    has committed it (its ``_SUCCESS`` marker exists); a merge that fails half way leaves the
+    table as it was and can simply be run again. Because the merge keeps the greatest
+    ``order_by`` tuple per key, re-applying a batch changes nothing and the final table does
+    not depend on how deliveries were cut or ordered.
     """
 
-    def __init__(self, spark, root: str, key: str, order_by: Sequence[str]):
+    BUCKET = "current_bucket"
+
+    def __init__(self, spark, root: str, key: str, order_by: Sequence[str], buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order_by = list(order_by)
+        self.buckets = buckets
 
     def _version_path(self, version: int) -> str:
         return f"{self.root}/version={version:08d}"
 
-    def latest_version(self) -> int | None:
+    def _committed_versions(self) -> list[int]:
         from taxroll.session import list_dir_names, path_exists
 
-        versions = []
-        for name in list_dir_names(self.spark, self.root):
-            if name.startswith("version="):
-                v = int(name.split("=", 1)[1])
-                if path_exists(self.spark, f"{self._version_path(v)}/_SUCCESS"):
-                    versions.append(v)
-        return max(versions) if versions else None
+        versions = [int(n.split("=", 1)[1]) for n in list_dir_names(self.spark, self.root)
+                    if n.startswith("version=")]
+        return sorted(v for v in versions
+                      if path_exists(self.spark, f"{self._version_path(v)}/_SUCCESS"))
+
+    def _bucket_paths(self) -> dict[int, str]:
+        """Folder of every bucket in the newest committed version that holds it."""
+        from taxroll.session import list_dir_names
+
+        paths: dict[int, str] = {}
+        prefix = f"{self.BUCKET}="
+        for v in self._committed_versions():
+            for name in list_dir_names(self.spark, self._version_path(v)):
+                if name.startswith(prefix):
+                    paths[int(name[len(prefix):])] = f"{self._version_path(v)}/{name}"
+        return paths
 
     def read(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(self._version_path(v))
+        paths = self._bucket_paths()
+        if not paths:
+            return None
+        return self.spark.read.parquet(*[paths[b] for b in sorted(paths)])
 
     def merge(self, batch: DataFrame) -> int:
-        """Merge ``batch`` and commit the result as the next version; returns its number."""
-        current = self.read()
-        if current is not None:
-            batch = batch.select(*current.columns)
-        merged = merge_latest(current, batch, self.key, self.order_by)
-        version = (self.latest_version() or 0) + 1
-        merged.write.mode("overwrite").parquet(self._version_path(version))
+        """Merge ``batch`` and commit the touched buckets as the next version; returns it."""
+        paths = self._bucket_paths()
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        tagged = batch.withColumn(self.BUCKET, bucket)
+        # At most ``buckets`` values.
+        touched = [r[0] for r in tagged.select(self.BUCKET).distinct().collect()]
+        current_paths = [paths[b] for b in sorted(touched) if b in paths]
+        current = None
+        if current_paths:
+            current = self.spark.read.parquet(*current_paths).withColumn(self.BUCKET, bucket)
+            tagged = tagged.select(*current.columns)
+        merged = merge_latest(current, tagged, self.key, self.order_by)
+        versions = self._committed_versions()
+        version = (versions[-1] if versions else 0) + 1
+        merged.write.mode("overwrite").partitionBy(self.BUCKET).parquet(self._version_path(version))
         return version
