@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxroll import presets
-from taxroll.operators.features import fit_min_max
 from taxroll.operators.models import moment_statistics
 from taxroll.operators.selection import recursive_elimination, select_k_best
 from taxroll.plans import properties, valuation
