@@ -1,5 +1,5 @@
-"""Sales of the roll by county: the seasonal pattern of sales, and how far the external value
-estimate recorded with each sale was off, county by county."""
+"""Sales of the roll by county and by kind of dwelling: the seasonal pattern of sales, how far
+the external value estimate recorded with each sale was off, and tax rates per land-use type."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from taxroll import presets
 from taxroll.functions.columns import label_by_substring, nan_to_null
+from taxroll.operators.cleaning import drop_duplicate_rows, drop_null_rows
 from taxroll.operators.profile import describe_numeric
+from taxroll.plans.properties import sales_per_parcel, single_unit_parcels
 from taxroll.plans.roll import current_parcels_of
-from taxroll.sources.tables import read_parcels, read_transfers
+from taxroll.sources.tables import read_land_use_types, read_parcels, read_transfers
 
 
 def parcel_counties(parcels: DataFrame) -> DataFrame:
@@ -64,3 +66,30 @@ def sale_log_error_by_county(transfers: DataFrame, parcels: DataFrame) -> DataFr
 def sale_log_error_by_county_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far off was the external value estimate at the time of sale, per county?"""
     return sale_log_error_by_county(read_transfers(spark, tables_dir), read_parcels(spark, tables_dir))
+
+
+def tax_rate_by_land_use(parcels: DataFrame, transfers: DataFrame, land_use_types: DataFrame) -> DataFrame:
+    """Tax-rate distribution per land-use type of the single-unit extract: the cleaning job's
+    rules (complete, distinct rows; rate in percent of value, null for a zero value) with the
+    land-use type kept, then count, mean, sample std, min, linear quartiles and max per type.
+
+    The lookup side is filtered to the listed codes, and its key is unique, so it holds at most
+    as many rows as there are codes and is broadcast."""
+    props = single_unit_parcels(parcels, land_use_types).select(
+        *presets.EXTRACT_COLUMNS, "propertylandusetypeid")
+    reached = props.join(sales_per_parcel(transfers).select("parcelid"), "parcelid", "left_semi")
+    rows = drop_duplicate_rows(drop_null_rows(reached)).select(
+        "propertylandusetypeid",
+        (F.try_divide(F.col("taxamount"), F.col("taxvaluedollarcnt")) * F.lit(100.0)).alias("tax_rate"))
+    names = land_use_types.where(
+        F.col("propertylandusetypeid").isin(list(presets.SINGLE_UNIT_LAND_USE)))
+    described = describe_numeric(rows, ["tax_rate"], by=["propertylandusetypeid"]).drop("column")
+    return described.join(F.broadcast(names), "propertylandusetypeid").select(
+        "propertylandusetypeid", "propertylandusedesc", "count", "mean", "std", "min", "q25",
+        "q50", "q75", "max")
+
+
+def tax_rate_by_land_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do tax rates differ by kind of single-unit dwelling?"""
+    return tax_rate_by_land_use(read_parcels(spark, tables_dir), read_transfers(spark, tables_dir),
+                                read_land_use_types(spark, tables_dir))
