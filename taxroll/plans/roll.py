@@ -149,13 +149,17 @@ def transfer_rules(transfers: DataFrame, parcels: DataFrame) -> DataFrame:
     distinct_rows = transfers.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     conflicts = distinct_rows.groupBy("id").agg(F.count(F.lit(1)).alias("_variants")).where(
         F.col("_variants") > 1).select("id", F.lit(True).alias("_conflict"))
-    known = parcels.select("parcelid").distinct().withColumn("_known", F.lit(True))
+    # Parcel ids of the feed missing from the roll: distinct ids on both sides first, so only
+    # the (usually few) unknown ids are joined back to the rows.
+    unknown = distinct_rows.select("parcelid").distinct().join(
+        parcels.select("parcelid").distinct(), "parcelid", "left_anti"
+    ).withColumn("_unknown", F.lit(True))
     rows = join_small(distinct_rows, conflicts, "id", "left")
-    rows = rows.join(known, "parcelid", "left")
+    rows = join_small(rows, unknown, "parcelid", "left")
     day_start = F.unix_date(F.col("transactiondate")).cast("long") * F.lit(_DAY_MICROS)
     rules = [
         ("date_missing", F.col("transactiondate").isNull()),
-        ("parcel_unknown", F.col("_known").isNull()),
+        ("parcel_unknown", F.coalesce(F.col("_unknown"), F.lit(False))),
         ("id_conflict", F.coalesce(F.col("_conflict"), F.lit(False))),
         ("recorded_before_sale", _utc_date(F.col("recorded_at")) < F.col("transactiondate")),
         ("late", F.unix_micros(F.col("recorded_at"))
