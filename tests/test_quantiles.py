@@ -62,3 +62,20 @@ def test_approx_percentiles_rank_bound(spark):
         assert r.value in set(vals)
         rank = int(np.searchsorted(srt, r.value)) + 1
         assert abs(rank - r.p * n) <= 0.01 * n
+
+
+def test_bracket_path_at_default_accuracy(spark):
+    """A group above the sort-whole bound goes through the sketch brackets and ranking."""
+    from pyspark.sql import functions as F
+
+    n = 250_000
+    df = spark.range(n).select((F.pow(F.rand(5), 3) * 1e6).alias("v"),
+                               F.floor(F.rand(6) * 1000).alias("t")).persist()
+    pdf = df.toPandas()
+    probs = [0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    for column in ("v", "t"):
+        got = {r.p: r.value for r in exact_percentiles(df, column, probs).collect()}
+        for p in probs:
+            assert got[p] == pytest.approx(float(np.percentile(pdf[column].to_numpy(), p * 100)),
+                                           rel=1e-12, abs=0)
+    df.unpersist()
