@@ -5,9 +5,11 @@ third of a 100 TB roll would have to fit in one task's memory. ``exact_percentil
 same numbers (linear interpolation at position ``(n - 1) * p`` of the sorted values, as NumPy
 and ``F.percentile`` do) with bounded memory:
 
-1. One aggregate per group gives ``n`` and an approximate quantile just below and just above
-   each wanted probability (``percentile_approx`` merges sketches map-side, so a hot group is
-   no problem). These two values bracket the exact order statistics.
+1. One aggregate gives the size of every group. Groups below a size bound are sorted whole in
+   one aggregate. For each larger group a second aggregate gives an approximate quantile just
+   below and just above each wanted probability (``percentile_approx`` merges sketches
+   map-side, so a hot group is no problem). These two values bracket the exact order
+   statistics.
 2. A second aggregate counts, per group and probability, the values below the bracket and
    inside it. When a bracket does not provably hold its ranks (the sketch's error bound was
    exceeded) it is widened to the whole group, so the answer stays exact in every case.
@@ -156,15 +158,20 @@ def exact_percentiles(
     if rows_at_most is not None and rows_at_most < whole_below:
         return _sorted_whole(base, keys, by, probs, df)
 
-    # 1. Count and approximate brackets per group.
-    stats = base.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", lo_probs, accuracy).alias("_lo"),
-        F.percentile_approx("_v", hi_probs, accuracy).alias("_hi"),
-    )
-    rows = collect_bounded(stats, max_groups)
+    def sketches(rows_of: DataFrame) -> DataFrame:
+        return rows_of.groupBy(*keys).agg(
+            F.count("_v").alias("_n"),
+            F.percentile_approx("_v", lo_probs, accuracy).alias("_lo"),
+            F.percentile_approx("_v", hi_probs, accuracy).alias("_hi"),
+        )
+
+    # 1. Size of every group. Sketches are built later, and only for the groups too large to
+    # sort whole, so many small groups never each hold a sketch in a task.
+    sizes = base.groupBy(*keys).agg(F.count("_v").alias("_n"))
+    rows = collect_bounded(sizes, max_groups)
     if rows is None:
-        return _exact_percentiles_distributed(base, keys, by, probs, stats, lo_probs, hi_probs)
+        return _exact_percentiles_distributed(base, keys, by, probs, sketches(base), lo_probs,
+                                              hi_probs)
     spark = df.sparkSession
     out_schema = T.StructType(
         [df.select(*by).schema[k] for k in by]
@@ -172,7 +179,7 @@ def exact_percentiles(
     )
     if not rows:
         return local_frame(spark, [], out_schema)
-    key_schema = stats.select(*keys).schema
+    key_schema = sizes.select(*keys).schema
 
     def bracket_rows(rows: list, widen: set) -> list:
         out = []
@@ -213,6 +220,10 @@ def exact_percentiles(
             for i, p in enumerate(probs):
                 results[(k, i)] = _interpolate(r[f"_a{i}"], r[f"_b{i}"], (r["_n"] - 1) * p)
     large = [r for r in rows if r["_n"] >= whole_below]
+    if large:
+        # Each large group holds at least ``whole_below`` values, so there are few of them.
+        large_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in large], key_schema)
+        large = sketches(base.join(F.broadcast(large_keys), keys)).collect()
 
     # 2b. Larger groups: rank the values inside the brackets; widen any bracket that missed
     # its ranks.
