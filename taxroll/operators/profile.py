@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxroll.functions.columns import nan_to_null
-from taxroll.operators.joins import collect_bounded, local_frame
+from taxroll.operators.joins import collect_bounded, join_small, local_frame
 from taxroll.operators.quantiles import exact_percentile_columns
+from taxroll.session import materialize
 
 _FLOATING = (T.DoubleType, T.FloatType)
 # Largest number of levels of a column laid out as separate aggregate columns (cross tables).
@@ -153,8 +154,28 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counted = _long_text(df, columns).groupBy("column", "value").agg(
         F.count(F.lit(1)).alias("count")
     )
-    w = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counted.withColumn("rank", F.row_number().over(w))
+    return rank_within(counted, "column", [F.col("count").desc(), F.col("value").asc()])
+
+
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number the rows of each ``group`` from 1 in ``order`` (which must be a total order).
+
+    A window partitioned by ``group`` would sort a whole group in one task. Instead the rows are
+    sorted globally (range-partitioned over many tasks) and written, each task's rows get
+    consecutive ids, and a small table of row counts per task and group turns those ids into
+    ranks."""
+    ordered = df.orderBy(F.col(group).asc(), *order).select(
+        "*", F.spark_partition_id().alias("_task"), F.monotonically_increasing_id().alias("_id"))
+    # Written once, so the counts below and the ranks see the same partitioning.
+    ordered = materialize(ordered, "ranked_rows")
+    spans = ordered.groupBy("_task", group).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first"))
+    # One row per task and group: small.
+    w = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(w), F.lit(0))).drop("_rows")
+    ranked = join_small(ordered, spans, ["_task", group])
+    rank = (F.col("_before") + (F.col("_id") - F.col("_first")) + 1).cast("int")
+    return ranked.select(*df.columns, rank.alias(name))
 
 
 def frequency_table(df: DataFrame, column: str, decimals: int = 2) -> DataFrame:
