@@ -22,7 +22,7 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
 
 # Rows up to which a driver-side table is written as literals in the plan; beyond it Arrow
 # batches carry it to the JVM.
-LITERAL_ROW_LIMIT = 2_000
+LITERAL_ROW_LIMIT = 50
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:

@@ -146,7 +146,9 @@ def transfer_rules(transfers: DataFrame, parcels: DataFrame) -> DataFrame:
     Equal rows are collapsed first, map-side, so a row copied into a third of the feed costs
     one row per task; every other rule depends only on the row's content."""
     cols = transfers.columns
-    distinct_rows = transfers.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    # Written once: the id-conflict and unknown-parcel checks and the tagging all read it.
+    distinct_rows = materialize(
+        transfers.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")), "distinct_transfers")
     conflicts = distinct_rows.groupBy("id").agg(F.count(F.lit(1)).alias("_variants")).where(
         F.col("_variants") > 1).select("id", F.lit(True).alias("_conflict"))
     # Parcel ids of the feed missing from the roll: distinct ids on both sides first, so only
