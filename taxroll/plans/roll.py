@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxroll import presets
-from taxroll.functions.columns import is_blank, is_missing
+from taxroll.functions.columns import is_blank, is_missing, label_by_substring
 from taxroll.operators.current import latest_per_key
 from taxroll.operators.expand import repeat_rows
 from taxroll.operators.joins import join_small
 from taxroll.operators.profile import (
     approx_distinct_counts,
+    describe_numeric,
     distinct_counts,
     profile_table,
     value_counts,
@@ -206,3 +207,31 @@ def validate_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(quarantine(rows, exempt=["late"]), new_table_path(spark, "transfer_quarantine"))
     write_table(passing(rows, exempt=["late"]), new_table_path(spark, "transfers_passed"))
     return transfer_rule_counts(tagged)
+
+
+def assessment_change(parcels: DataFrame, earlier: float = 2015.0, later: float = 2016.0) -> DataFrame:
+    """Percent change of the assessed value between the ``earlier`` and ``later`` roll records
+    of parcels delivered with both, per county: count, mean, sample std, min, linear quartiles
+    and max of ``(later - earlier) / earlier * 100`` (parcels with a zero or missing value in
+    either year are left out).
+
+    Each year's value per parcel is its greatest-id record of that year, found with ``max_by``
+    aggregates merged map-side, so a parcel repeated many times costs one row per task."""
+    value = F.when(~is_missing("taxvaluedollarcnt"), F.col("taxvaluedollarcnt"))
+    per_parcel = parcels.groupBy("parcelid").agg(
+        F.max_by(F.when(F.col("assessmentyear") == earlier, value),
+                 F.when(F.col("assessmentyear") == earlier, F.col("id"))).alias("_before"),
+        F.max_by(F.when(F.col("assessmentyear") == later, value),
+                 F.when(F.col("assessmentyear") == later, F.col("id"))).alias("_after"),
+        F.max_by(F.col("fips"), F.struct("assessmentyear", "id")).alias("fips"),
+    )
+    change = per_parcel.select(
+        label_by_substring(F.col("fips").cast("string"), presets.COUNTY_SUBSTRING_RULES).alias("county"),
+        (F.try_divide(F.col("_after") - F.col("_before"), F.col("_before")) * F.lit(100.0)).alias("change"),
+    ).where(F.col("county").isNotNull() & F.col("change").isNotNull())
+    return describe_numeric(change, ["change"], by=["county"]).drop("column")
+
+
+def assessment_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much did assessed values change between the 2015 and 2016 roll, per county?"""
+    return assessment_change(read_parcels(spark, tables_dir))

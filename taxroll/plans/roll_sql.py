@@ -130,3 +130,25 @@ counted AS (SELECT "column", value, count(*) AS count FROM pairs GROUP BY 1, 2)
 SELECT "column", value, count,
        CAST(row_number() OVER (PARTITION BY "column" ORDER BY count DESC, value ASC) AS INTEGER) AS rank
 FROM counted"""
+
+ASSESSMENT_CHANGE_SQL = """
+WITH y AS (
+  SELECT parcelid,
+         arg_max_null(CASE WHEN NOT isnan(taxvaluedollarcnt) THEN taxvaluedollarcnt END, id)
+           FILTER (WHERE assessmentyear = 2015.0) AS before,
+         arg_max_null(CASE WHEN NOT isnan(taxvaluedollarcnt) THEN taxvaluedollarcnt END, id)
+           FILTER (WHERE assessmentyear = 2016.0) AS after,
+         arg_max(fips, (assessmentyear, id)) AS fips
+  FROM parcels GROUP BY parcelid
+),
+c AS (
+  SELECT CASE WHEN contains(CAST(fips AS VARCHAR), '059') THEN 'Orange'
+              WHEN contains(CAST(fips AS VARCHAR), '037') THEN 'Los Angeles'
+              WHEN contains(CAST(fips AS VARCHAR), '111') THEN 'Ventura' END AS county,
+         CASE WHEN before = 0 THEN NULL ELSE (after - before) / before * 100 END AS change
+  FROM y
+)
+SELECT county, count(change) AS count, avg(change) AS mean, stddev_samp(change) AS std,
+       min(change) AS min, quantile_cont(change, 0.25) AS q25, quantile_cont(change, 0.5) AS q50,
+       quantile_cont(change, 0.75) AS q75, max(change) AS max
+FROM c WHERE county IS NOT NULL AND change IS NOT NULL GROUP BY county"""
