@@ -130,9 +130,11 @@ def monthly_sales(stream: DataFrame, run: FeedRun, available_now: bool = True):
         delta = seen.join(fresh, ["month", "id"], "left").groupBy("month").agg(
             F.coalesce(F.sum("_new"), F.lit(0)).cast("long").alias("sales"),
             F.sum("rows").cast("long").alias("rows"))
-        delta.write.mode("overwrite").parquet(_batch_path(run.output, "deltas", batch_id))
-        seen.select("month", "id").write.mode("overwrite").partitionBy("month").parquet(
-            _batch_path(run.output, "ids", batch_id))
+        # One row per month: a single small file.
+        delta.coalesce(1).write.mode("overwrite").parquet(_batch_path(run.output, "deltas", batch_id))
+        # Clustered by month first, so each month folder gets its ids from few tasks.
+        seen.select("month", "id").repartition("month").write.mode("overwrite").partitionBy(
+            "month").parquet(_batch_path(run.output, "ids", batch_id))
         seen.unpersist()
 
     return _run(stream, handle, run, available_now)
