@@ -20,9 +20,10 @@ def collect_bounded(df: DataFrame, max_rows: int) -> list | None:
     return rows if len(rows) <= max_rows else None
 
 
-# Rows up to which a driver-side table is written as literals in the plan; beyond it Arrow
-# batches carry it to the JVM.
-LITERAL_ROW_LIMIT = 50
+# Values (array elements counted one by one) up to which a driver-side table is written as
+# literals in the plan; beyond it Arrow batches carry it to the JVM, since planning a large
+# literal takes far longer than shipping the same values as a batch.
+LITERAL_VALUE_LIMIT = 200
 
 
 def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType) -> DataFrame:
@@ -33,7 +34,8 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructT
     fields = schema.fields
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-    if len(rows) <= LITERAL_ROW_LIMIT:
+    values = sum(len(v) if isinstance(v, (list, tuple)) else 1 for r in rows for v in r)
+    if values <= LITERAL_VALUE_LIMIT:
         structs = [
             F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields, strict=True)])
             for r in rows
