@@ -18,6 +18,7 @@ from taxroll.operators.inference import (
 from taxroll.operators.joins import join_small
 from taxroll.operators.profile import crosstab, crosstab_margins, describe_numeric, melt
 from taxroll.operators.sampling import sample_by_group
+from taxroll.plans.roll import current_parcels_of
 from taxroll.sources.tables import read_parcels
 
 # Text around the delinquency flag that is not part of it: any Unicode white space.
@@ -112,3 +113,30 @@ def sample_by_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     means = rows.groupBy("county", "target").agg(F.avg("tax_value").alias("group_mean"))
     return join_small(sample, means, ["county", "target"]).select(
         "id", "county", "target", "tax_value", "group_mean")
+
+
+def delinquency_by_county_year(parcels: DataFrame) -> DataFrame:
+    """Delinquent parcels per county and year of delinquency over the current record of each
+    parcel, with the county's current parcels and the share they make up. The two-digit year
+    becomes a calendar year (6 is 2006); delinquent records without a usable year are left
+    out of the year rows but stay in the county totals."""
+    current = current_parcels_of(parcels.select(
+        "id", "parcelid", "assessmentyear", "fips", "taxdelinquencyflag", "taxdelinquencyyear"))
+    flag_text = F.upper(F.regexp_replace(F.col("taxdelinquencyflag"), _SURROUNDING_SPACE, ""))
+    year = nan_to_null("taxdelinquencyyear")
+    rows = current.select(
+        label_by_substring(F.col("fips").cast("string"), presets.COUNTY_SUBSTRING_RULES).alias("county"),
+        (flag_text == F.lit("Y")).alias("_delinquent"),
+        (F.lit(2000) + year).cast("int").alias("delinquency_year"),
+    ).where(F.col("county").isNotNull())
+    totals = rows.groupBy("county").agg(F.count(F.lit(1)).alias("county_parcels"))
+    per_year = rows.where(F.col("_delinquent") & F.col("delinquency_year").isNotNull()).groupBy(
+        "county", "delinquency_year").agg(F.count(F.lit(1)).alias("parcels"))
+    return join_small(per_year, totals, "county").select(
+        "county", "delinquency_year", "parcels", "county_parcels",
+        (F.col("parcels") / F.col("county_parcels")).alias("share"))
+
+
+def delinquency_by_county_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current parcels of each county fell delinquent, by year of delinquency?"""
+    return delinquency_by_county_year(read_parcels(spark, tables_dir))

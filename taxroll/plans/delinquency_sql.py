@@ -108,3 +108,25 @@ SELECT w.target, w.measure, CAST(w.depth AS INTEGER) AS depth,
          * ((s.n - 1) * w.pu - floor((s.n - 1) * w.pu)) AS upper,
        w.mean
 FROM wanted w JOIN sorted s ON w.target = s.target AND w.measure = s.measure"""
+
+DELINQUENCY_BY_COUNTY_YEAR_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY parcelid ORDER BY assessmentyear DESC, id DESC) AS rn
+    FROM parcels) WHERE rn = 1
+),
+r AS (
+  SELECT CASE WHEN contains(CAST(fips AS VARCHAR), '059') THEN 'Orange'
+              WHEN contains(CAST(fips AS VARCHAR), '037') THEN 'Los Angeles'
+              WHEN contains(CAST(fips AS VARCHAR), '111') THEN 'Ventura' END AS county,
+         coalesce(upper(regexp_replace(taxdelinquencyflag, '^\\s+|\\s+$', '', 'g')) = 'Y', false) AS delinquent,
+         CASE WHEN taxdelinquencyyear IS NULL OR isnan(taxdelinquencyyear) THEN NULL
+              ELSE CAST(2000 + taxdelinquencyyear AS INTEGER) END AS delinquency_year
+  FROM cur
+),
+t AS (SELECT county, count(*) AS county_parcels FROM r WHERE county IS NOT NULL GROUP BY county)
+SELECT r.county, r.delinquency_year, count(*) AS parcels, t.county_parcels,
+       count(*) / t.county_parcels AS share
+FROM r JOIN t ON r.county = t.county
+WHERE r.delinquent AND r.delinquency_year IS NOT NULL
+GROUP BY r.county, r.delinquency_year, t.county_parcels"""

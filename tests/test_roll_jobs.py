@@ -27,6 +27,8 @@ JOBS = [
     ("sales_by_county_month", sales.sales_by_county_month_job, sales_sql.SALES_BY_COUNTY_MONTH_SQL),
     ("tax_rate_by_land_use", sales.tax_rate_by_land_use_job, sales_sql.TAX_RATE_BY_LAND_USE_SQL),
     ("assessment_change", roll.assessment_change_job, roll_sql.ASSESSMENT_CHANGE_SQL),
+    ("delinquency_by_county_year", delinquency.delinquency_by_county_year_job,
+     delinquency_sql.DELINQUENCY_BY_COUNTY_YEAR_SQL),
     ("profile_table", roll.profile_table_job, roll_sql.PROFILE_TABLE_SQL),
     ("distinct_counts", roll.distinct_counts_job, roll_sql.DISTINCT_COUNTS_SQL),
     ("value_counts", roll.value_counts_job, roll_sql.VALUE_COUNTS_SQL),
