@@ -5,16 +5,16 @@ third of a 100 TB roll would have to fit in one task's memory. ``exact_percentil
 same numbers (linear interpolation at position ``(n - 1) * p`` of the sorted values, as NumPy
 and ``F.percentile`` do) with bounded memory:
 
-1. One aggregate gives the size of every group. Groups below a size bound are sorted whole in
-   one aggregate. For each larger group a second aggregate gives an approximate quantile just
-   below and just above each wanted probability (``percentile_approx`` merges sketches
-   map-side, so a hot group is no problem). These two values bracket the exact order
-   statistics.
-2. A second aggregate counts, per group and probability, the values below the bracket and
-   inside it. When a bracket does not provably hold its ranks (the sketch's error bound was
-   exceeded) it is widened to the whole group, so the answer stays exact in every case.
-3. Only the values inside the brackets -- a few in ten thousand -- are counted per distinct value
-   and ranked with a window, partitioned by group and probability.
+1. One aggregate gives the size of every group. Groups below a size bound (twice the sketch
+   accuracy, 200,000 values by default) are sorted whole in one aggregate.
+2. For each larger group an aggregate gives an approximate quantile just below and just above
+   each wanted probability (``percentile_approx`` merges sketches map-side, so a hot group is
+   no problem). These two values bracket the exact order statistics.
+3. One more pass counts, per group and probability, the values below each bracket and ranks
+   only the values inside it -- a few in ten thousand -- with a window partitioned by group and
+   probability. When a bracket does not provably hold its ranks (the sketch's error bound was
+   exceeded) it is widened to the whole group and ranked again, so the answer is exact in
+   every case.
 
 The per-group table of brackets is broadcast when its row count is within a checked limit and
 joined by a shuffle otherwise.
@@ -134,10 +134,10 @@ def exact_percentiles(
     ``(*by, p, value)``. Nulls and NaN are ignored. ``value`` is interpolated linearly between
     the order statistics around position ``(n - 1) * p``.
 
-    With at most ``max_groups`` groups the per-group brackets and the results travel through
-    the driver as small local tables (two jobs). With more groups everything stays
-    distributed. A caller that knows the input has at most ``rows_at_most`` rows, fewer than
-    the size up to which a group is sorted whole, saves the first job.
+    With at most ``max_groups`` groups the group sizes, brackets and results travel through the
+    driver as small local tables. With more groups everything stays distributed. A caller that
+    knows the input has at most ``rows_at_most`` rows, fewer than the size up to which a group
+    is sorted whole, saves the sizing job.
     """
     probs = _check_inputs(probs)
     by = list(by)
