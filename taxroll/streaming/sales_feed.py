@@ -169,7 +169,12 @@ def tax_rate_summary_stream(stream: DataFrame, parcels: DataFrame, land_use_type
         if path_exists(spark, rows_root):
             earlier = spark.read.parquet(rows_root).where(F.col("batch") < batch_id)
             fresh = reached.join(earlier.select(*CLEAN_IDENTITY), list(CLEAN_IDENTITY), "left_anti")
-        fresh.write.mode("overwrite").parquet(_batch_path(run.output, "rows", batch_id))
+        batch_rows = _batch_path(run.output, "rows", batch_id)
+        fresh.write.mode("overwrite").parquet(batch_rows)
+        summaries_root = f"{run.output}/summary"
+        if spark.read.parquet(batch_rows).isEmpty() and path_exists(spark, summaries_root):
+            # Nothing new was reached (repeat sales, other dwellings): the latest summary holds.
+            return
         everything = spark.read.parquet(rows_root).where(F.col("batch") <= batch_id).drop("batch")
         summary = tax_rate_summary_by_county(everything)
         summary.write.mode("overwrite").parquet(_batch_path(run.output, "summary", batch_id))
@@ -178,7 +183,7 @@ def tax_rate_summary_stream(stream: DataFrame, parcels: DataFrame, land_use_type
 
 
 def read_tax_rate_summary(spark: SparkSession, run: FeedRun) -> DataFrame:
-    """The summary written by the latest batch."""
+    """The summary written by the latest batch that reached new rows."""
     summaries = spark.read.parquet(f"{run.output}/summary")
     latest = summaries.agg(F.max("batch")).collect()[0][0]
     return summaries.where(F.col("batch") == latest).drop("batch")

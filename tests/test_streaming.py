@@ -87,3 +87,26 @@ def test_incremental_extract_resumes_after_stop(spark, small_dir):
     batch = acquire_properties(RollTables(parcels, spark.createDataFrame(first + second, TRANSFERS_SCHEMA), land_use))
     assert got == sorted(map(tuple, batch.collect()))
     assert parcel_sale_counts_of(spark.createDataFrame(second, TRANSFERS_SCHEMA)).count() > 0
+
+
+def test_tax_rate_summary_stream_skips_batches_without_new_rows(spark, small_dir):
+    from taxroll.plans.properties import cleaned_from_roll
+    from taxroll.plans.summaries import tax_rate_summary_by_county
+    from taxroll.sources.tables import read_land_use_types, read_parcels
+
+    parcels = read_parcels(spark, small_dir)
+    land_use = read_land_use_types(spark, small_dir)
+    ids = [r.parcelid for r in parcels.where("propertylandusetypeid = 261").select("parcelid")
+           .distinct().orderBy("parcelid").limit(60).collect()]
+    feed = _feed_dir(spark)
+    first = _sales(0, 120, lambda i: ids[i % len(ids)])
+    again = [(i + 1000, *r[1:]) for i, r in enumerate(first[:30])]  # repeat sales only
+    run = S.FeedRun.fresh(spark, "test_summary")
+    _write(spark, feed, "transfers-1.parquet", first)
+    S.tax_rate_summary_stream(S.sales_feed(spark, feed), parcels, land_use, run)
+    _write(spark, feed, "transfers-2.parquet", again)
+    S.tax_rate_summary_stream(S.sales_feed(spark, feed), parcels, land_use, run)
+    got = sorted(map(tuple, S.read_tax_rate_summary(spark, run).collect()))
+    both = spark.createDataFrame(first + again, TRANSFERS_SCHEMA)
+    expected = tax_rate_summary_by_county(cleaned_from_roll(RollTables(parcels, both, land_use)))
+    assert got == sorted(map(tuple, expected.collect()))
