@@ -21,14 +21,10 @@ from taxroll.operators.joins import (
     collect_bounded,
     join_small,
     local_frame,
-    with_constant_key,
 )
 from taxroll.operators.profile import long_measures
 from taxroll.operators.quantiles import exact_percentiles
 
-_ALL = "_all"
-
-
 def equal_width_bin(v: Column, lo: Column, hi: Column, bins: Column) -> Column:
     """Bin number (1 to ``bins``) of ``v`` in equal-width bins from ``lo`` to ``hi``: bin i
     holds ``[lo + (i-1)w, lo + i*w)`` and the last bin also holds ``hi``. The first guess from
@@ -82,15 +78,29 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ())
     (each group with its own edges). One row per group and bin, empty bins included."""
     by = list(by)
     long = df.select(*by, nan_to_null(F.col(value).cast("double")).alias("value"))
-    keys = by
     if not by:
-        long = with_constant_key(long, _ALL)
-        keys = [_ALL]
-    stats = long.where(F.col("value").isNotNull()).groupBy(*keys).agg(
+        # One range: its bounds come back as literals, so no join is needed.
+        row = long.agg(F.min("value").alias("_min"), F.max("value").alias("_max")).collect()[0]
+        if row["_min"] is None:
+            return long.select(F.lit(0).alias("bin"), F.lit(0.0).alias("lo"), F.lit(0.0).alias("hi"),
+                               F.lit(0).cast("long").alias("count")).limit(0)
+        lo, hi = float(row["_min"]), float(row["_max"])
+        if lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        binned = long.where(F.col("value").isNotNull()).select(
+            equal_width_bin(F.col("value"), F.lit(lo), F.lit(hi), F.lit(int(bins))).alias("bin"))
+        counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+        w = (hi - lo) / bins
+        edges = [(i, lo + (i - 1) * w, hi if i == bins else lo + i * w) for i in range(1, bins + 1)]
+        schema = T.StructType([T.StructField("bin", T.IntegerType()), T.StructField("lo", T.DoubleType()),
+                               T.StructField("hi", T.DoubleType())])
+        grid = local_frame(df.sparkSession, edges, schema)
+        return grid.join(counts, "bin", "left").select(
+            "bin", "lo", "hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
+    stats = long.where(F.col("value").isNotNull()).groupBy(*by).agg(
         F.min("value").alias("_min"), F.max("value").alias("_max")
     ).withColumn("_bins", F.lit(int(bins)))
-    out = histogram_with_bins(long, keys, _bounds(stats))
-    return out.drop(_ALL) if not by else out
+    return histogram_with_bins(long, by, _bounds(stats))
 
 
 def histogram_auto(df: DataFrame, columns: Sequence[str]) -> DataFrame:

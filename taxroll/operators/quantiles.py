@@ -207,8 +207,11 @@ def exact_percentiles(
     if small:
         # 2a. Groups with fewer than ``whole_below`` values: sort each group's values in one
         # aggregate, its size bounded by the check above.
-        small_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in small], key_schema)
-        lists = base.join(F.broadcast(small_keys), keys).groupBy(*keys).agg(
+        small_rows = base
+        if by:
+            small_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in small], key_schema)
+            small_rows = base.join(F.broadcast(small_keys), keys)
+        lists = small_rows.groupBy(*keys).agg(
             F.sort_array(F.collect_list("_v")).alias("_sorted"))
         picks = []
         for i, p in enumerate(probs):
@@ -222,15 +225,29 @@ def exact_percentiles(
     large = [r for r in rows if r["_n"] >= whole_below]
     if large:
         # Each large group holds at least ``whole_below`` values, so there are few of them.
-        large_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in large], key_schema)
-        large = sketches(base.join(F.broadcast(large_keys), keys)).collect()
+        large_rows = base
+        if by:
+            large_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in large], key_schema)
+            large_rows = base.join(F.broadcast(large_keys), keys)
+        large = sketches(large_rows).collect()
 
     # 2b. Larger groups: rank the values inside the brackets; widen any bracket that missed
     # its ranks.
     widen: set = set()
     for _attempt in range(2 if large else 0):
-        brackets = local_frame(spark, bracket_rows(large, widen), bracket_schema)
-        ends = _ranked_ends(base.join(F.broadcast(brackets), keys), keys, probs).collect()
+        current = bracket_rows(large, widen)
+        if by:
+            brackets = local_frame(spark, current, bracket_schema)
+            with_brackets = base.join(F.broadcast(brackets), keys)
+        else:
+            # One group: its brackets are literals, so no join is needed.
+            _key, n_rows, lo_list, hi_list = current[0]
+            with_brackets = base.withColumns({
+                "_n": F.lit(n_rows).cast("long"),
+                "_lo": F.array(*[F.lit(x) for x in lo_list]),
+                "_hi": F.array(*[F.lit(x) for x in hi_list]),
+            })
+        ends = _ranked_ends(with_brackets, keys, probs).collect()
         missed = set()
         for r in ends:
             k = tuple(r[c] for c in keys)
