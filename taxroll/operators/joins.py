@@ -71,7 +71,3 @@ def join_small(
         local = local_frame(big.sparkSession, rows, small.schema)
         return big.join(F.broadcast(local), on, how)
     return big.join(small, on, how)
-
-
-def with_constant_key(df: DataFrame, name: str = "_all") -> DataFrame:
-    return df.withColumn(name, F.lit(0))
