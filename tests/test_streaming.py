@@ -17,6 +17,8 @@ from taxroll.plans.roll import parcel_sale_counts_of
 from taxroll.sources.tables import TRANSFERS_SCHEMA
 from taxroll.streaming import sales_feed as S
 
+from .helpers import assert_frames_match
+
 
 def _sales(n_start, n, parcel_of):
     # Made-up sale records for the test; late and repeated rows included.
@@ -106,7 +108,8 @@ def test_tax_rate_summary_stream_skips_batches_without_new_rows(spark, small_dir
     S.tax_rate_summary_stream(S.sales_feed(spark, feed), parcels, land_use, run)
     _write(spark, feed, "transfers-2.parquet", again)
     S.tax_rate_summary_stream(S.sales_feed(spark, feed), parcels, land_use, run)
-    got = sorted(map(tuple, S.read_tax_rate_summary(spark, run).collect()))
+    got = S.read_tax_rate_summary(spark, run).toPandas()
     both = spark.createDataFrame(first + again, TRANSFERS_SCHEMA)
     expected = tax_rate_summary_by_county(cleaned_from_roll(RollTables(parcels, both, land_use)))
-    assert got == sorted(map(tuple, expected.collect()))
+    # Sums merge in partition order, so the last bits of mean and std may differ.
+    assert_frames_match(got, expected.toPandas())
