@@ -38,12 +38,11 @@ def mixed(codes: np.ndarray) -> np.ndarray:
     return codes ^ (codes >> np.uint64(31))
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of ``SHINGLE_WORDS`` word numbers."""
-    count = max(len(words) - SHINGLE_WORDS + 1, 0)
-    code = np.zeros(count, np.uint64)
+def shingles_at(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``SHINGLE_WORDS`` word numbers that begin at ``places``."""
+    code = np.zeros(len(places), np.uint64)
     for i in range(SHINGLE_WORDS):
-        code = mixed(code + words[i : i + count].astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+        code = mixed(code + words[places + i].astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
     return code
 
 
@@ -84,7 +83,7 @@ class Benchmark:
         for item, text in items:
             words = [self.number.setdefault(w, len(self.number)) for w in text.encode().lower().split()]
             if len(words) >= SHINGLE_WORDS:
-                hashes = shingles(np.array(words))
+                hashes = shingles_at(np.array(words), np.arange(len(words) - SHINGLE_WORDS + 1))
                 by_size[len(hashes)].append((item, hashes))
                 every.append(hashes)
         self.known = np.unique(np.concatenate(every))
@@ -93,14 +92,23 @@ class Benchmark:
     def matches(self, text: bytes) -> list[tuple[int, float, int, int]]:
         """Item, similarity, first word and number of words of the best window for each item found."""
         words = text.lower().split()
+        count = len(words) - SHINGLE_WORDS + 1
         numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
-        inside = np.convolve(numbers >= 0, np.ones(SHINGLE_WORDS, int), "valid") == SHINGLE_WORDS if len(words) >= SHINGLE_WORDS else np.zeros(0, bool)
-        if not inside.any():
+        inside = numbers[:max(count, 0)] >= 0
+        for i in range(1, SHINGLE_WORDS):
+            inside &= numbers[i : i + len(inside)] >= 0
+        places = np.flatnonzero(inside)
+        if not len(places):
             return []
-        hashes = shingles(numbers)
-        known = inside & np.isin(hashes, self.known)
-        total, best = np.concatenate(([0], np.cumsum(known))), {}
-        for index in self.indexes if known.any() else []:
+        met = shingles_at(numbers, places)
+        at = np.minimum(np.searchsorted(self.known, met), len(self.known) - 1)
+        places = places[self.known[at] == met] if len(self.known) else places[:0]
+        if not len(places):
+            return []
+        total = np.zeros(count + 1, np.int64)
+        total[places + 1] = 1
+        total, best, hashes = np.cumsum(total), {}, shingles_at(numbers, np.arange(count))
+        for index in self.indexes:
             size = min(index.size, len(hashes))
             starts = np.arange(len(hashes) - size + 1)
             starts = starts[total[starts + size] - total[starts] >= MIN_SIMILARITY * index.size]
