@@ -22,6 +22,8 @@ from taxroll.session import new_table_path
 MIN_CHARS = 20
 MIN_DOCUMENTS = 3
 LINES_PER_SHARD = 50_000
+# A line that a third of all documents hold is counted in so many tasks.
+PARTS_OF_A_LINE = 8
 
 
 class CuckooFilter:
@@ -179,9 +181,11 @@ class LineIndex:
 
     def shared_lines(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
         """``(line, n_docs, last_doc)`` of lines in at least ``min_documents`` documents."""
-        candidates = self._read("filters").where("line IS NOT NULL").select("line").distinct()
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS_OF_A_LINE)).alias("part")
+        parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS_OF_A_LINE - 1).cast("long"))).alias("part")
+        candidates = self._read("filters").where("line IS NOT NULL").select("line").distinct().select("line", parts)
         return (
-            self.references().join(candidates, "line", "left_semi").groupBy("line")
+            self.references().select("*", part).join(candidates, ["line", "part"], "left_semi").groupBy("line")
             .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).where(F.col("n_docs") >= min_documents)
         )
 
