@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Largest number of rows a computed side may have to be shipped to every task.
 BROADCAST_ROW_LIMIT = 200_000
@@ -41,15 +45,16 @@ def local_frame(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructT
             for r in rows
         ]
         return spark.range(1).select(F.inline(F.array(*structs)))
-    import pandas as pd
-
-    pdf = pd.DataFrame([tuple(r) for r in rows], columns=[f.name for f in fields])
-    previous = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled", "false")
-    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-    try:
-        return spark.createDataFrame(pdf, schema)
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", previous)
+    arrow = to_arrow_schema(schema)
+    columns = [pa.array(values, f.type) for values, f in zip(zip(*rows, strict=True), arrow, strict=True)]
+    return spark.createDataFrame(pa.Table.from_arrays(columns, schema=arrow), schema)
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys, where null equals null. The result has each key once, from ``left``."""
+    renamed = {k: f"_right_{k}" for k in on}
+    same = [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), reduce(and_, same), how).drop(*renamed.values())
 
 
 def join_small(

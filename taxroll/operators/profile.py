@@ -108,24 +108,29 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def _long_typed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column, num, text)`` pairs: numbers as doubles (so -0.0 equals 0.0), text as is."""
+    """``(column, whole, num, text)`` rows, one of the last three set: whole numbers as longs, other
+    numbers as doubles (so -0.0 equals 0.0), text as is."""
     entries = []
     for c in columns:
         dtype = df.schema[c].dataType
+        whole = F.lit(None).cast("long")
         if isinstance(dtype, T.StringType):
             num, text = F.lit(None).cast("double"), F.col(c)
             present = F.col(c).isNotNull()
+        elif isinstance(dtype, T.IntegralType):
+            whole, num, text = F.col(c).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
+            present = F.col(c).isNotNull()
         else:
             v = value_or_null(df, c).cast("double")
             num, text = v + F.lit(0.0), F.lit(None).cast("string")
             present = v.isNotNull()
         entries.append(
-            F.when(present, F.struct(F.lit(c).alias("column"), num.alias("num"), text.alias("text")))
+            F.when(present, F.struct(F.lit(c).alias("column"), whole.alias("whole"), num.alias("num"), text.alias("text")))
         )
     return (
         df.select(F.explode(F.array(*entries)).alias("_kv"))
         .where(F.col("_kv").isNotNull())
-        .select("_kv.column", "_kv.num", "_kv.text")
+        .select("_kv.column", "_kv.whole", "_kv.num", "_kv.text")
     )
 
 
@@ -139,7 +144,7 @@ def approx_distinct_counts(
     column would make every row carry all the sketches' registers."""
     columns = list(columns or df.columns)
     pairs = _long_typed(df, columns).select(
-        "column", F.xxhash64(F.col("num"), F.col("text")).alias("_h"))
+        "column", F.xxhash64("whole", "num", "text").alias("_h"))
     counted = pairs.groupBy("column").agg(
         F.approx_count_distinct("_h", relative_sd).cast("long").alias("estimate"))
     names = local_frame(df.sparkSession, [(c,) for c in columns],

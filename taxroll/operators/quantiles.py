@@ -30,7 +30,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxroll.functions.columns import col
-from taxroll.operators.joins import BROADCAST_ROW_LIMIT, collect_bounded, local_frame
+from taxroll.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    collect_bounded,
+    join_with_nulls,
+    local_frame,
+)
 
 DEFAULT_ACCURACY = 100_000
 _ALL = "_all_rows"
@@ -96,7 +101,7 @@ def _ranked_ends(with_brackets: DataFrame, keys: list[str], probs: list[float])
     )
     probs_arr = F.array(*[F.lit(p) for p in probs])
     ranked = (
-        picked.join(counts, [*keys, "_i"])
+        join_with_nulls(picked, counts, [*keys, "_i"])
         .withColumn("_cum", F.sum("_c").over(w) + F.col("_below"))
         .withColumn("_start", F.col("_cum") - F.col("_c"))
         .withColumn("_pos", (F.col("_n") - 1) * probs_arr[F.col("_i")])
@@ -107,7 +112,7 @@ def _ranked_ends(with_brackets: DataFrame, keys: list[str], probs: list[float])
         F.max(F.when(holds0, F.col("_v"))).alias("_a"),
         F.max(F.when(holds1, F.col("_v"))).alias("_b"),
     )
-    return counts.join(ends, [*keys, "_i"], "left")
+    return join_with_nulls(counts, ends, [*keys, "_i"], "left")
 
 
 def _interpolate(a, b, pos: float) -> float | None:
@@ -210,7 +215,7 @@ def exact_percentiles(
         small_rows = base
         if by:
             small_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in small], key_schema)
-            small_rows = base.join(F.broadcast(small_keys), keys)
+            small_rows = join_with_nulls(base, F.broadcast(small_keys), keys)
         lists = small_rows.groupBy(*keys).agg(
             F.sort_array(F.collect_list("_v")).alias("_sorted"))
         picks = []
@@ -228,7 +233,7 @@ def exact_percentiles(
         large_rows = base
         if by:
             large_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in large], key_schema)
-            large_rows = base.join(F.broadcast(large_keys), keys)
+            large_rows = join_with_nulls(base, F.broadcast(large_keys), keys)
         large = sketches(large_rows).collect()
 
     # 2b. Larger groups: rank the values inside the brackets; widen any bracket that missed
@@ -238,7 +243,7 @@ def exact_percentiles(
         current = bracket_rows(large, widen)
         if by:
             brackets = local_frame(spark, current, bracket_schema)
-            with_brackets = base.join(F.broadcast(brackets), keys)
+            with_brackets = join_with_nulls(base, F.broadcast(brackets), keys)
         else:
             # One group: its brackets are literals, so no join is needed.
             _key, n_rows, lo_list, hi_list = current[0]
@@ -304,7 +309,7 @@ def _exact_percentiles_distributed(
     lo = [F.lit(float("-inf")) if lo_probs[i] <= 0.0 else F.col("_lo")[i] for i in range(m)]
     hi = [F.lit(float("inf")) if hi_probs[i] >= 1.0 else F.col("_hi")[i] for i in range(m)]
     brackets = stats.select(*keys, "_n", F.array(*lo).alias("_lo"), F.array(*hi).alias("_hi"))
-    ends = _ranked_ends(base.join(brackets, keys), keys, probs)
+    ends = _ranked_ends(join_with_nulls(base, brackets, keys), keys, probs)
     probs_arr = F.array(*[F.lit(p) for p in probs])
     pos = (F.col("_n") - 1) * probs_arr[F.col("_i")]
     ok = (F.col("_below") <= F.floor(pos)) & (F.ceil(pos) < F.col("_below") + F.col("_in"))

@@ -109,7 +109,8 @@ def parcel_rules(parcels: DataFrame, land_use_types: DataFrame) -> DataFrame:
         F.col("_n") > 1).select("id", F.lit(True).alias("_id_repeated"))
     known = land_use_types.select("propertylandusetypeid", F.lit(True).alias("_known_use")).distinct()
     rows = join_small(parcels, repeated, "id", "left")
-    rows = join_small(rows, known, "propertylandusetypeid", "left")
+    rows = join_small(rows, known, "propertylandusetypeid", "left").select(
+        *parcels.columns, "_id_repeated", "_known_use")
     fips_known = F.coalesce(F.col("fips").isin(*presets.KNOWN_FIPS), F.lit(False))
     rules = [
         ("id_repeated", F.coalesce(F.col("_id_repeated"), F.lit(False))),

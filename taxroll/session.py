@@ -7,28 +7,19 @@ shared folder survives the loss of an executor or of the machine that wrote it.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    When it is unset and Spark runs in local mode (one machine, so a local folder is shared by
-    every task), a fresh scratch folder is created and set; on a cluster an unset value is an
-    error, since only a shared folder survives the loss of an executor."""
+    """The shared folder named by ``spark.checkpoint.dir``; without one, jobs cannot write tables."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
     context_dir = spark.sparkContext.getCheckpointDir()
     if context_dir:
         return context_dir.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        scratch = tempfile.mkdtemp(prefix="taxroll-")
-        spark.conf.set("spark.checkpoint.dir", scratch)
-        return scratch
     raise RuntimeError(
         "spark.checkpoint.dir is not set: taxroll writes its tables below that shared folder"
     )
@@ -63,6 +54,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path)) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     if not path_exists(spark, path):

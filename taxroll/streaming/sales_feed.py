@@ -26,8 +26,9 @@ from taxroll.plans.properties import (
     cleaned_from_roll,
 )
 from taxroll.plans.summaries import tax_rate_summary_by_county
-from taxroll.session import new_table_path, path_exists
+from taxroll.session import is_folder, new_table_path, path_exists
 from taxroll.sources.tables import (
+    table_path,
     TRANSFERS_SCHEMA,
     read_land_use_types,
     read_parcels,
@@ -40,6 +41,9 @@ CLEAN_IDENTITY = ("parcelid", "num_bedroom", "num_bathroom", "finished_sqft", "t
                   "build_year", "tax_amount", "fips")
 
 
+TASKS_PER_MONTH = 8
+
+
 @dataclass(frozen=True)
 class FeedRun:
     """Where a streaming job keeps its progress and its output."""
@@ -56,8 +60,13 @@ class FeedRun:
 def sales_feed(spark: SparkSession, feed_dir: str, file_glob: str = "transfers*.parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
     """The transfer feed as a stream: Parquet files in ``feed_dir`` whose names match
-    ``file_glob``, read with the declared transfer schema."""
-    reader = spark.readStream.schema(TRANSFERS_SCHEMA).option("pathGlobFilter", file_glob)
+    ``file_glob``, read with the declared transfer schema. Where ``feed_dir`` stores the transfers
+    table as a folder of part files, those are the feed."""
+    reader = spark.readStream.schema(TRANSFERS_SCHEMA)
+    if is_folder(spark, table_path(feed_dir, "transfers")):
+        feed_dir = table_path(feed_dir, "transfers")
+    else:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(feed_dir)
@@ -123,7 +132,7 @@ def monthly_sales(stream: DataFrame, run: FeedRun, available_now: bool = True):
         if path_exists(spark, ids_root):
             # Months of this batch: one per calendar month, so a short list.
             months = [r[0] for r in seen.select("month").distinct().collect()]
-            earlier = spark.read.parquet(ids_root).where(
+            earlier = spark.read.schema("id bigint, batch int, month date").parquet(ids_root).where(
                 (F.col("batch") < batch_id) & F.col("month").isin(months)
             ).select("month", "id").distinct()
             fresh = fresh.join(earlier, ["month", "id"], "left_anti")
@@ -132,8 +141,9 @@ def monthly_sales(stream: DataFrame, run: FeedRun, available_now: bool = True):
             F.sum("rows").cast("long").alias("rows"))
         # One row per month: a single small file.
         delta.coalesce(1).write.mode("overwrite").parquet(_batch_path(run.output, "deltas", batch_id))
-        # Clustered by month first, so each month folder gets its ids from few tasks.
-        seen.select("month", "id").repartition("month").write.mode("overwrite").partitionBy(
+        # Clustered by month and part, so each month folder gets its ids from a few tasks.
+        part = F.pmod(F.xxhash64("id"), F.lit(TASKS_PER_MONTH))
+        seen.select("month", "id").repartition("month", part).write.mode("overwrite").partitionBy(
             "month").parquet(_batch_path(run.output, "ids", batch_id))
         seen.unpersist()
 
