@@ -235,16 +235,13 @@ def frequent_grams(texts: DataFrame, head: list, least: float, order: int) -> di
     """Counts of the n-grams of two to ``order`` words that occur ``least`` times, by word numbers.
 
     A frequent n-gram has frequent parts, so each length is counted among extensions of the last."""
-    number = {bytes(r["word"]): i for i, r in enumerate(head) if r["n"] >= least or r["word"] == END}
-    if len(number) < len(head):  # the most frequent words come first, and the end may follow later
-        number = {w: i for i, w in enumerate(number)}
-    full = {bytes(r["word"]): i for i, r in enumerate(head)}
-    to_full = [full[w] for w in number]
+    held = [(i, bytes(r["word"])) for i, r in enumerate(head) if r["n"] >= least or r["word"] == END]
+    number = {word: i for i, (_, word) in enumerate(held)}
     levels, names, grams = [], [(i,) for i in range(len(number))], {}
     for _ in range(order - 1):
         rows = sorted(gram_counts(texts, number, levels).where(F.col("n") >= least).collect())
         names = [(*names[code // len(number)], code % len(number)) for code, _ in rows]
-        grams |= {tuple(to_full[w] for w in name): n for name, (_, n) in zip(names, rows, strict=True)}
+        grams |= {tuple(held[w][0] for w in name): n for name, (_, n) in zip(names, rows, strict=True)}
         levels.append(np.array([code for code, _ in rows], np.int64))
         if not rows:
             break
