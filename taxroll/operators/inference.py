@@ -233,6 +233,28 @@ def mann_whitney_test(df: DataFrame, measures: Sequence[str], group: str) -> Dat
     return local_frame(df.sparkSession, out, schema)
 
 
+def mann_whitney_one_sided(df: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
+    """Rank-sum test of each measure against both one-sided alternatives: group 0 of ``group``
+    tends to ``less`` or to ``greater`` values than group 1. ``p`` is the normal probability above
+    ``z``; both are null when a group is empty or all values are equal."""
+    out = []
+    for r in mann_whitney_test(df, measures, group).collect():
+        n = r["n0"] + r["n1"]
+        for alternative, sign in (("less", -1), ("greater", 1)):
+            z = p = None
+            if r["z"] is not None:
+                var = r["n0"] * r["n1"] / 12.0 * ((n + 1) - r["tie_term"] / (n * (n - 1)))
+                z = (sign * (r["u"] - r["n0"] * r["n1"] / 2.0) - 0.5) / math.sqrt(var)
+                p = math.erfc(z / math.sqrt(2)) / 2
+            out.append((r["measure"], alternative, r["u"], z, p))
+    schema = T.StructType([
+        T.StructField("measure", T.StringType()), T.StructField("alternative", T.StringType()),
+        T.StructField("u", T.DoubleType()), T.StructField("z", T.DoubleType()),
+        T.StructField("p", T.DoubleType()),
+    ])
+    return local_frame(df.sparkSession, out, schema)
+
+
 def target_rate_by_category(df: DataFrame, categories: Sequence[str], target: str,
                             confidence: float = 0.95) -> DataFrame:
     """Per category and non-null level: n, the mean of the 0/1 target, the overall mean over

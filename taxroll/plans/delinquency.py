@@ -12,6 +12,7 @@ from taxroll.operators.distributions import kernel_density, letter_values
 from taxroll.operators.inference import (
     chi_square_test,
     expected_frequencies,
+    mann_whitney_one_sided,
     mann_whitney_test,
     target_rate_by_category,
 )
@@ -89,6 +90,11 @@ def mann_whitney_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mann_whitney_test(view(spark, tables_dir), presets.DELINQUENCY_MEASURES, "target")
 
 
+def mann_whitney_one_sided_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether current parcels have lower, or higher, measures than delinquent ones."""
+    return mann_whitney_one_sided(view(spark, tables_dir), presets.DELINQUENCY_MEASURES, "target")
+
+
 def target_rate_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delinquency rate per county and per pool level with a 95% interval."""
     return target_rate_by_category(view(spark, tables_dir), presets.DELINQUENCY_CATEGORIES, "target")

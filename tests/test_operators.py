@@ -142,6 +142,15 @@ def test_chi_square_with_yates(spark):
     assert r.p == pytest.approx(0.504036, abs=1e-6)
 
 
+def test_mann_whitney_one_sided(spark):
+    rows = [(float(x), 0) for x in range(1, 6)] + [(float(x), 1) for x in range(2, 13, 2)]
+    found = I.mann_whitney_one_sided(spark.createDataFrame(rows, "m double, target int"), ["m"], "target").collect()
+    assert [(r.alternative, r.u, round(r.z, 6), round(r.p, 6)) for r in found] == [
+        ("less", 5.0, 1.742393, 0.04072), ("greater", 5.0, -1.925803, 0.972935)]
+    alone = I.mann_whitney_one_sided(spark.createDataFrame(rows[:5], "m double, target int"), ["m"], "target").collect()
+    assert [(r.z, r.p) for r in alone] == [(None, None)] * 2
+
+
 def test_mann_whitney(spark):
     df = spark.createDataFrame([(0, float(v)) for v in A] + [(1, float(v)) for v in B], "target int, m double")
     r = I.mann_whitney_test(df, ["m"], "target").collect()[0]
