@@ -20,11 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxroll.llm.components import connected_components
-from taxroll.llm.text import read_documents, unused_name, utf8_values
+from taxroll.llm.text import read_documents, row_identity, unused_name, utf8_values
 from taxroll.session import materialize
 
 SHINGLE_WORDS = 4
@@ -185,19 +185,20 @@ def near_duplicate_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> Da
 def keep_one_of_each_group(
     docs: DataFrame, text: str = "text", key: str = "doc_id", words_each: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group of near-duplicates: that with the least id, the first of equal ones.
+    """One row of each group of near-duplicates: that with the least id, one of them where it repeats.
 
-    Texts without words form one group."""
-    row, print_ = unused_name(docs, "row_number"), unused_name(docs, "fingerprint")
-    numbered = materialize(
-        docs.withColumns({row: F.monotonically_increasing_id(), print_: simhash(F.col(text), words_each)}), "simhash-rows"
-    )
-    ranked = numbered.select(F.struct(F.col(key).isNull(), F.col(key), F.col(row)).alias("id"), F.col(print_).alias("print"))
-    distinct = materialize(ranked.groupBy("print").agg(F.min("id").alias("least")), "fingerprints")
+    Texts without words form one group. Whole rows are shuffled once, and never written."""
+    row, place = unused_name(docs, "row_identity"), unused_name(docs, "place")
+    identity = row_identity(F.col(key), F.col(text))
+    id_ = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), identity.alias("row"))
+    prints = materialize(docs.select(id_.alias("id"), simhash(F.col(text), words_each).alias("print")), "simhash")
+    distinct = materialize(prints.groupBy("print").agg(F.min("id").alias("least")), "fingerprints")
     roots = connected_components(fingerprint_links(distinct, distance))
     rooted = distinct.join(roots, distinct["print"] == roots["node"], "left")
     first = rooted.groupBy(F.coalesce("root", "print")).agg(F.min("least").alias("least"))
-    return numbered.join(first.select(F.col(f"least.{row}").alias(row)), row, "left_semi").select(
+    kept = docs.withColumn(row, identity).join(first.select(F.col("least.row").alias(row)), row, "left_semi")
+    repeats = Window.partitionBy(row).orderBy(row)
+    return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).select(
         *[F.col(f"`{c}`") for c in docs.columns]
     )
 

@@ -40,6 +40,11 @@ def fold_of(key: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(-1))
 
 
+def row_identity(key: Column, *values: Column) -> Column:
+    """What tells a row from those with another key or other values, the same in every read; never null."""
+    return F.concat_ws(":", key.cast("string"), *[F.xxhash64(v).cast("string") for v in values])
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` is called so."""
     taken = {c.lower() for c in df.columns}
