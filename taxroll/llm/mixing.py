@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxroll.llm.text import read_documents, unused_name, word_count
+from taxroll.llm.text import read_documents, row_identity, unused_name, word_count
 from taxroll.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -128,14 +128,21 @@ def copies_to_take(
     return out.select(*items.columns, "source_size", "target", (F.col("whole") + F.col("chance")).cast("long").alias("copies"))
 
 
-def mixed_rows(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source") -> DataFrame:
-    """The mix itself: each row as often as it is taken, rows taken never left out."""
-    row, copies, number = (unused_name(docs, n) for n in ("row_number", "copies", "copy"))
-    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "mixing-rows")
-    items = numbered.select(F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size"), F.col(row).alias("row"))
+def mixed_rows(docs: DataFrame, size: Column, text: str = "text", key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The mix itself: each row as often as it is taken, rows taken never left out.
+
+    Rows equal in id, source and text are taken equally often. Whole rows are shuffled once, and
+    never written."""
+    row, copies, number = (unused_name(docs, n) for n in ("row_identity", "copies", "copy"))
+    identity = row_identity(F.col(key), F.col(source), F.col(text))
+    items = (
+        docs.select(F.col(key).alias("id"), F.col(source).alias("source"), size.alias("size"), identity.alias("row"))
+        .groupBy("id", "source", "row").agg(F.sum("size").alias("size"))
+    )
     taken = copies_to_take(items).where("copies > 0").select(F.col("row").alias(row), F.col("copies").alias(copies))
     return (
-        numbered.join(taken, row).withColumn(number, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
+        docs.withColumn(row, identity).join(taken, row)
+        .withColumn(number, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))))
         .select(*[F.col(f"`{c}`") for c in docs.columns])
     )
 

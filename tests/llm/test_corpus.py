@@ -173,6 +173,23 @@ def test_mix_comes_near_its_targets(spark, small_dir):
     assert mix.sort_values("doc_id").taken.tolist() == again.sort_values("doc_id").taken.tolist()
 
 
+def test_mix_repeats_whole_rows(spark):
+    """Rows equal in id, source and text are taken equally often; null ids with other texts are rows of their own."""
+    rows = [(1, "a b", "x", 1), (1, "a b", "x", 2), (None, "c d", "x", 3), (None, "e f", "x", 4), (1, "a b", None, 5), (2, None, "y", 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, copies int")
+    taken = collections.Counter(r["copies"] for r in mixing.mixed_rows(docs, mixing.word_count(F.col("text"))).collect())
+    assert taken[1] == taken[2] and taken[6] == 0 and max(taken.values()) <= 3
+    assert 8 <= 2 * taken.total() <= 12
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = "some words that are the same in every copy"
+    rows = [(7, text), (3, text), (3, text), (None, text), (3, "quite another text with nothing shared"), (None, "a third one"), (None, "a third one")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(3, text), rows[4], rows[5]]))
+
+
 def test_shared_lines(spark, folder):
     found = by_id(line_dedup.document_lines_job(spark, folder))
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
