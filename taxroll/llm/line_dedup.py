@@ -179,13 +179,17 @@ class LineIndex:
         updated = dealt.groupBy("shard").cogroup(stored.groupBy("shard")).applyInPandas(update, filters)
         updated.write.parquet(f"{self.changes[-1]}/filters")
 
-    def shared_lines(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-        """``(line, n_docs, last_doc)`` of lines in at least ``min_documents`` documents."""
+    def _references_of(self, lines: DataFrame) -> DataFrame:
+        """The references to ``lines``, with the columns of both. Those of one line are dealt to several tasks."""
         part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS_OF_A_LINE)).alias("part")
         parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS_OF_A_LINE - 1).cast("long"))).alias("part")
-        candidates = self._read("filters").where("line IS NOT NULL").select("line").distinct().select("line", parts)
+        return self.references().select("*", part).join(lines.select("*", parts), ["line", "part"]).drop("part")
+
+    def shared_lines(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+        """``(line, n_docs, last_doc)`` of lines in at least ``min_documents`` documents."""
+        candidates = self._read("filters").where("line IS NOT NULL").select("line").distinct()
         return (
-            self.references().select("*", part).join(candidates, ["line", "part"], "left_semi").groupBy("line")
+            self._references_of(candidates).groupBy("line")
             .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).where(F.col("n_docs") >= min_documents)
         )
 
@@ -193,7 +197,7 @@ class LineIndex:
         """``(doc_id, lines)``: the shared lines that each document loses. The document with the
         largest id keeps a line; a null id is smaller than any other."""
         return (
-            self.references().join(self.shared_lines(min_documents), "line").where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
+            self._references_of(self.shared_lines(min_documents)).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
             .groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
         )
 
