@@ -238,14 +238,15 @@ def regression_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                              by=["model", "split"])
 
 
-def _baseline_errors(models: ValuationModels, features: DataFrame) -> DataFrame:
-    return constant_errors(features, presets.LABEL, models.train_mean, ["split"])
+def _baseline_errors(rows: DataFrame, train_mean: float) -> DataFrame:
+    return constant_errors(rows, presets.LABEL, train_mean, ["split"])
 
 
 def baseline_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Errors of the train-mean baseline on each split."""
-    models, features = _fitted(spark, tables_dir)
-    return _baseline_errors(models, features)
+    """Errors of the train-mean baseline on each split; no model is fitted."""
+    rows = _split_rows(spark, tables_dir)
+    train_mean = rows.where(F.col("split") == "train").agg(F.avg(presets.LABEL)).first()[0]
+    return _baseline_errors(rows, train_mean)
 
 
 def better_than_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +254,7 @@ def better_than_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     models, features = _fitted(spark, tables_dir)
     model_rmse = rmse_by(predictions(features, models), presets.LABEL, "yhat",
                          ["model", "split"]).withColumnRenamed("rmse", "rmse_model").drop("n")
-    base = _baseline_errors(models, features).select("split", F.col("rmse").alias("rmse_baseline"))
+    base = _baseline_errors(features, models.train_mean).select("split", F.col("rmse").alias("rmse_baseline"))
     joined = model_rmse.join(F.broadcast(base), "split")
     return joined.select("model", "split", "rmse_model", "rmse_baseline",
                          verdict(F.col("rmse_model"), F.col("rmse_baseline")).alias("verdict"))
