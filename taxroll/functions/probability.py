@@ -1,145 +1,41 @@
-"""Tail probabilities of the Student t, chi-square and normal distributions.
+"""Tail probabilities of test statistics, from the Commons Math library that ships with Spark.
 
-These run on the driver over a handful of aggregated numbers (a test statistic and its degrees
-of freedom), never over input rows. They use the standard continued-fraction and series forms
-of the regularized incomplete beta and gamma functions.
-"""
+Each is the last step of a test whose sums Spark has computed: one number on the driver, in an
+active session."""
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
+
+from pyspark.sql import SparkSession
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10_000
-
-
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz's method)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_continued_fraction(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_continued_fraction(b, a, 1.0 - x) / b
+
+def _special():
+    return SparkSession.active().sparkContext._jvm.org.apache.commons.math3.special
 
 
 def student_t_two_sided(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    if math.isnan(t) or df <= 0:
-        return float("nan")
+    """Probability that a Student t variable with ``df`` degrees of freedom lies beyond ``|t|``."""
     if math.isinf(t):
         return 0.0
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    return _special().Beta.regularizedBeta(float(df / (df + t * t)), df / 2.0, 0.5)
 
 
-def regularized_gamma_upper(s: float, x: float) -> float:
-    """Q(s, x) = Gamma(s, x) / Gamma(s)."""
-    if x <= 0.0:
-        return 1.0
-    if math.isinf(x):
-        return 0.0
-    if x < s + 1.0:
-        # Series for the lower function.
-        term = 1.0 / s
-        total = term
-        ap = s
-        for _ in range(_MAX_ITER):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        lower = total * math.exp(-x + s * math.log(x) - math.lgamma(s))
-        return max(0.0, 1.0 - lower)
-    # Continued fraction for the upper function.
-    b = x + 1.0 - s
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - s)
-        b += 2.0
-        d = an * d + b
-        d = d if abs(d) > _TINY else _TINY
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + s * math.log(x) - math.lgamma(s)) * h
+def f_upper(f: float, df1: float, df2: float) -> float:
+    """Probability that an F variable with ``df1`` and ``df2`` degrees of freedom exceeds ``f``."""
+    return _special().Beta.regularizedBeta(float(df2 / (df2 + df1 * f)), df2 / 2.0, df1 / 2.0)
 
 
 def chi_square_upper(statistic: float, dof: int) -> float:
-    """P(X >= statistic) for a chi-square variable with ``dof`` degrees of freedom."""
-    if dof <= 0:
-        return 1.0
-    return regularized_gamma_upper(dof / 2.0, statistic / 2.0)
+    """Probability that a chi-square variable with ``dof`` degrees of freedom exceeds ``statistic``."""
+    return _special().Gamma.regularizedGammaQ(dof / 2.0, statistic / 2.0)
 
 
 def normal_two_sided(z: float) -> float:
-    """P(|Z| >= |z|) for a standard normal Z."""
-    return math.erfc(abs(z) / math.sqrt(2.0))
+    """Probability that a standard normal variable lies beyond ``|z|``; 1 for a negative ``z``."""
+    return math.erfc(max(z, 0.0) / math.sqrt(2.0))
 
 
 def normal_quantile(p: float) -> float:
-    """Inverse of the standard normal distribution function (Acklam's rational approximation,
-    refined with one Newton step)."""
-    if not 0.0 < p < 1.0:
-        raise ValueError("p must lie in (0, 1)")
-    a = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
-         1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
-    b = [-5.447609879822406e01, 1.615858368580409e02, -1.556989798598866e02,
-         6.680131188771972e01, -1.328068155288572e01]
-    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e00,
-         -2.549732539343734e00, 4.374664141464968e00, 2.938163982698783e00]
-    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e00,
-         3.754408661907416e00]
-    lo = 0.02425
-    if p < lo:
-        q = math.sqrt(-2 * math.log(p))
-        x = (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    elif p > 1 - lo:
-        q = math.sqrt(-2 * math.log(1 - p))
-        x = -(((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
-            ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
-    else:
-        q = p - 0.5
-        r = q * q
-        x = (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / \
-            (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
-    e = 0.5 * math.erfc(-x / math.sqrt(2)) - p
-    u = e * math.sqrt(2 * math.pi) * math.exp(x * x / 2)
-    return x - u / (1 + x * u / 2)
+    return NormalDist().inv_cdf(p)

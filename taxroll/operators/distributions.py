@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxroll.functions.columns import nan_to_null
-from taxroll.operators.joins import (
-    BROADCAST_ROW_LIMIT,
-    collect_bounded,
-    join_small,
-    local_frame,
-)
+from taxroll.operators.joins import join_small, local_frame
 from taxroll.operators.profile import long_measures
-from taxroll.operators.quantiles import exact_percentiles
+from taxroll.operators.quantiles import exact_percentile_columns, exact_percentiles
+from taxroll.session import materialize
 
 def equal_width_bin(v: Column, lo: Column, hi: Column, bins: Column) -> Column:
     """Bin number (1 to ``bins``) of ``v`` in equal-width bins from ``lo`` to ``hi``: bin i
@@ -103,37 +99,24 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ())
     return histogram_with_bins(long, by, _bounds(stats))
 
 
-def histogram_auto(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Histogram of each column with its bin width chosen automatically: the smaller of
-    Sturges' ``range/(log2(n)+1)`` and Freedman-Diaconis' ``2*IQR/n^(1/3)`` (floored at
-    ``range/(2*sqrt(n))``); Sturges when the IQR is 0."""
-    long = long_measures(df, columns)
-    stats = long.where(F.col("value").isNotNull()).groupBy("column").agg(
-        F.count("value").alias("_n"), F.min("value").alias("_min"), F.max("value").alias("_max")
-    )
-    q = exact_percentiles(long, "value", [0.25, 0.75], by=["column"]).groupBy("column").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("_q1"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("_q3"),
-    )
-    rows = stats.join(q, "column").collect()
-    out = []
-    for r in rows:
-        n, rng = r["_n"], r["_max"] - r["_min"]
-        iqr = r["_q3"] - r["_q1"]
-        sturges = rng / (math.log2(n) + 1.0)
-        if iqr > 0:
-            fd = max(2.0 * iqr / n ** (1.0 / 3.0), rng / (2.0 * math.sqrt(n)))
-            h = min(sturges, fd)
-        else:
-            h = sturges
-        bins = max(int(math.ceil(rng / h)), 1) if h > 0 else 1
-        out.append((r["column"], float(r["_min"]), float(r["_max"]), bins))
-    schema = T.StructType([
-        T.StructField("column", T.StringType()), T.StructField("_min", T.DoubleType()),
-        T.StructField("_max", T.DoubleType()), T.StructField("_bins", T.IntegerType()),
-    ])
-    stats_local = _bounds(local_frame(df.sparkSession, out, schema))
-    return histogram_with_bins(long, ["column"], stats_local)
+def histogram_auto(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Histogram of each column, per group of ``by``, with its bin width chosen automatically: the
+    smaller of Sturges' ``range/(log2(n)+1)`` and Freedman-Diaconis' ``2*IQR/n^(1/3)`` (floored
+    at ``range/(2*sqrt(n))``); Sturges when the IQR is 0. Groups must not be null."""
+    keys = [*by, "column"]
+    long = long_measures(df, columns, by).where(F.col("value").isNotNull())
+    stats = long.groupBy(*keys).agg(
+        F.count("value").alias("_n"), F.min("value").alias("_min"), F.max("value").alias("_max"))
+    quartiles = exact_percentile_columns(long, "value", [0.25, 0.75], ["_q1", "_q3"], keys)
+    n, width = F.col("_n").cast("double"), F.col("_max") - F.col("_min")
+    iqr = F.col("_q3") - F.col("_q1")
+    # Rounded, so that the logarithm of a power of two is whole.
+    sturges = width / (F.round(F.log2(n), 12) + 1)
+    freedman = F.greatest(2 * iqr / F.pow(n, F.lit(1 / 3)), width / (2 * F.sqrt(n)))
+    chosen = F.when(iqr > 0, F.least(sturges, freedman)).otherwise(sturges)
+    bins = F.when(width > 0, F.greatest(F.ceil(F.try_divide(width, chosen)), F.lit(1))).otherwise(1).cast("int")
+    edges = materialize(_bounds(stats.join(quartiles, keys).withColumn("_bins", bins)), "histogram_edges")
+    return histogram_with_bins(long, keys, edges)
 
 
 def box_summary(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
@@ -172,13 +155,8 @@ def letter_values(df: DataFrame, measures: Sequence[str], by: Sequence[str]) ->
         F.col("value").isNotNull())
     keys = [*by, "measure"]
     stats = long.groupBy(*keys).agg(F.count("value").alias("_n"), F.avg("value").alias("mean"))
-    stats_rows = collect_bounded(stats, BROADCAST_ROW_LIMIT)
-    if stats_rows is None:
-        raise ValueError("letter values: too many groups")
-    if not stats_rows:
-        return stats.select(*keys, F.lit(0).alias("depth"), F.lit(None).cast("double").alias("lower"),
-                            F.lit(None).cast("double").alias("upper"), "mean").limit(0)
-    max_depth = max(max(int(math.floor(math.log2(r["_n"]))) - 3, 1) for r in stats_rows)
+    largest = stats.agg(F.max("_n")).first()[0] or 1
+    max_depth = max(int(math.floor(math.log2(largest))) - 3, 1)
     probs = [0.5]
     for d in range(1, max_depth + 1):
         probs += [2.0 ** -(d + 1), 1.0 - 2.0 ** -(d + 1)]
@@ -202,8 +180,7 @@ def kernel_density(
     ``min - cut*h`` to ``max + cut*h``, bandwidth ``h = s * n^(-1/5)`` (Scott's rule with the
     sample standard deviation). Groups with fewer than 2 values or no spread give no rows.
 
-    Each value adds its kernel to every grid point of its group; the sums are combined
-    map-side, so only one partial row per group and point crosses the shuffle."""
+    All points of a group are summed in one aggregate over its rows, combined map-side."""
     by = list(by)
     base = df.select(*by, nan_to_null(F.col(value).cast("double")).alias("_v")).where(
         F.col("_v").isNotNull())
@@ -214,17 +191,20 @@ def kernel_density(
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
     stats = stats.withColumn("_x0", F.col("_min") - cut * F.col("_h")).withColumn(
         "_step", (F.col("_max") - F.col("_min") + 2 * cut * F.col("_h")) / (points - 1))
-    joined = join_small(base, stats, by)
-    grid = F.sequence(F.lit(1), F.lit(points))
-    contrib = joined.select(*by, "_n", "_h", "_x0", "_step", F.explode(grid).alias("point"), "_v")
-    x = F.col("_x0") + (F.col("point") - 1) * F.col("_step")
-    z = (x - F.col("_v")) / F.col("_h")
-    kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2.0 * math.pi))
-    summed = contrib.groupBy(*by, "point", "_n", "_h", "_x0", "_step").agg(F.sum(kernel).alias("_k"))
-    return summed.select(
-        *by, "point", (F.col("_x0") + (F.col("point") - 1) * F.col("_step")).alias("x"),
-        (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"),
-    )
+
+    def x(point: int) -> Column:
+        return F.col("_x0") + point * F.col("_step")
+
+    def kernel(point: int) -> Column:
+        z = (x(point) - F.col("_v")) / F.col("_h")
+        return F.exp(-0.5 * z * z)
+
+    summed = join_small(base, stats, by).groupBy(*by, "_n", "_h", "_x0", "_step").agg(
+        *[F.sum(kernel(i)).alias(f"_k{i}") for i in range(points)])
+    scale = F.col("_n") * F.col("_h") * math.sqrt(2.0 * math.pi)
+    return summed.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("point"), x(i).alias("x"), (F.col(f"_k{i}") / scale).alias("density"))
+        for i in range(points)])))
 
 
 def _column_bounds(df: DataFrame, columns: Sequence[str]) -> dict:

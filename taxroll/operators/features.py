@@ -1,14 +1,16 @@
-"""Feature preparation: train-fitted min-max scaling, indicator columns and threshold flags."""
+"""Feature preparation: min-max scaling and indicators, both fitted to training rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxroll.functions.columns import flag
+from taxroll.operators.joins import local_frame
 
 
 @dataclass(frozen=True)
@@ -40,18 +42,22 @@ def fit_min_max(df: DataFrame, columns: Sequence[str]) -> MinMaxScaling:
     return MinMaxScaling(tuple(columns), mins, maxs)
 
 
-def indicator_columns(column: str, levels: Sequence[tuple[str, str]]) -> dict[str, Column]:
-    """0/1 indicator per ``(name, level)``; a null or unlisted level gives zeros."""
-    return {name: flag(F.col(column) == F.lit(level)) for name, level in levels}
+def fit_levels(df: DataFrame, column: str) -> list[str]:
+    """The distinct non-null values of a text column in code-point order, learned from ``df``."""
+    return df.agg(F.sort_array(F.collect_set(column))).first()[0]
 
 
-def one_hot_encode(df: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:
-    """Replace ``column`` with one ``column_level`` 0/1 column per fitted level (sorted); a
-    null or unseen level gives all zeros."""
-    cols = indicator_columns(column, [(f"{column}_{lv}", lv) for lv in sorted(levels)])
-    return df.withColumns(cols).drop(column)
+def save_levels(spark: SparkSession, levels: Sequence[str], path: str) -> None:
+    """Store fitted levels, so that later rows are encoded the same way."""
+    schema = T.StructType([T.StructField("levels", T.ArrayType(T.StringType()))])
+    local_frame(spark, [(list(levels),)], schema).write.parquet(path)
 
 
-def threshold_flags(conditions: Mapping[str, Column]) -> dict[str, Column]:
-    """0/1 columns from named conditions; a null input gives 0."""
-    return {name: flag(cond) for name, cond in conditions.items()}
+def load_levels(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.parquet(path).where(F.col("levels").isNotNull()).first()[0]
+
+
+def one_hot(column: str, levels: Sequence[str]) -> Column:
+    """One number per level: 1 where ``column`` equals it, else 0. A null or unknown value gives
+    only zeros."""
+    return F.array(*[flag(F.col(column) == F.lit(level)) for level in levels]).cast("array<int>")

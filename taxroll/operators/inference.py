@@ -7,19 +7,21 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxroll.functions.columns import nan_to_null
 from taxroll.functions.probability import (
     chi_square_upper,
+    f_upper,
     normal_quantile,
     normal_two_sided,
     student_t_two_sided,
 )
-from taxroll.operators.joins import collect_bounded, join_small, local_frame
-from taxroll.operators.profile import MAX_LEVELS, crosstab, long_measures, pearson_r
+from taxroll.operators.joins import join_small, local_frame
+from taxroll.operators.profile import long_measures, pearson_r
+from taxroll.session import materialize
 
 # Buckets per measure for the distributed running count of the rank test.
 RANK_BUCKETS = 1_024
@@ -87,64 +89,45 @@ def welch_t_test(
 
 def expected_frequencies(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
     """Observed and independence-expected counts of every (category level, target level)
-    cell, empty cells included; levels as text. One bounded cross table per category."""
-    parts = []
-    for c in categories:
-        cells = crosstab(df, c, target).select(
-            F.lit(c).alias("category"), F.col(c).cast("string").alias("level"),
-            F.col(target).alias("target"), F.col("count").alias("observed"))
-        parts.append(cells)
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    rows = collect_bounded(cells, MAX_LEVELS * MAX_LEVELS)
-    if rows is None:
-        raise ValueError("cross tables exceed the cell limit")
-    out = []
-    for c in categories:
-        mine = [r for r in rows if r["category"] == c]
-        n = sum(r["observed"] for r in mine)
-        row_tot, col_tot = {}, {}
-        for r in mine:
-            row_tot[r["level"]] = row_tot.get(r["level"], 0) + r["observed"]
-            col_tot[r["target"]] = col_tot.get(r["target"], 0) + r["observed"]
-        for r in mine:
-            e = row_tot[r["level"]] * col_tot[r["target"]] / n if n else None
-            out.append((c, r["level"], r["target"], r["observed"], e))
-    schema = T.StructType([
-        T.StructField("category", T.StringType()), T.StructField("level", T.StringType()),
-        T.StructField("target", df.schema[target].dataType),
-        T.StructField("observed", T.LongType()), T.StructField("expected", T.DoubleType()),
-    ])
-    return local_frame(df.sparkSession, out, schema)
-
-
-def chi_square_from_cells(cells: list[tuple]) -> tuple[int, float, float]:
-    """(dof, statistic, p) from ``(level, target, observed, expected)`` cells of one table,
-    with Yates' continuity correction when dof is 1."""
-    row_levels = {c[0] for c in cells}
-    col_levels = {c[1] for c in cells}
-    dof = (len(row_levels) - 1) * (len(col_levels) - 1)
-    if dof <= 0:
-        return max(dof, 0), 0.0, 1.0
-    stat = 0.0
-    for _lv, _tg, o, e in cells:
-        diff = abs(o - e)
-        if dof == 1:
-            diff -= min(0.5, diff)
-        stat += diff * diff / e
-    return dof, stat, chi_square_upper(stat, dof)
+    cell, empty cells included; levels as text. One pass counts all categories."""
+    levels = F.array(*[
+        F.struct(F.lit(c).alias("category"), F.col(c).cast("string").alias("level")) for c in categories])
+    long = df.where(F.col(target).isNotNull()).select(F.col(target).alias("target"), F.inline(levels))
+    pairs = materialize(
+        long.where(F.col("level").isNotNull()).groupBy("category", "level", "target").agg(
+            F.count(F.lit(1)).alias("observed")), "cross_tables")
+    rows = pairs.groupBy("category", "level").agg(
+        F.sum("observed").alias("_row"),
+        F.map_from_entries(F.collect_list(F.struct("target", "observed"))).alias("_observed"))
+    # One row per category.
+    columns = pairs.groupBy("category", "target").agg(F.sum("observed").alias("_column")).groupBy("category").agg(
+        F.sum("_column").alias("_all"), F.collect_list(F.struct("target", "_column")).alias("_columns"))
+    cells = rows.join(F.broadcast(columns), "category").select(
+        "category", "level", "_row", "_all", "_observed", F.inline("_columns"))
+    return cells.select(
+        "category", "level", "target",
+        F.coalesce(F.try_element_at("_observed", F.col("target")), F.lit(0)).alias("observed"),
+        (F.col("_row").cast("double") * F.col("_column") / F.col("_all")).alias("expected"))
 
 
 def chi_square_test(df: DataFrame, categories: Sequence[str], target: str,
                     alpha: float = 0.05) -> DataFrame:
-    """Chi-square test of independence of each category and the target."""
-    cells = expected_frequencies(df, categories, target).collect()
+    """Chi-square test of independence of each category and the target, with Yates' continuity
+    correction for one degree of freedom. A category with a single level gives 0 and p = 1."""
+    off = F.abs(F.col("observed") - F.col("expected"))
+    corrected = off - F.least(off, F.lit(0.5))
+    sums = expected_frequencies(df, categories, target).groupBy("category").agg(
+        ((F.count_distinct("level") - 1) * (F.count_distinct("target") - 1)).alias("dof"),
+        F.sum(off * off / F.col("expected")).alias("plain"),
+        F.sum(corrected * corrected / F.col("expected")).alias("corrected"))
+    found = {r["category"]: r for r in sums.collect()}
     out = []
     for c in categories:
-        mine = [(r["level"], r["target"], r["observed"], r["expected"])
-                for r in cells if r["category"] == c]
-        dof, stat, p = chi_square_from_cells(mine)
+        dof, stat, p = 0, 0.0, 1.0
+        if c in found and found[c]["dof"] > 0:
+            dof = found[c]["dof"]
+            stat = found[c]["corrected" if dof == 1 else "plain"]
+            p = chi_square_upper(stat, dof)
         out.append((c, dof, stat, p, bool(p < alpha)))
     schema = T.StructType([
         T.StructField("category", T.StringType()), T.StructField("dof", T.IntegerType()),
@@ -154,6 +137,35 @@ def chi_square_test(df: DataFrame, categories: Sequence[str], target: str,
     return local_frame(df.sparkSession, out, schema)
 
 
+def welch_anova(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> DataFrame:
+    """Welch's test of equal means over any number of groups with unequal variances.
+
+    Groups with one value or only equal values are left out; with fewer than two groups left, all
+    but ``groups`` is null. ``p`` is the upper tail of the F distribution, 0 below 1e-12."""
+    v = nan_to_null(F.col(value).cast("double"))
+    stats = df.where(F.col(group).isNotNull()).groupBy(group).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var"),
+        F.min(v).alias("low"), F.max(v).alias("high"))
+    stats = materialize(stats.where(F.col("low") < F.col("high")), "group_means")
+    w = F.col("n") / F.col("var")
+    k, total, mean = stats.agg(F.count(F.lit(1)), F.sum(w), F.sum(w * F.col("mean")) / F.sum(w)).first()
+    f = df1 = df2 = p = reject = None
+    if k > 1:
+        spread, between = stats.agg(
+            F.sum((1 - w / total) ** 2 / (F.col("n") - 1)), F.sum(w * (F.col("mean") - mean) ** 2)).first()
+        f = between / (k - 1) / (1 + 2 * (k - 2) * spread / (k * k - 1))
+        df1, df2 = k - 1, (k * k - 1) / (3 * spread)
+        p = f_upper(f, df1, df2)
+        p = 0.0 if p < 1e-12 else p
+        reject = p < alpha
+    schema = T.StructType([
+        T.StructField("groups", T.IntegerType()), T.StructField("f", T.DoubleType()),
+        T.StructField("df1", T.IntegerType()), T.StructField("df2", T.DoubleType()),
+        T.StructField("p", T.DoubleType()), T.StructField("reject", T.BooleanType()),
+    ])
+    return local_frame(df.sparkSession, [(k, f, df1, df2, p, reject)], schema)
+
+
 def edges_below(edges, v, max_edges: int):
     """Number of values in the sorted array ``edges`` that are below ``v``, by binary search:
     about log2(max_edges) comparisons per row instead of one per edge."""
@@ -173,9 +185,9 @@ def edges_below(edges, v, max_edges: int):
     )
 
 
-def _rank_sums(long: DataFrame) -> DataFrame:
-    """Per measure: n0, n1, the rank sum R0 of group 0 (average ranks for ties, over both
-    groups pooled) and the tie term sum(t^3 - t).
+def _running_counts(long: DataFrame) -> DataFrame:
+    """Per measure and distinct value: the rows of group 0 and 1 with that value (``c0``, ``c1``)
+    and with smaller ones (``b0``, ``b1``).
 
     Values are first counted per distinct value, then cut into ordered buckets by approximate
     quantiles. A running count inside each bucket plus the total of earlier buckets gives each
@@ -189,22 +201,51 @@ def _rank_sums(long: DataFrame) -> DataFrame:
     bucketed = join_small(counts, edges, "measure").select(
         "measure", "value", "c0", "c1",
         edges_below(F.col("_edges"), F.col("value"), RANK_BUCKETS).alias("_bucket"))
-    bucketed = bucketed.withColumn("_t", F.col("c0") + F.col("c1"))
-    w_in = Window.partitionBy("measure", "_bucket").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, -1)
-    within = bucketed.withColumn("_before_in", F.coalesce(F.sum("_t").over(w_in), F.lit(0)))
-    totals = bucketed.groupBy("measure", "_bucket").agg(F.sum("_t").alias("_bt"))
-    w_b = Window.partitionBy("measure").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(count: str, window) -> Column:
+        return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    inside = Window.partitionBy("measure", "_bucket").orderBy("value")
+    within = bucketed.withColumns({"_in0": before("c0", inside), "_in1": before("c1", inside)})
+    totals = bucketed.groupBy("measure", "_bucket").agg(F.sum("c0").alias("_t0"), F.sum("c1").alias("_t1"))
     # One row per measure and bucket: at most RANK_BUCKETS rows per window partition.
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_bt").over(w_b), F.lit(0))).drop("_bt")
-    ranked = within.join(offsets, ["measure", "_bucket"])
-    avg_rank = F.col("_offset") + F.col("_before_in") + (F.col("_t") + 1) / 2.0
-    t = F.col("_t").cast("double")
-    return ranked.groupBy("measure").agg(
+    earlier = Window.partitionBy("measure").orderBy("_bucket")
+    offsets = totals.select("measure", "_bucket", before("_t0", earlier).alias("_o0"), before("_t1", earlier).alias("_o1"))
+    return within.join(offsets, ["measure", "_bucket"]).select(
+        "measure", "value", "c0", "c1",
+        (F.col("_in0") + F.col("_o0")).alias("b0"), (F.col("_in1") + F.col("_o1")).alias("b1"))
+
+
+def _rank_sums(long: DataFrame) -> DataFrame:
+    """Per measure: n0, n1, the rank sum R0 of group 0 (average ranks for ties, over both
+    groups pooled) and the tie term sum(t^3 - t)."""
+    t = (F.col("c0") + F.col("c1")).cast("double")
+    avg_rank = F.col("b0") + F.col("b1") + (t + 1) / 2.0
+    return _running_counts(long).groupBy("measure").agg(
         F.sum("c0").alias("n0"), F.sum("c1").alias("n1"),
         F.sum(F.col("c0") * avg_rank).alias("r0"), F.sum(t * t * t - t).alias("tie_term"))
 
 
+def distribution_shift(first: DataFrame, second: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How far the distribution of each measure in ``second`` lies from that in ``first``.
+
+    ``ks`` is the exact Kolmogorov-Smirnov distance; ``outside`` counts the values of ``second``
+    below the least or above the greatest of ``first``. Missing values are left out."""
+    long = long_measures(first, measures).withColumn("group", F.lit(0)).union(
+        long_measures(second, measures).withColumn("group", F.lit(1))).where(F.col("value").isNotNull())
+    long = materialize(long.withColumnRenamed("column", "measure"), "two_samples")
+    sizes = long.groupBy("measure").agg(
+        F.count_if(F.col("group") == 0).alias("n_first"), F.count_if(F.col("group") == 1).alias("n_second"),
+        F.avg(F.when(F.col("group") == 0, F.col("value"))).alias("mean_first"),
+        F.avg(F.when(F.col("group") == 1, F.col("value"))).alias("mean_second"))
+    counts = join_small(_running_counts(long), sizes, "measure")
+    upto0, upto1 = F.col("b0") + F.col("c0"), F.col("b1") + F.col("c1")
+    apart = F.abs(F.try_divide(upto0, F.col("n_first")) - F.try_divide(upto1, F.col("n_second")))
+    beyond = (upto0 == 0) | (F.col("b0") == F.col("n_first"))
+    return counts.groupBy(*sizes.columns).agg(
+        F.max(apart).alias("ks"), F.sum(F.when(beyond, F.col("c1")).otherwise(0)).alias("outside"))
+
+
 def mann_whitney_test(df: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
     """Rank-sum test of each measure between group 0 and group 1 of ``group``: ``u`` for
     group 0, tie-corrected variance, continuity-corrected two-sided normal p."""

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxroll.functions.columns import nan_to_null
-from taxroll.operators.joins import collect_bounded, join_small, local_frame
+from taxroll.operators.joins import join_small, local_frame
 from taxroll.operators.quantiles import exact_percentile_columns
 from taxroll.session import materialize
 
 _FLOATING = (T.DoubleType, T.FloatType)
-# Largest number of levels of a column laid out as separate aggregate columns (cross tables).
-MAX_LEVELS = 1_000
 
 
 def _is_floating(df: DataFrame, column: str) -> bool:
@@ -241,34 +239,18 @@ def column_statistics(df: DataFrame, column: str, segment: str | None = None) ->
     )
 
 
-def levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
-    """Sorted distinct non-null values of a column; fails clearly beyond ``max_levels``."""
-    rows = collect_bounded(
-        df.where(F.col(column).isNotNull()).select(column).distinct(), max_levels
-    )
-    if rows is None:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    return sorted(r[0] for r in rows)
-
-
 def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
     """Count of every pair of a row level and a column level, 0 for pairs with no rows.
 
-    Rows with a null in either column are left out. The column levels (a bounded list) become
-    one conditional count each, so the table is one aggregate with no join."""
+    Rows with a null in either column are left out. The table is counted in one pass; each row
+    level then gets a cell for every column level, whose list is a single row."""
     data = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    col_levels = levels(data, column)
-    if not col_levels:
-        return data.select(row, column, F.lit(0).cast("long").alias("count")).limit(0)
-    counted = data.groupBy(row).agg(
-        *[F.count_if(F.col(column) == F.lit(lv)).alias(f"_c{i}") for i, lv in enumerate(col_levels)]
-    )
-    dtype = df.schema[column].dataType
-    cells = F.array(
-        *[F.struct(F.lit(lv).cast(dtype).alias(column), F.col(f"_c{i}").alias("count"))
-          for i, lv in enumerate(col_levels)]
-    )
-    return counted.select(row, F.inline(cells))
+    pairs = materialize(data.groupBy(row, column).agg(F.count(F.lit(1)).alias("count")), "cross_table")
+    every = pairs.agg(F.collect_set(column).alias("_levels"))
+    counts = pairs.groupBy(row).agg(
+        F.map_from_entries(F.collect_list(F.struct(column, "count"))).alias("_counts"))
+    cells = counts.join(F.broadcast(every)).select(row, "_counts", F.explode("_levels").alias(column))
+    return cells.select(row, column, F.coalesce(F.try_element_at("_counts", F.col(column)), F.lit(0)).alias("count"))
 
 
 def crosstab_margins(df: DataFrame, row: str, column: str, total: str = "All") -> DataFrame:

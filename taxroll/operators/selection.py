@@ -14,7 +14,7 @@ TIE_TOLERANCE = 1e-9
 
 
 def _close(a: float, b: float) -> bool:
-    return abs(a - b) <= TIE_TOLERANCE * max(abs(a), abs(b))
+    return a == b or abs(a - b) <= TIE_TOLERANCE * max(abs(a), abs(b))
 
 
 def f_scores(stats: MomentStatistics, features: Sequence[str], label: str) -> list[tuple]:
@@ -35,32 +35,24 @@ def f_scores(stats: MomentStatistics, features: Sequence[str], label: str) -> li
     return out
 
 
-def select_k_best(stats: MomentStatistics, features: Sequence[str], label: str,
-                  k: int) -> list[tuple]:
-    """``(feature, position, r, f, selected)`` for each candidate: the k highest F scores are
-    selected; among scores equal within the tolerance the later candidate wins; constant
-    features are never selected."""
-    scores = f_scores(stats, features, label)
-    order = list(range(len(features)))
+def ranked_features(stats: MomentStatistics, features: Sequence[str], label: str) -> list[str]:
+    """The features by F score, highest first; among scores equal within the tolerance the later
+    candidate comes first. Constant features are left out."""
+    ranked: list[tuple] = []
+    for feature, _r, f in f_scores(stats, features, label):
+        if f is not None:
+            better = (i for i, (_name, other) in enumerate(ranked) if _close(f, other) or f > other)
+            ranked.insert(next(better, len(ranked)), (feature, f))
+    return [feature for feature, _f in ranked]
 
-    def beats(a: int, b: int) -> bool:
-        fa, fb = scores[a][2], scores[b][2]
-        if fa is None:
-            return False
-        if fb is None:
-            return True
-        if _close(fa, fb):
-            return a > b
-        return fa > fb
 
-    ranked = []
-    for i in order:
-        pos = 0
-        while pos < len(ranked) and beats(ranked[pos], i):
-            pos += 1
-        ranked.insert(pos, i)
-    chosen = {i for i in ranked[:k] if scores[i][2] is not None}
-    return [(features[i], i + 1, scores[i][1], scores[i][2], i in chosen) for i in order]
+def select_k_best(stats: MomentStatistics, features: Sequence[str], label: str,
+                  k: int) -> list[tuple]:
+    """``(feature, position, r, f, selected)`` for each candidate: the first k of
+    ``ranked_features`` are selected."""
+    chosen = ranked_features(stats, features, label)[:k]
+    return [(feature, i + 1, r, f, feature in chosen)
+            for i, (feature, r, f) in enumerate(f_scores(stats, features, label))]
 
 
 def recursive_elimination(stats: MomentStatistics, features: Sequence[str], label: str,

@@ -168,5 +168,10 @@ def split_properties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_properties(prepare_properties_job(spark, tables_dir))
 
 
+def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of ``split_properties_job``, computed from the prepared table at each read."""
+    return assign_split(prepare_properties_job(spark, tables_dir))
+
+
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_properties_job(spark, tables_dir).where(F.col("split") == "train")
+    return split_rows(spark, tables_dir).where(F.col("split") == "train")

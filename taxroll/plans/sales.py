@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxroll import presets
-from taxroll.functions.columns import label_by_substring, nan_to_null
+from taxroll.functions.columns import is_missing, label_by_substring, nan_to_null
 from taxroll.operators.cleaning import drop_duplicate_rows, drop_null_rows
 from taxroll.operators.profile import describe_numeric
+from taxroll.operators.quantiles import exact_percentile_columns
 from taxroll.plans.properties import sales_per_parcel, single_unit_parcels
 from taxroll.plans.roll import current_parcels_of
+from taxroll.session import materialize
 from taxroll.sources.tables import read_land_use_types, read_parcels, read_transfers
 
 
@@ -93,3 +95,27 @@ def tax_rate_by_land_use_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Do tax rates differ by kind of single-unit dwelling?"""
     return tax_rate_by_land_use(read_parcels(spark, tables_dir), read_transfers(spark, tables_dir),
                                 read_land_use_types(spark, tables_dir))
+
+
+def value_index_by_zip(transfers: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Median assessed value of the single-unit properties sold per postal area and quarter.
+
+    A property counts once a quarter however often it sold, so bulk sales do not move the median."""
+    sold = distinct_sales(transfers.select("id", "parcelid", "transactiondate")).where(
+        F.col("transactiondate").isNotNull()
+    ).groupBy("parcelid", F.trunc("transactiondate", "quarter").alias("quarter")).agg(F.count(F.lit(1)).alias("sales"))
+    current = current_parcels_of(parcels.select(
+        "id", "parcelid", "assessmentyear", "propertylandusetypeid", "regionidzip", "taxvaluedollarcnt"))
+    valued = current.where(
+        F.col("propertylandusetypeid").isin(list(presets.SINGLE_UNIT_LAND_USE))
+        & ~is_missing("regionidzip") & ~is_missing("taxvaluedollarcnt"))
+    rows = materialize(sold.join(valued, "parcelid"), "sold_properties")
+    keys = ["regionidzip", "quarter"]
+    counts = rows.groupBy(*keys).agg(F.sum("sales").alias("sales"), F.count(F.lit(1)).alias("properties"))
+    medians = exact_percentile_columns(rows, "taxvaluedollarcnt", [0.5], ["median_value"], keys)
+    return counts.join(medians, keys).select(*keys, "sales", "properties", "median_value")
+
+
+def sales_price_proxy_by_zip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How do values of sold properties move from quarter to quarter in each postal area?"""
+    return value_index_by_zip(read_transfers(spark, tables_dir), read_parcels(spark, tables_dir))

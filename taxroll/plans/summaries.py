@@ -25,7 +25,7 @@ from taxroll.operators.profile import (
 )
 from taxroll.operators.quantiles import approx_percentiles, exact_percentiles
 from taxroll.operators.sampling import head_rows, sample_rows
-from taxroll.plans.properties import cleaned_from_roll, load_roll, split_properties_job
+from taxroll.plans.properties import cleaned_from_roll, load_roll, train_rows
 from taxroll.session import materialize
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -111,25 +111,21 @@ def sample_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_rows(cleaned(spark, tables_dir), n=3, seed=presets.SPLIT_SEED)
 
 
-def train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_properties_job(spark, tables_dir).where(F.col("split") == "train")
-
-
 def column_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, median, variance and max of training tax values, overall and per county."""
-    return column_statistics(train(spark, tables_dir), "tax_value", segment="county")
+    return column_statistics(train_rows(spark, tables_dir), "tax_value", segment="county")
 
 
 def correlation_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson r of every pair of measures of the training rows, lower triangle."""
-    return correlation_matrix(train(spark, tables_dir), presets.MEASURES)
+    return correlation_matrix(train_rows(spark, tables_dir), presets.MEASURES)
 
 
 def rank_target_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of each numeric training column with tax value, most negative first."""
     cols = ["num_bedroom", "num_bathroom", "finished_sqft", "tax_value", "build_year",
             "tax_amount", "fips", "tax_rate"]
-    return rank_target_correlations(train(spark, tables_dir), cols, presets.LABEL)
+    return rank_target_correlations(train_rows(spark, tables_dir), cols, presets.LABEL)
 
 
 def histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,44 +149,53 @@ def box_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return box_summary(cleaned(spark, tables_dir), presets.MEASURES)
 
 
-def tax_rate_by_county(train_rows: DataFrame, bins: int = 10) -> DataFrame:
-    """One pooled two-sided IQR trim of the tax rate over all training rows, then a histogram
-    of the surviving rates per county with each county's own edges."""
-    trimmed, _fences = trim_outliers(train_rows, ["tax_rate"], both_sides=True)
-    rows = trimmed.where(F.col("county").isNotNull())
-    return histogram(rows, "tax_rate", bins=bins, by=["county"])
+def usual_tax_rates(rows: DataFrame) -> DataFrame:
+    """Rows with a county, after one pooled two-sided IQR trim of the tax rate over all rows."""
+    trimmed, _fences = trim_outliers(rows, ["tax_rate"], both_sides=True)
+    return trimmed.where(F.col("county").isNotNull())
+
+
+def tax_rate_by_county(rows: DataFrame, bins: int = 10) -> DataFrame:
+    """Histogram of the trimmed tax rates per county with each county's own edges."""
+    return histogram(usual_tax_rates(rows), "tax_rate", bins=bins, by=["county"])
+
+
+def histogram_auto_by_county_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed tax rates of training rows per county, each with its own automatic bin width."""
+    rates = usual_tax_rates(train_rows(spark, tables_dir))
+    return histogram_auto(rates, ["tax_rate"], by=["county"]).drop("column")
 
 
 def tax_rate_by_county_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tax-rate histogram per county on the training split after a pooled outlier trim."""
-    return tax_rate_by_county(train(spark, tables_dir))
+    return tax_rate_by_county(train_rows(spark, tables_dir))
 
 
 def scatter_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts on a 50 x 50 grid of tax value against finished area and build year."""
-    return scatter_density(train(spark, tables_dir), ["finished_sqft", "build_year"],
+    return scatter_density(train_rows(spark, tables_dir), ["finished_sqft", "build_year"],
                            presets.LABEL, bins=50)
 
 
 def trend_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares line of tax value on each candidate measure, with standard errors."""
-    return trend_lines(train(spark, tables_dir),
+    return trend_lines(train_rows(spark, tables_dir),
                        ["num_bedroom", "num_bathroom", "finished_sqft", "build_year"], presets.LABEL)
 
 
 def pair_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned joint counts of the key measures per county, with each measure's histogram."""
-    return pair_grid(train(spark, tables_dir),
+    return pair_grid(train_rows(spark, tables_dir),
                      ["num_bedroom", "num_bathroom", "finished_sqft", "tax_value"],
                      bins=20, by="county").select("county", "x", "y", "xbin", "ybin", "count")
 
 
 def pearson_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Is finished area linearly correlated with tax value on the training split?"""
-    return pearson_test(train(spark, tables_dir), "finished_sqft", presets.LABEL)
+    return pearson_test(train_rows(spark, tables_dir), "finished_sqft", presets.LABEL)
 
 
 def welch_t_test_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Do homes with fewer than four bedrooms have a lower mean tax value than larger ones?"""
-    return welch_t_test(train(spark, tables_dir), presets.LABEL,
+    return welch_t_test(train_rows(spark, tables_dir), presets.LABEL,
                         F.col("num_bedroom") < 4, F.col("num_bedroom") > 3, alternative="less")

@@ -6,6 +6,7 @@ Every fit uses training rows only, so validation and test rows can never change
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,10 @@ from taxroll.operators.models import (
 )
 from taxroll.operators.quantiles import exact_percentiles
 from taxroll.operators.selection import recursive_elimination, select_k_best
-from taxroll.plans.properties import split_properties_job
+from taxroll.plans.properties import split_rows
+from taxroll.plans.roll import current_parcels_of
 from taxroll.session import materialize, new_table_path
+from taxroll.sources.tables import read_parcels
 
 MODELS = ("glm_gaussian", "glm_poisson")
 
@@ -54,10 +57,15 @@ def feature_expressions(scaling: MinMaxScaling, bedrooms: Column, bathrooms: Col
     }
 
 
+def split_features(scaling: MinMaxScaling) -> dict[str, Column]:
+    """The candidate features from the columns of the split table."""
+    return feature_expressions(scaling, F.col("num_bedroom"), F.col("num_bathroom"),
+                               F.col("finished_sqft"), F.col("build_year"), F.col("county"))
+
+
 def model_features(split_rows: DataFrame, scaling: MinMaxScaling) -> DataFrame:
     """One row per split row: parcelid, split, the eight candidate features and the label."""
-    feats = feature_expressions(scaling, F.col("num_bedroom"), F.col("num_bathroom"),
-                                F.col("finished_sqft"), F.col("build_year"), F.col("county"))
+    feats = split_features(scaling)
     return split_rows.select(
         "parcelid", "split",
         *[feats[name].alias(name) for name in presets.CANDIDATE_FEATURES],
@@ -66,58 +74,65 @@ def model_features(split_rows: DataFrame, scaling: MinMaxScaling) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ValuationModels:
+class FinalModel:
+    """The least-squares model and the train range its features are scaled with."""
+
     scaling: MinMaxScaling
     gaussian: LinearModel
-    poisson: LinearModel
-    train_mean: float
-    train_median: float
 
-    def to_json(self) -> str:
-        import json
+    def prediction(self) -> Column:
+        """The predicted tax value of a row of the split table."""
+        return self.gaussian.prediction(split_features(self.scaling))
 
+    def to_json(self) -> str:
         return json.dumps({
-            "scaling": {"columns": list(self.scaling.columns), "mins": list(self.scaling.mins),
-                        "maxs": list(self.scaling.maxs)},
-            "gaussian": self.gaussian.to_json(), "poisson": self.poisson.to_json(),
-            "train_mean": self.train_mean, "train_median": self.train_median,
-        })
+            "scaling": {"columns": self.scaling.columns, "mins": self.scaling.mins, "maxs": self.scaling.maxs},
+            "gaussian": self.gaussian.to_json()})
 
     @staticmethod
-    def from_json(text: str) -> ValuationModels:
-        import json
+    def from_json(text: str) -> FinalModel:
+        stored = json.loads(text)
+        scaling = MinMaxScaling(*[tuple(stored["scaling"][k]) for k in ("columns", "mins", "maxs")])
+        return FinalModel(scaling, LinearModel.from_json(stored["gaussian"]))
+
 
-        d = json.loads(text)
-        s = d["scaling"]
-        return ValuationModels(
-            MinMaxScaling(tuple(s["columns"]), tuple(s["mins"]), tuple(s["maxs"])),
-            LinearModel.from_json(d["gaussian"]), LinearModel.from_json(d["poisson"]),
-            float(d["train_mean"]), float(d["train_median"]))
+@dataclass(frozen=True)
+class ValuationModels(FinalModel):
+    """The final model with those it is compared to."""
+
+    poisson: LinearModel
+    train_mean: float
+    train_median: float
+
+
+def fit_final_model(split_rows: DataFrame) -> tuple[FinalModel, DataFrame]:
+    """Fit the scaling and the least-squares model on the training rows. Returns them and the
+    modelling table of every split."""
+    scaling = fit_min_max(split_rows.where(F.col("split") == "train"), presets.SCALED_MEASURES)
+    features = model_features(split_rows, scaling)
+    stats = moment_statistics(features.where(F.col("split") == "train"), presets.MODEL_FEATURES, presets.LABEL)
+    return FinalModel(scaling, least_squares(stats, presets.MODEL_FEATURES, presets.LABEL)), features
 
 
 def fit_valuation(split_rows: DataFrame) -> tuple[ValuationModels, DataFrame]:
     """Fit the scaling, both GLMs and both baselines on the training rows. Returns the models
     and the modelling table of every split."""
-    train = split_rows.where(F.col("split") == "train")
-    scaling = fit_min_max(train, presets.SCALED_MEASURES)
-    features = model_features(split_rows, scaling)
-    train_features = features.where(F.col("split") == "train")
-    stats = moment_statistics(train_features, presets.MODEL_FEATURES, presets.LABEL)
-    gaussian = least_squares(stats, presets.MODEL_FEATURES, presets.LABEL)
-    poisson = fit_poisson(train_features, presets.MODEL_FEATURES, presets.LABEL)
+    final, features = fit_final_model(split_rows)
+    train = features.where(F.col("split") == "train")
+    poisson = fit_poisson(train, presets.MODEL_FEATURES, presets.LABEL)
+    mean = train.agg(F.avg(presets.LABEL)).first()[0]
     median = exact_percentiles(train, presets.LABEL, [0.5]).collect()[0]["value"]
-    models = ValuationModels(scaling, gaussian, poisson, float(stats.means[-1]), float(median))
-    return models, features
+    return ValuationModels(final.scaling, final.gaussian, poisson, float(mean), float(median)), features
 
 
-def save_models(spark: SparkSession, models: ValuationModels, path: str) -> None:
-    """Store the fitted scaling and models as one JSON text row."""
+def save_model(spark: SparkSession, model: FinalModel, path: str) -> None:
+    """Store the final model and its scaling as one JSON text row."""
     schema = T.StructType([T.StructField("value", T.StringType())])
-    local_frame(spark, [(models.to_json(),)], schema).coalesce(1).write.mode("overwrite").text(path)
+    local_frame(spark, [(model.to_json(),)], schema).coalesce(1).write.mode("overwrite").text(path)
 
 
-def load_models(spark: SparkSession, path: str) -> ValuationModels:
-    return ValuationModels.from_json(spark.read.text(path).collect()[0]["value"])
+def load_model(spark: SparkSession, path: str) -> FinalModel:
+    return FinalModel.from_json(spark.read.text(path).collect()[0]["value"])
 
 
 def predictions(features: DataFrame, models: ValuationModels) -> DataFrame:
@@ -129,20 +144,15 @@ def predictions(features: DataFrame, models: ValuationModels) -> DataFrame:
     return features.select("parcelid", "split", presets.LABEL, F.inline(entries))
 
 
-def _split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return split_properties_job(spark, tables_dir)
-
-
 def model_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The modelling table of every split, scaled with the train range."""
-    rows = _split_rows(spark, tables_dir)
+    rows = split_rows(spark, tables_dir)
     scaling = fit_min_max(rows.where(F.col("split") == "train"), presets.SCALED_MEASURES)
     return model_features(rows, scaling)
 
 
 def _fitted(spark: SparkSession, tables_dir: str) -> tuple[ValuationModels, DataFrame]:
-    models, features = fit_valuation(_split_rows(spark, tables_dir))
-    return models, features
+    return fit_valuation(split_rows(spark, tables_dir))
 
 
 def valuation_model_report(models: ValuationModels, features: DataFrame) -> DataFrame:
@@ -209,9 +219,9 @@ def glm_poisson_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _train_gaussian_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    models, features = _fitted(spark, tables_dir)
-    return predictions(features.where(F.col("split") == "train"), models).where(
-        F.col("model") == "glm_gaussian")
+    model, features = fit_final_model(split_rows(spark, tables_dir))
+    return features.where(F.col("split") == "train").select(
+        "parcelid", presets.LABEL, model.gaussian.prediction().alias("yhat"))
 
 
 def residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,7 +254,7 @@ def _baseline_errors(rows: DataFrame, train_mean: float) -> DataFrame:
 
 def baseline_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of the train-mean baseline on each split; no model is fitted."""
-    rows = _split_rows(spark, tables_dir)
+    rows = split_rows(spark, tables_dir)
     train_mean = rows.where(F.col("split") == "train").agg(F.avg(presets.LABEL)).first()[0]
     return _baseline_errors(rows, train_mean)
 
@@ -260,24 +270,33 @@ def better_than_baseline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                          verdict(F.col("rmse_model"), F.col("rmse_baseline")).alias("verdict"))
 
 
-def score_parcels(current: DataFrame, models: ValuationModels) -> DataFrame:
-    """Predict the final model for every current parcel with complete room counts, area and
-    build year; features are built from the raw columns with the stored train range."""
-    usable = current.where(~is_missing("bedroomcnt") & ~is_missing("bathroomcnt")
-                           & ~is_missing("calculatedfinishedsquarefeet") & ~is_missing("yearbuilt"))
+def scorable(current: DataFrame) -> DataFrame:
+    """The parcels with complete room counts, area and build year."""
+    return current.where(~is_missing("bedroomcnt") & ~is_missing("bathroomcnt")
+                         & ~is_missing("calculatedfinishedsquarefeet") & ~is_missing("yearbuilt"))
+
+
+def current_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current record of every parcel with the measures that the model takes."""
+    return current_parcels_of(read_parcels(spark, tables_dir).select(
+        "id", "parcelid", "assessmentyear", "bedroomcnt", "bathroomcnt",
+        "calculatedfinishedsquarefeet", "yearbuilt"))
+
+
+def score_parcels(current: DataFrame, models: FinalModel) -> DataFrame:
+    """Predict the final model for every scorable parcel; features are built from the raw columns
+    with the stored train range."""
     feats = feature_expressions(models.scaling, F.col("bedroomcnt"), F.col("bathroomcnt"),
                                 F.col("calculatedfinishedsquarefeet"), F.col("yearbuilt"),
                                 F.lit(None).cast("string"))
-    return usable.select("parcelid", models.gaussian.prediction(feats).alias("yhat"))
+    return scorable(current).select("parcelid", models.gaussian.prediction(feats).alias("yhat"))
 
 
 def score_current_parcels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit and save the valuation models, load them back and score every current parcel;
-    the predictions are written as a table."""
-    from taxroll.plans.roll import current_parcels
-
-    models, _features = _fitted(spark, tables_dir)
-    model_path = new_table_path(spark, "valuation_models")
-    save_models(spark, models, model_path)
-    loaded = load_models(spark, model_path)
-    return materialize(score_parcels(current_parcels(spark, tables_dir), loaded), "parcel_scores")
+    """Fit and save the final model, load it back and score every current parcel; the
+    predictions are written as a table."""
+    model, _features = fit_final_model(split_rows(spark, tables_dir))
+    model_path = new_table_path(spark, "valuation_model")
+    save_model(spark, model, model_path)
+    loaded = load_model(spark, model_path)
+    return materialize(score_parcels(current_measures(spark, tables_dir), loaded), "parcel_scores")

@@ -16,7 +16,8 @@ from taxroll.operators import models as MO
 from taxroll.operators import profile as P
 from taxroll.operators import selection as S
 from taxroll.operators.cleaning import blank_strings_to_null
-from taxroll.operators.features import fit_min_max, one_hot_encode
+from taxroll.session import new_table_path
+from taxroll.operators.features import fit_levels, fit_min_max, load_levels, one_hot, save_levels
 from taxroll.operators.outliers import iqr_fences, trim_outliers
 from taxroll.plans.properties import clean_properties
 
@@ -166,8 +167,12 @@ def test_min_max_and_one_hot(spark):
     const = fit_min_max(col_frame(spark, [5, 5]), ["x"])
     assert [r.x for r in const.transform(col_frame(spark, [5, 7])).collect()] == [0.0, 2.0]
     df = spark.createDataFrame([("a",), ("c",), (None,)], "county string")
-    got = [tuple(r) for r in one_hot_encode(df, "county", ["b", "a"]).collect()]
-    assert got == [(1, 0), (0, 0), (0, 0)]
+    levels = fit_levels(spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "county string"), "county")
+    path = new_table_path(spark, "levels_test")
+    save_levels(spark, levels, path)
+    assert load_levels(spark, path) == ["a", "b"]
+    assert [r[0] for r in df.select(one_hot("county", levels)).collect()] == [[1, 0], [0, 0], [0, 0]]
+    assert [r[0] for r in df.select(one_hot("county", [])).collect()] == [[], [], []]
 
 
 def test_select_k_best_and_elimination(spark):

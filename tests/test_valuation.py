@@ -144,8 +144,9 @@ def test_saved_models_round_trip(spark, fitted):
     from taxroll.session import new_table_path
 
     path = new_table_path(spark, "models_test")
-    valuation.save_models(spark, models, path)
-    assert valuation.load_models(spark, path) == models
+    final = valuation.FinalModel(models.scaling, models.gaussian)
+    valuation.save_model(spark, final, path)
+    assert valuation.load_model(spark, path) == final
 
 
 def test_mann_whitney_against_pandas_ranks(spark, odd_dir):
