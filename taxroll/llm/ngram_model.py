@@ -1,103 +1,85 @@
 """Log-probabilities of texts under an n-gram model, read off a weighted backoff automaton.
 
-A state stands for the last words, as far as the model knows what follows them. An arc leads on
-with a word and carries its log-probability; where a state has no arc for a word, its failure arc
-leads to the state of one word less, at the price of a backoff weight. A text is scored in one
-pass from left to right.
-
-The corpus decides how much of this every task holds. N-grams above the root are kept if they make
-up ``ARC_SHARE`` of all tokens, so there are at most ``1 / ARC_SHARE`` of each length, and every
-task holds them all. The root has an arc for each word of the corpus: the frequent ones are held
-likewise, and all others are looked up by a join.
+A state stands for the last words, as far as the corpus has them. An arc leads on with a word and
+carries its probability; where a state has no arc for a word, its failure arc leads to the state of
+one word less, at the price of a backoff weight. An arc's weight mixes how often the word followed
+with its weight one state below, so both kinds of weights need no more than the counts of the
+n-grams on the path.
+
+Every n-gram of the corpus is in the model, however rare, so no task can hold it whole. Texts are
+cut into chunks. A chunk sends each of its distinct n-grams once, with its count, to the part of the
+model that the n-gram's hash belongs to. The part adds up the counts of all chunks and sends each
+chunk those it asked for: the piece of the automaton that its texts walk through.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import repeat
+from hashlib import blake2b
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
+from taxroll.llm.decontamination import mixed
 from taxroll.llm.text import fold_of, read_documents, utf8_values
 from taxroll.session import materialize
 
 ORDER = 3
-# Shares of all tokens from which words and longer n-grams are held by every task.
-HEAD_SHARE = 1e-6
-ARC_SHARE = 1e-5
+# Weight of the state one word below, in counts: of the root, and of all others.
+ROOT_PRIOR, PRIOR = 1000.0, 20.0
 END = b"\n"  # no word can hold it
-RUN_BYTES = 4_000_000
-PATH = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,rare:array<binary>>"
+CHUNK_BYTES = 8_000_000
+# Tokens for each part of the model; a part holds up to ``ORDER`` n-grams for each.
+PART_TOKENS = 2_500_000
+CHUNK = "chunk bigint, n_tokens bigint, others binary, training binary, lengths binary, words binary, places binary"
+COUNTS = "chunk bigint, part bigint, grams binary, times binary"
+ANSWERS = "chunk bigint, part bigint, times binary, tokens bigint, words bigint, once bigint, twice bigint"
 
 
-def token_runs(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The tokens of whole texts in runs: lower-cased words, and ``END`` after each text."""
-    tokens, size = [], 0
-    for text in utf8_values(texts):
-        tokens += (text or b"").lower().split()
-        tokens.append(END)
-        size += len(text or b"")
-        if size > RUN_BYTES:
-            yield tokens
-            tokens, size = [], 0
-    yield tokens
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of equal weight."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for tokens in token_runs(batch.column(0)):
-            counts = Counter(tokens)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"]
-            )
-
+def unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` of every token in the texts, the only column of ``texts``."""
-    return texts.mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
+def packed_sorted(values: np.ndarray) -> bytes:
+    return packed(np.diff(values, prepend=np.uint64(0)))
 
-def gram_numbers(words: np.ndarray, levels: list[np.ndarray], base: int) -> np.ndarray:
-    """For each place the number of the kept n-gram that begins there, or -1.
 
-    ``levels`` has the codes of the kept n-grams for lengths from 2 on; a code is the number of the
-    n-gram without its last word, times ``base``, plus that word."""
-    grams = words
-    for n, kept in enumerate(levels, 2):
-        codes = gram_codes(words, grams, n, base)
-        at = np.minimum(np.searchsorted(kept, codes), len(kept) - 1)
-        grams = np.where((codes >= 0) & (kept[at] == codes), at, -1) if len(kept) else np.full(len(codes), -1)
-    return grams
+def unpacked_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data), dtype=np.uint64)
 
 
-def gram_codes(words: np.ndarray, shorter: np.ndarray, n: int, base: int) -> np.ndarray:
-    """Codes of the n-grams whose parts of n - 1 words are both kept, elsewhere -1."""
-    count = max(len(words) - n + 1, 0)
-    first, second, last = shorter[:count], shorter[1 : count + 1], words[n - 1 :]
-    return np.where((first >= 0) & (second >= 0), first * base + last, -1)
+def word_hash(word: bytes) -> int:
+    """63 bits of a hash, and a 1 that tells words from longer n-grams."""
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little") | 1
 
 
-def gram_counts(texts: DataFrame, number: dict[bytes, int], levels: list[np.ndarray]) -> DataFrame:
-    """``(code, n)`` of the n-grams one word longer than the last of ``levels``."""
-    base, n, end = len(number), len(levels) + 2, number[END]
+def longer(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams that go on with one word each."""
+    return mixed(grams * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens in token_runs(batch.column(0)):
-                words = np.fromiter(map(number.get, tokens, repeat(-1)), np.int64, len(tokens))
-                codes = gram_codes(words, gram_numbers(words, levels, base), n, base)
-                for i in range(n - 1):  # no n-gram goes on behind the end of a text
-                    codes[words[i : i + len(codes)] == end] = -1
-                found, times = np.unique(codes[codes >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["code", "n"])
 
-    return texts.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+def grams_at(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length the hashes of the n-grams that end at each place; 0 where a text is too short."""
+    levels, first = [words], np.concatenate(([True], words[:-1] == np.uint64(word_hash(END))))[: len(words)]
+    for _ in range(order - 1):
+        before = np.concatenate((np.zeros(1, np.uint64), levels[-1][:-1]))[: len(words)]
+        levels.append(np.where(first | (before == 0), np.uint64(0), longer(before, words)))
+    return levels
 
 
 @dataclass
@@ -120,75 +102,137 @@ class Totals:
 
 @dataclass
 class BackoffAutomaton:
-    """States are numbered from the root, 0. ``arcs[state * base + word]`` is (log-probability,
-    next state) above the root; ``root[word]`` is the same for the root and frequent words."""
+    """The arcs and states of some n-grams: ``times[i]`` counts the one with the hash ``grams[i]``,
+    and ``followed[i]`` how often a word of the model came next. ``grams`` is sorted."""
 
-    number: dict[bytes, int]
-    root: list[tuple[float, int]]
-    base_scores: list[float]
-    arcs: dict[int, tuple[float, int]]
-    backoff: list[float]
-    fail: list[int]
+    grams: np.ndarray
+    times: np.ndarray
+    followed: np.ndarray
+    totals: Totals
 
     @classmethod
     def build(cls, number: dict[bytes, int], counts: list[int], grams: dict[tuple[int, ...], int], totals: Totals) -> BackoffAutomaton:
-        """``counts`` are those of the numbered words, ``grams`` those of kept longer n-grams."""
+        """A whole model: ``counts`` are those of the numbered words, ``grams`` those of longer n-grams."""
+        hashes = np.array([word_hash(w) for w in sorted(number, key=number.get)], np.uint64)
         times = {(w,): n for w, n in enumerate(counts)} | grams
-        chance = {(w,): 10 ** totals.unigram(n) for w, n in enumerate(counts)}
-        chance |= {g: (n - totals.discount) / times[g[:-1]] for g, n in grams.items()}
-        contexts = sorted({g[:-1] for g in grams}, key=lambda g: (len(g), g))
-        state = {(): 0} | {g: i for i, g in enumerate(contexts, 1)}
-
-        def longest(gram: tuple[int, ...]) -> int:
-            while gram not in state:
-                gram = gram[1:]
-            return state[gram]
-
-        kept, shorter = dict.fromkeys(contexts, 0.0), dict.fromkeys(contexts, 0.0)
-        arcs = {}
-        for g in grams:
-            kept[g[:-1]] += chance[g]
-            shorter[g[:-1]] += chance[g[1:]]
-            arcs[state[g[:-1]] * len(number) + g[-1]] = (log10(chance[g]), longest(g))
-        left = [max(1 - kept[g], 1e-9) / max(1 - shorter[g], 1e-9) for g in contexts]
-        return cls(
-            number, [(log10(chance[w,]), longest((w,))) for w in range(len(counts))], [totals.base(n) for n in counts],
-            arcs, [0.0, *map(log10, left)], [0, *(longest(g[1:]) for g in contexts)],
-        )
-
-    def traverse(self, tokens: list[bytes]) -> tuple[int, int, float, float, list[bytes]]:
-        """Tokens, known ones, and both scores without the root's arcs for rare words, which come last."""
-        arcs, root, backoff, fail, base = self.arcs, self.root, self.backoff, self.fail, len(self.number)
-        numbers = list(map(self.number.get, tokens, repeat(-1)))
-        state, score = 0, 0.0
-        for word in numbers:
-            while state:
-                if arc := arcs.get(state * base + word) if word >= 0 else None:
-                    break
-                score += backoff[state]
-                state = fail[state]
+        followed = dict.fromkeys(times, 0)
+        for gram, n in grams.items():
+            followed[gram[:-1]] += n
+        codes = np.array([grams_at(hashes[list(g)], len(g))[-1][-1] for g in times], np.uint64)
+        order = np.argsort(codes)
+        return cls(codes[order], np.array([*times.values()])[order], np.array([*followed.values()])[order], totals)
+
+    def weights(self, levels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Count, base score and score of the token at each place of ``grams_at``, the arcs of the
+        root for unknown words left out."""
+        below = None
+        for n, grams in enumerate(levels):
+            at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+            met = (self.grams[at] == grams) & (grams > 0)
+            times = np.where(met, self.times[at], 0).astype(float)
+            if n == 0:
+                counts, totals = times, self.totals
+                spare = totals.discount * totals.words / (totals.words + 1)
+                chance = np.where(counts > 0, (np.maximum(counts - totals.discount, 0) + spare) / totals.tokens, 1.0)
             else:
-                if word < 0:
-                    continue
-                arc = root[word]
-            score += arc[0]
-            state = arc[1]
-        rare = [t for t, word in zip(tokens, numbers, strict=True) if word < 0]
-        plain = self.base_scores
-        return len(tokens), len(tokens) - len(rare), sum([plain[w] for w in numbers if w >= 0]), score, rare
-
-
-def paths(text: Column, automaton: BackoffAutomaton) -> Column:
-    """What ``traverse`` tells of each whole text."""
-
-    def walk(texts: pa.Array) -> pa.Array:
-        found = [automaton.traverse([*(t or b"").lower().split(), END]) for t in utf8_values(texts)]
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-        columns = list(zip(*found, strict=True)) or [()] * len(kinds)
-        names = ["n_tokens", "n_known", "base_score", "score", "rare"]
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+                # The state before a token is what ended one place earlier.
+                state = np.where(grams > 0, np.concatenate(([0.0], below[:-1])), 0.0)
+                prior = ROOT_PRIOR if n == 1 else PRIOR
+                chance = (times + prior * chance) / (state + prior)
+            below = np.where(met, self.followed[at], 0).astype(float)
+        return counts, np.log10((counts + 0.1) / (totals.tokens + 0.1 * (totals.words + 1))), np.log10(chance)
+
+    def traverse(self, tokens: list[bytes]) -> tuple[int, int, float, float]:
+        """Tokens, known ones, and both scores of one text without its unknown words."""
+        if not tokens:
+            return 0, 0, 0.0, 0.0
+        counts, base, score = self.weights(grams_at(np.array([word_hash(t) for t in tokens], np.uint64), ORDER))
+        return len(tokens), int((counts > 0).sum()), float(base[counts > 0].sum()), float(score.sum())
+
+
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``CHUNK`` from batches whose last two columns are the text and whether it trains the model.
+
+    A text is lower-cased words and ``END``. ``words`` has the chunk's distinct ones, ``places`` which
+    of them stands where."""
+    number = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        texts = [t or b"" for t in utf8_values(batch.column(batch.num_columns - 2))]
+        ends = np.cumsum([len(t) for t in texts], dtype=np.int64) // CHUNK_BYTES
+        borders = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+        for start, stop in zip(borders, borders[1:], strict=False):
+            if start == stop:
+                continue
+            place: dict[bytes, int] = {}
+            lengths, places = [], []
+            for text in texts[start:stop]:
+                tokens = [*text.lower().split(), END]
+                lengths.append(len(tokens))
+                places.append(np.fromiter((place.setdefault(t, len(place)) for t in tokens), np.int64, len(tokens)))
+            own = batch.slice(start, stop - start)
+            others = pa.RecordBatch.from_arrays([own.column(i) for i in range(own.num_columns - 2)], own.schema.names[:-2])
+            with pa.BufferOutputStream() as sink:
+                with pa.ipc.new_stream(sink, others.schema) as writer:
+                    writer.write_batch(others)
+                rows = sink.getvalue().to_pybytes()
+            words = np.array([word_hash(w) for w in place], np.uint64)
+            training = np.array(own.column(own.num_columns - 1).to_pylist(), bool)
+            row = [number, sum(lengths), rows, packed(training), packed(np.array(lengths)), packed(words), packed(np.concatenate(places))]
+            yield pa.RecordBatch.from_pylist([dict(zip(CHUNK_SCHEMA.names, row, strict=True))], CHUNK_SCHEMA)
+            number += 1
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    kinds = {"bigint": pa.int64(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, ddl.split(","))])
+
+
+CHUNK_SCHEMA, COUNTS_SCHEMA, ANSWERS_SCHEMA = map(arrow_schema, (CHUNK, COUNTS, ANSWERS))
+
+
+def gram_counts(chunks: DataFrame, parts: int, order: int) -> DataFrame:
+    """For each chunk and part of the model the distinct n-grams and their counts in training texts."""
+    borders = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
-    return F.arrow_udf(walk, PATH)(text)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                levels = grams_at(unpacked(row["words"])[unpacked(row["places"])], order)
+                training = np.repeat(unpacked(row["training"]), unpacked(row["lengths"]).astype(np.int64))
+                grams, which = np.unique(np.concatenate(levels), return_inverse=True)
+                times = np.bincount(which, np.tile(training, order), len(grams))
+                cuts = [0, *np.searchsorted(grams, borders).tolist(), len(grams)]
+                found = [
+                    {"chunk": row["chunk"], "part": i, "grams": packed_sorted(grams[a:b]), "times": packed(times[a:b])}
+                    for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b
+                ]
+                yield pa.RecordBatch.from_pylist(found, COUNTS_SCHEMA)
+
+    return chunks.select("chunk", "training", "lengths", "words", "places").mapInArrow(count, COUNTS)
+
+
+def add_counts(part: pa.Table) -> pa.Table:
+    """The counts of one part of the model over all chunks, as each chunk's n-grams need them."""
+    asked = [unpacked_sorted(g) for g in part["grams"].to_pylist()]
+    grams, which = np.unique(np.concatenate(asked), return_inverse=True)
+    times = np.bincount(which, np.concatenate([unpacked(t) for t in part["times"].to_pylist()]))
+    words = times[(grams & np.uint64(1)) == 1]
+    answers = np.split(times[which], np.cumsum([len(a) for a in asked])[:-1])
+    about = [int(words.sum()), *(int(x.sum()) for x in (words > 0, words == 1, words == 2))]
+    columns = [part["chunk"], part["part"], [packed(a) for a in answers], *([x] + [0] * (len(asked) - 1) for x in about)]
+    return pa.table(columns, schema=ANSWERS_SCHEMA)
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Tables written meanwhile free their shuffle files at once: those of all n-grams exceed the texts."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text", order: int = ORDER) -> DataFrame:
@@ -197,55 +241,39 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", order: in
     Adds ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (independent words) and
     ``score`` (the automaton) in place of the text. A null text is empty: it has the end alone.
     Without training rows, every token is unknown and both scores are 0."""
-    texts = docs.where(training).select(text)
-    counts = materialize(word_counts(texts), "word-counts")
-    row = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    if not row[0]:
-        totals = Totals(1, 0, 0.5)
-        head, grams = [], {}
-    else:
-        totals = Totals(row[0], row[1], min(max(row[2] / max(row[2] + 2 * row[3], 1), 0.1), 0.9))
-        head = counts.where((F.col("n") >= HEAD_SHARE * totals.tokens) | (F.col("word") == END)).orderBy(F.desc("n"), "word").collect()
-        grams = frequent_grams(texts, head, totals.tokens * ARC_SHARE, order)
-    number = {bytes(r["word"]): i for i, r in enumerate(head)}
-    automaton = BackoffAutomaton.build(number, [r["n"] for r in head], grams, totals)
-    others = [c for c in docs.columns if c != text]
-    walked = materialize(
-        docs.select(*others, F.monotonically_increasing_id().alias("text_row"), paths(F.col(text), automaton).alias("path")),
-        "text-paths",
-    )
-    n = F.coalesce("n", F.lit(0))
-    spare = totals.discount * totals.words / (totals.words + 1)
-    unigram = (F.greatest(n - totals.discount, F.lit(0.0)) + spare) / totals.tokens
-    rare = (
-        walked.select("text_row", F.explode("path.rare").alias("word")).join(counts, "word", "left").groupBy("text_row")
-        .agg(
-            F.count("n").alias("known"), F.sum(F.log10((n + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))).alias("base"),
-            F.sum(F.log10(unigram)).alias("model"),
-        )
-    )
-    whole = lambda column, part: (F.col(f"path.{column}") + F.coalesce(part, F.lit(0))).alias(column)
-    return walked.join(rare, "text_row", "left").select(
-        *others, "path.n_tokens", whole("n_known", "known"), F.lit(row[0] or 0).cast("long").alias("train_tokens"),
-        whole("base_score", "base"), whole("score", "model"),
-    )
-
-
-def frequent_grams(texts: DataFrame, head: list, least: float, order: int) -> dict[tuple[int, ...], int]:
-    """Counts of the n-grams of two to ``order`` words that occur ``least`` times, by word numbers.
-
-    A frequent n-gram has frequent parts, so each length is counted among extensions of the last."""
-    held = [(i, bytes(r["word"])) for i, r in enumerate(head) if r["n"] >= least or r["word"] == END]
-    number = {word: i for i, (_, word) in enumerate(held)}
-    levels, names, grams = [], [(i,) for i in range(len(number))], {}
-    for _ in range(order - 1):
-        rows = sorted(gram_counts(texts, number, levels).where(F.col("n") >= least).collect())
-        names = [(*names[code // len(number)], code % len(number)) for code, _ in rows]
-        grams |= {tuple(held[w][0] for w in name): n for name, (_, n) in zip(names, rows, strict=True)}
-        levels.append(np.array([code for code, _ in rows], np.int64))
-        if not rows:
-            break
-    return grams
+    others = docs.select(*[c for c in docs.columns if c != text])
+    rows = docs.select(*others.columns, F.col(text), F.coalesce(training, F.lit(False)))
+    chunks = materialize(rows.mapInArrow(text_chunks, CHUNK), "text-chunks")
+    parts = (chunks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_TOKENS + 1
+    with shuffles_dropped(docs.sparkSession):
+        answers = materialize(gram_counts(chunks, parts, order).groupBy("part").applyInArrow(add_counts, ANSWERS), "gram-counts")
+    tokens, words, once, twice = (n or 0 for n in answers.agg(*map(F.sum, ("tokens", "words", "once", "twice"))).first())
+    totals = Totals(tokens, words, min(max(once / max(once + 2 * twice, 1), 0.1), 0.9))
+    schema = StructType([*others.schema.fields])
+    for name in ("n_tokens", "n_known", "train_tokens"):
+        schema.add(name, LongType())
+    for name in ("base_score", "score"):
+        schema.add(name, DoubleType())
+
+    def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        levels = grams_at(unpacked(row["words"])[unpacked(row["places"])], order)
+        lengths = unpacked(row["lengths"]).astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        known, base, model = np.zeros(len(lengths), np.int64), np.zeros(len(lengths)), np.zeros(len(lengths))
+        if totals.tokens:
+            times = np.concatenate([unpacked(t) for t in counts.sort_by("part")["times"].to_pylist()])
+            # Only the end of a text is followed by nothing, so an n-gram is followed as often as it occurs.
+            automaton = BackoffAutomaton(np.unique(np.concatenate(levels)), times, times, totals)
+            found, plain, weight = automaton.weights(levels)
+            known = np.add.reduceat((found > 0).astype(np.int64), starts)
+            base = np.add.reduceat(plain, starts)
+            model = np.add.reduceat(weight, starts) + (lengths - known) * totals.unigram(0)
+        table = pa.ipc.open_stream(row["others"]).read_all()
+        columns = [*table.columns, lengths, known, np.full(len(lengths), totals.tokens), base, model]
+        return pa.table([pa.chunked_array([c]) if isinstance(c, np.ndarray) else c for c in columns], names=schema.names)
+
+    return chunks.groupBy("chunk").cogroup(answers.select("chunk", "part", "times").groupBy("chunk")).applyInArrow(score, schema)
 
 
 def document_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -228,6 +228,31 @@ def test_language_model_scores(spark, small_dir):
     assert held_out.score.sum() > held_out.base_score.sum()
 
 
+def test_rare_ngrams_count_in_a_large_corpus(spark, monkeypatch):
+    """Scores equal those from plain counts over all texts, also for a word pair that a long corpus has only three times."""
+    monkeypatch.setattr(ngram_model, "PART_TOKENS", 50_000)
+    texts = ["fill " * 400_000, *["one rare Pair"] * 3, "pair rare", "rare pair", "new rare pair", None]
+    docs = spark.createDataFrame([(i, t, i < 4) for i, t in enumerate(texts)], "doc_id bigint, text string, training boolean")
+    found = by_id(ngram_model.score_texts(docs.repartition(4, "doc_id"), F.col("training")))
+    split = [[*(t or "").lower().split(), "\n"] for t in texts]
+    times = collections.Counter(tuple(t[i : i + n]) for t in split[:4] for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    words = [n for gram, n in times.items() if len(gram) == 1]
+    once, twice = words.count(1), words.count(2)
+    totals = ngram_model.Totals(sum(words), len(words), min(max(once / max(once + 2 * twice, 1), 0.1), 0.9))
+
+    def chance(gram):
+        if len(gram) == 1:
+            return 10 ** totals.unigram(times[gram])
+        prior = ngram_model.ROOT_PRIOR if len(gram) == 2 else ngram_model.PRIOR
+        return (times[gram] + prior * chance(gram[1:])) / (times[gram[:-1]] + prior)
+
+    for i, text in enumerate(split[1:], 1):
+        expected = sum(math.log10(chance(tuple(text[max(0, k - 2) : k + 1]))) for k in range(len(text)))
+        assert found[i]["score"] == pytest.approx(expected) and found[i]["n_tokens"] == len(text)
+        assert found[i]["n_known"] == sum((w,) in times for w in text)
+    assert found[5]["score"] > found[4]["score"] + 1
+
+
 def test_automaton_gives_probabilities():
     number = {w: i for i, w in enumerate([b"a", b"b", b"\n"])}
     totals = ngram_model.Totals(10, 3, 0.5)
