@@ -143,15 +143,19 @@ def training_texts(
     labelled: DataFrame, text: str, lang: str, key: str, chars: int = TRAINING_CHARS
 ) -> dict[str, list[str]]:
     """A repeatable random sample of whole texts for each language, about ``chars`` characters
-    each. Only this sample reaches Spark's driver."""
+    each and at least one text with a letter. Only this sample reaches Spark's driver."""
     labelled = labelled.select(
         F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(key).alias("draw")
     ).where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.sum(F.length("text"))).collect()}
+    draw = F.pmod("draw", F.lit(1_000_000))
+    lettered = F.when(F.col("text").rlike(r"\p{L}"), draw)
+    rows = labelled.groupBy("lang").agg(F.sum(F.length("text")), F.min(lettered)).collect()
+    sizes, least = {r[0]: r[1] for r in rows}, {r[0]: r[2] for r in rows}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, chars / max(n, 1)))])
-    drawn = labelled.where(F.pmod("draw", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    first = F.create_map(*[F.lit(x) for k, n in least.items() for x in (k, -1 if n is None else n)])
+    drawn = labelled.where((draw < share[F.col("lang")] * 1_000_000) | (draw == first[F.col("lang")]))
     texts: dict[str, list[str]] = {}
     for row in drawn.select("lang", "text").toLocalIterator():
         texts.setdefault(row.lang, []).append(row.text)

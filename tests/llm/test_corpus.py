@@ -82,6 +82,13 @@ def test_language_of_odd_texts(spark, folder):
     assert found[0]["lang_pred"] in ("en", "fr")
 
 
+def test_every_language_is_learned(spark):
+    """Also one whose few texts are much longer than the sample."""
+    rows = [(i, "long text " * 50, f"lang{i}") for i in range(20)]
+    texts = language.training_texts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), "text", "lang", "doc_id", chars=5)
+    assert sorted(texts) == sorted(r[2] for r in rows)
+
+
 def test_quality_counts(spark, folder):
     found = by_id(quality.document_quality_job(spark, folder))
     for doc_id, text, *_ in ROWS:
