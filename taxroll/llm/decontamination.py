@@ -105,6 +105,10 @@ class Benchmark:
         places = places[self.known[at] == met] if len(self.known) else places[:0]
         if not len(places):
             return []
+        # Words outside the benchmark need numbers of their own, or their runs would outweigh all others.
+        other: dict[bytes, int] = {}
+        for i in np.flatnonzero(numbers < 0).tolist():
+            numbers[i] = -1 - other.setdefault(words[i], len(other))
         total = np.zeros(count + 1, np.int64)
         total[places + 1] = 1
         total, best, hashes = np.cumsum(total), {}, shingles_at(numbers, np.arange(count))

@@ -291,6 +291,15 @@ def test_benchmark_leaks(spark, folder):
     assert [(r["doc_id"], r["item_id"], r["first_word"], r["similarity"]) for r in rows] == [(4, 1, 2, 1.0)]
 
 
+def test_long_items_are_found_among_other_words():
+    """Items of 600 words with 50 cut off, inside text that shares no word with them."""
+    for trial in range(10):
+        item = [f"item{trial}x{i}" for i in range(600)]
+        around = [f"other{trial}x{i}" for i in range(600)]
+        text = " ".join(around[:300] + item[:550] + around[300:])
+        assert decontamination.Benchmark([(1, " ".join(item))]).matches(text.encode()), trial
+
+
 def test_main_text_leaves_surroundings_out():
     model = main_text.PageModel.fit(main_text.LABELLED_PAGES)
     body = "One&amp;two  three\nfour words of a sentence that goes on for a while."
