@@ -30,7 +30,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SHAPE = ("n_lines", "n_capitals", "n_punctuation", "n_digits", "n_distinct")
 STATISTICS = "struct<" + ",".join(f"{c}:bigint" for c in COUNTS + SHAPE) + ">"
 
-# Labelled documents used at most, to fit the forest and to set the threshold.
+# Labelled documents used at most to fit the forest.
 LABELLED_ROWS = 20_000
 TREES = 200
 ROWS_PER_TREE = 256
@@ -169,17 +169,24 @@ def fit_quality_model(
 ) -> QualityModel | None:
     """Learn from the documents that ``labels`` (``key``, ``quality`` 1 or 0) marks.
 
-    Takes at most ``max_rows`` labels, the same ones at each run, so the labels are small enough
-    to be broadcast and their documents' counts to be collected. None without usable labels."""
+    The forest takes at most ``max_rows`` labels, the same ones at each run, so the labels are small
+    enough to be broadcast and their documents' counts to be collected. All good documents set the
+    threshold. None without usable labels."""
+    usable = labels.select(F.col(key).alias("label_key"), "quality").dropna().distinct()
     drawn = (
-        labels.select(F.col(key).alias("label_key"), "quality").dropna().distinct()
-        .orderBy(F.xxhash64("label_key"), "label_key", "quality").limit(max_rows)
+        usable.orderBy(F.xxhash64("label_key"), "label_key", "quality").limit(max_rows)
     )
     found = docs.join(F.broadcast(drawn), F.col(key) == F.col("label_key")).select(text, "quality")
     rows = found.select(rule_statistics(F.col(text)).alias("s"), "quality").where(~base_failed(F.col("s"))).select("s.*", "quality").toPandas()
     if rows.empty:
         return None
-    return QualityModel.fit(rows.drop(columns="quality").to_numpy(), rows["quality"].to_numpy() == 1)
+    model = QualityModel.fit(rows.drop(columns="quality").to_numpy(), rows["quality"].to_numpy() == 1)
+    if usable.count() > max_rows:
+        good = docs.join(usable.where("quality = 1"), F.col(key) == F.col("label_key")).select(rule_statistics(F.col(text)).alias("s"))
+        scores = good.where(~base_failed(F.col("s"))).select(anomaly_score(F.col("s"), model).alias("score"))
+        threshold = scores.agg(F.percentile_approx("score", 1 - GOOD_LOST, 1_000_000)).first()[0]
+        model.threshold = 1.0 if threshold is None else threshold
+    return model
 
 
 def anomaly_score(statistics: Column, model: QualityModel) -> Column:
