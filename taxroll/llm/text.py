@@ -7,17 +7,20 @@ U+0009 to U+000D). ``bytes.split()`` without an argument cuts UTF-8 text in exac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taxroll.session import materialize
 from taxroll.sources.tables import table_path
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+ASCII_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -73,3 +76,31 @@ def byte_runs(texts: pa.Array, max_bytes: int) -> Iterator[tuple[np.ndarray, np.
         last = min(max(last, first + 1), len(texts))
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
+
+
+def text_slices(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in slices of about ``size`` bytes that end at white space, so no word is cut."""
+    start = 0
+    while start < len(text):
+        space = ASCII_SPACE.search(text, start + size)
+        end = space.start() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
+def number_rows(df: DataFrame, group: str, order: Sequence[Column], position: str, rows: str) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0 in the given order, and the group's number of ``rows``.
+
+    ``group`` is never null, and the order decides between all rows that differ. Rows are sorted over all
+    tasks and written; the counts of a group in each task tell where its next task goes on. So a
+    group of any size never meets in one task."""
+    task, row, first, before = (unused_name(df, n) for n in ("task", "row", "first", "before"))
+    numbered = df.orderBy(group, *order).select("*", F.spark_partition_id().alias(task), F.monotonically_increasing_id().alias(row))
+    numbered = materialize(numbered, "numbered-rows")
+    earlier = Window.partitionBy(group).orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
+    runs = (
+        numbered.groupBy(group, task).agg(F.min(row).alias(first), F.count("*").alias(rows))
+        .withColumn(before, F.coalesce(F.sum(rows).over(earlier), F.lit(0)))
+        .withColumn(rows, F.sum(rows).over(Window.partitionBy(group)))
+    )
+    return numbered.join(runs, [group, task]).withColumn(position, F.col(row) - F.col(first) + F.col(before)).select(*df.columns, position, rows)
