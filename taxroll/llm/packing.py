@@ -9,27 +9,34 @@ table is left. It is cut into sequences whose lengths are powers of two, as thes
 
 from __future__ import annotations
 
+import itertools
 import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxroll.llm.text import read_documents, text_slices, utf8_values
+from taxroll.llm.text import read_documents
 from taxroll.session import materialize
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_LENGTH = 4096
 OPEN_WINDOWS = 64
 END_ID = 2
 ID_BYTES = 4
 VOCABULARY = "word_bpe_49k.json"
 
-KNOWN_WORDS = 200_000
-LONG_WORD = 100
+ENCODED_TOGETHER = 1_000
+JOINED_TOGETHER = 100_000
+MARKS = ".,;:!?"
 MERGED_TASKS = 1_000
 BATCH_BYTES = 8 << 20
 # A sequence id is the number of the task that made it, followed by this many bits for its place there.
@@ -37,28 +44,64 @@ PLACE_BITS = 28
 ROUND_TASKS = 1 << 30
 
 
-class WordIds(dict):
-    """The token ids of each word, as little-endian bytes; words are encoded when first asked for.
+class WordEncoder:
+    """Encodes texts word by word, each distinct word of a batch once.
 
-    For vocabularies that drop white space and join no words over it. At most ``KNOWN_WORDS``
-    short words are remembered at a time."""
+    For vocabularies that drop white space, ignore case and cut words between a letter and a mark after it, so
+    words that differ only in these share one encoding."""
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)).encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encode(word.decode(errors="replace"), add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= LONG_WORD:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: bytes) -> bytes:
-        return b"".join(b"".join(map(self.__getitem__, part.split())) for part in text_slices(text))
+        self.tokenizer = Tokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary))
+        whole, a, b, mark = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("A\nb.", "a", "b", "."))
+        if whole != a + b + mark:
+            raise ValueError(f"{vocabulary} does not encode words one by one and regardless of case")
+        # Words of lower-case ASCII letters need no normalising and no cutting.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = WhitespaceSplit()
+
+    def encode_words(self, words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and how many each has. Words are encoded
+        together and their ids told apart by where they begin."""
+        ids, lengths = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
+        for i in range(0, len(words), ENCODED_TOGETHER):
+            part = words[i : i + ENCODED_TOGETHER]
+            found = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ends = np.searchsorted([begin for begin, _ in found.offsets], np.cumsum([len(w) + 1 for w in part]))
+            ids.append(np.array(found.ids, "<u4"))
+            lengths.append(np.diff(ends, prepend=0))
+        return np.concatenate(ids), np.concatenate(lengths)
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, as little-endian bytes; a null is an empty text."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        ends = words.offsets.to_numpy()
+        words = words.flatten().dictionary_encode()
+        # A word is a stem, in lower case if all ASCII letters, and the marks after it.
+        stems = pc.replace_substring_regex(words.dictionary, pattern=rf"([A-Za-z])[{MARKS}]+$", replacement=r"\1")
+        marks = pc.replace_substring_regex(words.dictionary, pattern=rf"(?s)^.*[^{MARKS}]", replacement="")
+        marks = pc.if_else(pc.equal(stems, words.dictionary), "", marks).dictionary_encode()
+        stems = pc.if_else(pc.match_substring_regex(stems, "^[A-Za-z]+$"), pc.ascii_lower(stems), stems).dictionary_encode()
+        plain = pc.match_substring_regex(stems.dictionary, "^[a-z]+$")
+        ids, lengths = self.encode_words(stems.dictionary.filter(plain).to_pylist(), self.plain)
+        other = [*stems.dictionary.filter(pc.invert(plain)).to_pylist(), *marks.dictionary.to_pylist()]
+        more_ids, more_lengths = self.encode_words(other, self.tokenizer)
+        ids, lengths = np.concatenate([ids, more_ids]), np.concatenate([lengths, more_lengths])
+        place = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"))
+        parts = np.stack([place[stems.indices.to_numpy()], marks.indices.to_numpy() + len(stems.dictionary)], axis=1)
+        starts = np.cumsum(lengths) - lengths
+        indices = words.indices.to_numpy()
+        for first, last in itertools.pairwise(ends.tolist()):
+            text = []
+            for i in range(first, last, JOINED_TOGETHER):
+                part = parts[indices[i : min(i + JOINED_TOGETHER, last)]].ravel()
+                n = lengths[part]
+                after = np.cumsum(n)
+                text.append(ids[np.repeat(starts[part] - after + n, n) + np.arange(after[-1])].tobytes())
+            yield b"".join(text)
 
 
 class Windows:
@@ -169,13 +212,13 @@ def pack_documents(
     schema = f"document {rows.schema['document'].dataType.simpleString()}, start long, doc_tokens long, ids binary, sequence_id long, offset long, short long"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, words, out = TaskContext.get().partitionId(), WordIds(vocabulary), None
+        task, encoder, out = TaskContext.get().partitionId(), WordEncoder(vocabulary), None
         for batch in batches:
             if out is None:
                 out = Output(batch.schema.field("document").type, task)
                 windows = Windows(out.add, length)
-            for document, words_of in zip(batch.column("document").to_pylist(), utf8_values(batch.column("text")), strict=True):
-                windows.add(document, words.of_text(words_of or b"") + end)
+            for document, ids in zip(batch.column("document").to_pylist(), encoder.encode_texts(batch.column("text")), strict=True):
+                windows.add(document, ids + end)
                 yield from out.flush(BATCH_BYTES)
         if out is not None:
             out.add(windows.close(), task)
