@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from taxroll.operators.quantiles import exact_percentiles
 
 
-def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-               rows_at_most: int | None = None) -> DataFrame:
+def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Fences of each column over its own non-null values, columns independent of each other.
 
     ``q1``, ``q3`` are linear-interpolated quartiles; ``lower = max(q1 - k*IQR, 0)`` and
@@ -23,8 +22,7 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
                       for c in columns])
         ).alias("_kv")
     ).select("_kv.column", "_kv.value")
-    q = exact_percentiles(long, "value", [0.25, 0.75, 1.0], by=["column"],
-                          rows_at_most=None if rows_at_most is None else rows_at_most * len(columns))
+    q = exact_percentiles(long, "value", [0.25, 0.75, 1.0], by=["column"])
     wide = q.groupBy("column").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
@@ -40,12 +38,11 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     )
 
 
-def _column_fences(df: DataFrame, column: str, k: float, rows_at_most: int | None) -> tuple | None:
+def _column_fences(df: DataFrame, column: str, k: float) -> tuple | None:
     """(q1, q3, lower, upper) of one column over ``df``, or None when it has no values; the
     same arithmetic as ``iqr_fences``, finished on the three collected numbers."""
     values = {r["p"]: r["value"] for r in exact_percentiles(
-        df.select(F.col(column).cast("double").alias("_x")), "_x", [0.25, 0.75, 1.0],
-        rows_at_most=rows_at_most).collect()}
+        df.select(F.col(column).cast("double").alias("_x")), "_x", [0.25, 0.75, 1.0]).collect()}
     if not values:
         return None
     q1, q3, top = values[0.25], values[0.75], values[1.0]
@@ -72,10 +69,8 @@ def trim_outliers(
     """
     fences = []
     out = df
-    # Trimming only removes rows, so the input's row count bounds every later step.
-    rows_at_most = df.count()
     for c in columns:
-        f = _column_fences(out, c, k, rows_at_most)
+        f = _column_fences(out, c, k)
         if f is None:
             fences.append((c, None, None, None, None))
             out = out.where(F.lit(False))

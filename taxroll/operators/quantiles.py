@@ -3,39 +3,27 @@
 ``F.percentile`` keeps every value of a group in one aggregation buffer, so a county holding a
 third of a 100 TB roll would have to fit in one task's memory. ``exact_percentiles`` gives the
 same numbers (linear interpolation at position ``(n - 1) * p`` of the sorted values, as NumPy
-and ``F.percentile`` do) with bounded memory:
+and ``F.percentile`` do) by counting twice in narrowing ranges, for ten values as for ten billion:
 
-1. One aggregate gives the size of every group. Groups below a size bound (twice the sketch
-   accuracy, 200,000 values by default) are sorted whole in one aggregate.
-2. For each larger group an aggregate gives an approximate quantile just below and just above
-   each wanted probability (``percentile_approx`` merges sketches map-side, so a hot group is
-   no problem). These two values bracket the exact order statistics.
-3. One more pass counts, per group and probability, the values below each bracket and ranks
-   only the values inside it -- a few in ten thousand -- with a window partitioned by group and
-   probability. When a bracket does not provably hold its ranks (the sketch's error bound was
-   exceeded) it is widened to the whole group and ranked again, so the answer is exact in
-   every case.
-
-The per-group table of brackets is broadcast when its row count is within a checked limit and
-joined by a shuffle otherwise.
+1. An approximate sketch of each group, merged map-side, gives a value just below and one just above
+   each wanted rank.
+2. All rows are counted by range: those between two brackets as one number, those inside a bracket, a
+   few in ten thousand, by value. Running totals of these counts are exact ranks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxroll.functions.columns import col
-from taxroll.operators.joins import (
-    BROADCAST_ROW_LIMIT,
-    collect_bounded,
-    join_with_nulls,
-    local_frame,
-)
+from taxroll.operators.joins import collect_bounded, join_with_nulls, local_frame, BROADCAST_ROW_LIMIT
 
 DEFAULT_ACCURACY = 100_000
 _ALL = "_all_rows"
@@ -55,73 +43,36 @@ def _check_inputs(probs: Sequence[float]) -> list[float]:
     return probs
 
 
-def _ranked_ends(with_brackets: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
-    """Per group and probability index: rows below the bracket, rows inside it, and the two
-    order statistics around ``(n - 1) * p`` found among the rows inside.
-
-    ``with_brackets`` holds ``_v`` and, per group, ``_n`` and the arrays ``_lo``, ``_hi``."""
+def _brackets(base: DataFrame, keys: list[str], probs: list[float], accuracy: int) -> DataFrame:
+    """Per group the arrays ``_lo`` and ``_hi``: values at most one rank above, and at most one below, each
+    wanted one."""
+    # The sketch is off by at most n / accuracy ranks.
+    margin = 2.0 / accuracy
+    bounds = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
     m = len(probs)
-    inside = [
-        (F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i]) for i in range(m)
-    ]
-    below = [F.col("_v") < F.col("_lo")[i] for i in range(m)]
-    any_inside = inside[0]
-    for c in inside[1:]:
-        any_inside = any_inside | c
-    counts = with_brackets.groupBy(*keys, "_n").agg(
-        *[F.count_if(c).alias(f"_below{i}") for i, c in enumerate(below)],
-        *[F.count_if(c).alias(f"_in{i}") for i, c in enumerate(inside)],
-    )
-    counts = counts.select(
-        *keys,
-        "_n",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_i"),
-                        F.col(f"_below{i}").alias("_below"),
-                        F.col(f"_in{i}").alias("_in"),
-                    )
-                    for i in range(m)
-                ]
-            )
-        ),
-    )
-    idx = F.array(*[F.when(c, F.lit(i)) for i, c in enumerate(inside)])
-    picked = (
-        with_brackets.where(any_inside)
-        .select(*keys, F.explode(idx).alias("_i"), "_v")
-        .where(F.col("_i").isNotNull())
-        .groupBy(*keys, "_i", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    probs_arr = F.array(*[F.lit(p) for p in probs])
-    ranked = (
-        join_with_nulls(picked, counts, [*keys, "_i"])
-        .withColumn("_cum", F.sum("_c").over(w) + F.col("_below"))
-        .withColumn("_start", F.col("_cum") - F.col("_c"))
-        .withColumn("_pos", (F.col("_n") - 1) * probs_arr[F.col("_i")])
-    )
-    holds0 = (F.col("_start") <= F.floor("_pos")) & (F.floor("_pos") < F.col("_cum"))
-    holds1 = (F.col("_start") <= F.ceil("_pos")) & (F.ceil("_pos") < F.col("_cum"))
-    ends = ranked.where(holds0 | holds1).groupBy(*keys, "_i").agg(
-        F.max(F.when(holds0, F.col("_v"))).alias("_a"),
-        F.max(F.when(holds1, F.col("_v"))).alias("_b"),
-    )
-    return join_with_nulls(counts, ends, [*keys, "_i"], "left")
+    sketch = base.groupBy(*keys).agg(F.percentile_approx("_v", bounds, accuracy).alias("_q"))
+    return sketch.select(*keys, F.slice("_q", 1, m).alias("_lo"), F.slice("_q", m + 1, m).alias("_hi"))
 
 
-def _interpolate(a, b, pos: float) -> float | None:
-    if a is None:
-        return None
-    t = pos - math.floor(pos)
-    if t == 0:
-        return a
-    return a + (b - a) * t
+def _counted_ranges(bracketed: DataFrame, keys: list[str], m: int) -> DataFrame:
+    """Consecutive ranges of each group's values with their least and greatest value, and the ranks ``_start``
+    up to, not including, ``_end`` that they hold. Inside a bracket each value is a range of its own."""
+    entered = reduce(add, [(F.col("_v") >= F.col("_lo")[i]).cast("int") for i in range(m)])
+    left = reduce(add, [(F.col("_v") > F.col("_hi")[i]).cast("int") for i in range(m)])
+    ranges = bracketed.select(*keys, "_v", entered.alias("_entered"), left.alias("_left")).groupBy(
+        *keys, "_entered", "_left", F.when(F.col("_entered") > F.col("_left"), F.col("_v")).alias("_each")
+    ).agg(F.count("*").alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_greatest"))
+    group = Window.partitionBy(*keys)
+    end = F.sum("_c").over(group.orderBy("_least").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranges.withColumns({"_end": end, "_n": F.sum("_c").over(group)}).withColumn("_start", F.col("_end") - F.col("_c"))
+
+
+def _value_at(rank: Column) -> Column:
+    """The value at ``rank`` (from 0) where this range holds it, else null."""
+    value = F.when(rank == F.col("_start"), F.col("_least")).when(
+        (rank == F.col("_end") - 1) | (F.col("_least") == F.col("_greatest")), F.col("_greatest")
+    ).otherwise(F.raise_error(F.lit("percentile_approx exceeded its error bound")).cast("double"))
+    return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), value))
 
 
 def exact_percentiles(
@@ -131,7 +82,6 @@ def exact_percentiles(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     max_groups: int = BROADCAST_ROW_LIMIT,
-    rows_at_most: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``by``.
 
@@ -139,186 +89,33 @@ def exact_percentiles(
     ``(*by, p, value)``. Nulls and NaN are ignored. ``value`` is interpolated linearly between
     the order statistics around position ``(n - 1) * p``.
 
-    With at most ``max_groups`` groups the group sizes, brackets and results travel through the
-    driver as small local tables. With more groups everything stays distributed. A caller that
-    knows the input has at most ``rows_at_most`` rows, fewer than the size up to which a group
-    is sorted whole, saves the sizing job.
-    """
-    probs = _check_inputs(probs)
-    by = list(by)
-    keys = by if by else [_ALL]
-    v = col(value).cast("double")
-    base = df.select(*by, v.alias("_v")).where(_valid(F.col("_v")))
+    The groups' brackets are sent to all tasks while there are at most ``max_groups``, and
+    joined by a shuffle otherwise. ``accuracy`` sets how narrow the brackets are; results do not depend on it."""
+    probs, by = _check_inputs(probs), list(by)
+    keys = by or [_ALL]
+    base = df.select(*by, (col(value).cast("double") + 0.0).alias("_v")).where(_valid(F.col("_v")))
     if not by:
         base = base.withColumn(_ALL, F.lit(0))
-    m = len(probs)
-    margin = 4.0 / accuracy
-    lo_probs = [max(p - margin, 0.0) for p in probs]
-    hi_probs = [min(p + margin, 1.0) for p in probs]
-    neg_inf, pos_inf = float("-inf"), float("inf")
-    # Below this many values the margin spans fewer than two ranks; such a group is sorted
-    # whole, and holds at most this many values.
-    whole_below = 2 * accuracy
-
-    if rows_at_most is not None and rows_at_most < whole_below:
-        return _sorted_whole(base, keys, by, probs, df)
-
-    def sketches(rows_of: DataFrame) -> DataFrame:
-        return rows_of.groupBy(*keys).agg(
-            F.count("_v").alias("_n"),
-            F.percentile_approx("_v", lo_probs, accuracy).alias("_lo"),
-            F.percentile_approx("_v", hi_probs, accuracy).alias("_hi"),
-        )
-
-    # 1. Size of every group. Sketches are built later, and only for the groups too large to
-    # sort whole, so many small groups never each hold a sketch in a task.
-    sizes = base.groupBy(*keys).agg(F.count("_v").alias("_n"))
-    rows = collect_bounded(sizes, max_groups)
-    if rows is None:
-        return _exact_percentiles_distributed(base, keys, by, probs, sketches(base), lo_probs,
-                                              hi_probs)
-    spark = df.sparkSession
-    out_schema = T.StructType(
-        [df.select(*by).schema[k] for k in by]
-        + [T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())]
-    )
-    if not rows:
-        return local_frame(spark, [], out_schema)
-    key_schema = sizes.select(*keys).schema
-
-    def bracket_rows(rows: list, widen: set) -> list:
-        out = []
-        for r in rows:
-            k = tuple(r[c] for c in keys)
-            whole = False
-            lo = [neg_inf if (whole or lo_probs[i] <= 0.0 or (k, i) in widen) else float(r["_lo"][i])
-                  for i in range(m)]
-            hi = [pos_inf if (whole or hi_probs[i] >= 1.0 or (k, i) in widen) else float(r["_hi"][i])
-                  for i in range(m)]
-            out.append((*k, int(r["_n"]), lo, hi))
-        return out
-
-    bracket_schema = T.StructType(
-        list(key_schema.fields)
-        + [
-            T.StructField("_n", T.LongType()),
-            T.StructField("_lo", T.ArrayType(T.DoubleType())),
-            T.StructField("_hi", T.ArrayType(T.DoubleType())),
-        ]
-    )
-
-    results: dict = {}
-    small = [r for r in rows if r["_n"] < whole_below]
-    if small:
-        # 2a. Groups with fewer than ``whole_below`` values: sort each group's values in one
-        # aggregate, its size bounded by the check above.
-        small_rows = base
-        if by:
-            small_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in small], key_schema)
-            small_rows = join_with_nulls(base, F.broadcast(small_keys), keys)
-        lists = small_rows.groupBy(*keys).agg(
-            F.sort_array(F.collect_list("_v")).alias("_sorted"))
-        picks = []
-        for i, p in enumerate(probs):
-            pos = (F.size("_sorted") - 1) * F.lit(p)
-            picks.append(F.element_at("_sorted", F.floor(pos).cast("int") + 1).alias(f"_a{i}"))
-            picks.append(F.element_at("_sorted", F.ceil(pos).cast("int") + 1).alias(f"_b{i}"))
-        for r in lists.select(*keys, F.size("_sorted").alias("_n"), *picks).collect():
-            k = tuple(r[c] for c in keys)
-            for i, p in enumerate(probs):
-                results[(k, i)] = _interpolate(r[f"_a{i}"], r[f"_b{i}"], (r["_n"] - 1) * p)
-    large = [r for r in rows if r["_n"] >= whole_below]
-    if large:
-        # Each large group holds at least ``whole_below`` values, so there are few of them.
-        large_rows = base
-        if by:
-            large_keys = local_frame(spark, [tuple(r[c] for c in keys) for r in large], key_schema)
-            large_rows = join_with_nulls(base, F.broadcast(large_keys), keys)
-        large = sketches(large_rows).collect()
-
-    # 2b. Larger groups: rank the values inside the brackets; widen any bracket that missed
-    # its ranks.
-    widen: set = set()
-    for _attempt in range(2 if large else 0):
-        current = bracket_rows(large, widen)
-        if by:
-            brackets = local_frame(spark, current, bracket_schema)
-            with_brackets = join_with_nulls(base, F.broadcast(brackets), keys)
-        else:
-            # One group: its brackets are literals, so no join is needed.
-            _key, n_rows, lo_list, hi_list = current[0]
-            with_brackets = base.withColumns({
-                "_n": F.lit(n_rows).cast("long"),
-                "_lo": F.array(*[F.lit(x) for x in lo_list]),
-                "_hi": F.array(*[F.lit(x) for x in hi_list]),
-            })
-        ends = _ranked_ends(with_brackets, keys, probs).collect()
-        missed = set()
-        for r in ends:
-            k = tuple(r[c] for c in keys)
-            i = r["_i"]
-            pos = (r["_n"] - 1) * probs[i]
-            ok = r["_below"] <= math.floor(pos) and math.ceil(pos) < r["_below"] + r["_in"]
-            if ok:
-                results[(k, i)] = _interpolate(r["_a"], r["_b"], pos)
-            else:
-                missed.add((k, i))
-        if not missed:
-            break
-        widen |= missed
-    out = [
-        (*(k if by else ()), probs[i], value)
-        for (k, i), value in sorted(results.items(), key=lambda kv: (repr(kv[0][0]), kv[0][1]))
-    ]
-    return local_frame(spark, out, out_schema)
-
-
-def _sorted_whole(base: DataFrame, keys: list[str], by: list[str], probs: list[float],
-                  df: DataFrame) -> DataFrame:
-    """Percentiles of groups known to be small: each group's values sorted in one aggregate."""
-    lists = base.groupBy(*keys).agg(F.sort_array(F.collect_list("_v")).alias("_sorted"))
-    picks = []
-    for i, p in enumerate(probs):
-        pos = (F.size("_sorted") - 1) * F.lit(p)
-        picks.append(F.element_at("_sorted", F.floor(pos).cast("int") + 1).alias(f"_a{i}"))
-        picks.append(F.element_at("_sorted", F.ceil(pos).cast("int") + 1).alias(f"_b{i}"))
-    out = []
-    for r in lists.select(*keys, F.size("_sorted").alias("_n"), *picks).collect():
-        k = tuple(r[c] for c in by)
-        for i, p in enumerate(probs):
-            out.append((*k, p, _interpolate(r[f"_a{i}"], r[f"_b{i}"], (r["_n"] - 1) * p)))
-    out_schema = T.StructType(
-        [df.select(*by).schema[k] for k in by]
-        + [T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())]
-    )
-    return local_frame(df.sparkSession, out, out_schema)
-
-
-def _exact_percentiles_distributed(
-    base: DataFrame,
-    keys: list[str],
-    by: list[str],
-    probs: list[float],
-    stats: DataFrame,
-    lo_probs: list[float],
-    hi_probs: list[float],
-) -> DataFrame:
-    """Exact percentiles for very many groups: brackets stay a distributed table. A bracket
-    that misses its ranks fails the job clearly rather than returning a wrong value."""
-    m = len(probs)
-    lo = [F.lit(float("-inf")) if lo_probs[i] <= 0.0 else F.col("_lo")[i] for i in range(m)]
-    hi = [F.lit(float("inf")) if hi_probs[i] >= 1.0 else F.col("_hi")[i] for i in range(m)]
-    brackets = stats.select(*keys, "_n", F.array(*lo).alias("_lo"), F.array(*hi).alias("_hi"))
-    ends = _ranked_ends(join_with_nulls(base, brackets, keys), keys, probs)
-    probs_arr = F.array(*[F.lit(p) for p in probs])
-    pos = (F.col("_n") - 1) * probs_arr[F.col("_i")]
-    ok = (F.col("_below") <= F.floor(pos)) & (F.ceil(pos) < F.col("_below") + F.col("_in"))
-    t = pos - F.floor(pos)
-    value = F.when(t == 0, F.col("_a")).otherwise(F.col("_a") + (F.col("_b") - F.col("_a")) * t)
-    checked = F.when(ok, value).otherwise(
-        F.raise_error(F.lit("percentile bracket missed its rank; raise the accuracy"))
-    )
-    return ends.select(*by, probs_arr[F.col("_i")].alias("p"), checked.cast("double").alias("value"))
+    brackets = _brackets(base, keys, probs, accuracy)
+    if by:
+        rows = collect_bounded(brackets, max_groups)
+        if rows is not None:
+            brackets = F.broadcast(local_frame(df.sparkSession, rows, brackets.schema))
+        bracketed = join_with_nulls(base, brackets, keys)
+    else:
+        row = brackets.first()
+        if row is None:
+            return local_frame(df.sparkSession, [], T.StructType([T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())]))
+        bracketed = base.withColumns({c: F.array(*[F.lit(x) for x in row[c]]) for c in ("_lo", "_hi")})
+    ranges = _counted_ranges(bracketed, keys, len(probs))
+    wanted = ranges.withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs]))).withColumn("_at", (F.col("_n") - 1) * F.col("p"))
+    wanted = wanted.where((F.col("_start") <= F.ceil("_at")) & (F.floor("_at") < F.col("_end")))
+    a, b, part = F.col("_a"), F.col("_b"), F.col("_at") - F.floor("_at")
+    result = wanted.groupBy(*keys, "p", "_at").agg(
+        _value_at(F.floor("_at")).alias("_a"), _value_at(F.ceil("_at")).alias("_b")
+    ).select(*by, "p", F.when(part == 0, a).otherwise(a + (b - a) * part).alias("value"))
+    rows = collect_bounded(result, max_groups * len(probs))
+    return result if rows is None else local_frame(df.sparkSession, rows, result.schema)
 
 
 def exact_percentile_columns(

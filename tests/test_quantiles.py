@@ -1,5 +1,4 @@
-"""Exact and approximate percentiles against NumPy, on both the sorted-list path for small
-groups and the bracket-and-rank path for large ones."""
+"""Exact and approximate percentiles against NumPy, for groups of one value up to a million."""
 
 from __future__ import annotations
 
@@ -64,18 +63,26 @@ def test_approx_percentiles_rank_bound(spark):
         assert abs(rank - r.p * n) <= 0.01 * n
 
 
-def test_bracket_path_at_default_accuracy(spark):
-    """A group above the sort-whole bound goes through the sketch brackets and ranking."""
+@pytest.mark.parametrize("n", [1, 2, 3, 10, 1_000_000])
+def test_all_sizes_take_the_same_way(spark, n):
+    """Skewed values and values with many ties, with ranks near both ends."""
     from pyspark.sql import functions as F
 
-    n = 250_000
-    df = spark.range(n).select((F.pow(F.rand(5), 3) * 1e6).alias("v"),
-                               F.floor(F.rand(6) * 1000).alias("t")).persist()
+    df = spark.range(n).select((F.pow(F.rand(5), 3) * 1e6).alias("v"), F.floor(F.rand(6) * 1000).alias("t")).persist()
     pdf = df.toPandas()
-    probs = [0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    probs = [0.0, 0.01, 0.25, 1 / 3, 0.5, 0.75, 0.99, 1.0]
     for column in ("v", "t"):
         got = {r.p: r.value for r in exact_percentiles(df, column, probs).collect()}
         for p in probs:
-            assert got[p] == pytest.approx(float(np.percentile(pdf[column].to_numpy(), p * 100)),
-                                           rel=1e-12, abs=0)
+            assert got[p] == pytest.approx(float(np.percentile(pdf[column].to_numpy(), p * 100)), rel=1e-12, abs=0)
     df.unpersist()
+
+
+def test_a_large_group_is_not_counted_by_value(spark):
+    """Of 400,000 different values only those near the wanted ranks are told apart."""
+    from taxroll.operators import quantiles
+    from pyspark.sql import functions as F
+
+    base = spark.range(400_000).select(F.lit(0).alias("g"), F.rand(1).alias("_v"))
+    brackets = quantiles._brackets(base, ["g"], [0.25, 0.5, 0.75], quantiles.DEFAULT_ACCURACY)
+    assert quantiles._counted_ranges(base.join(brackets, "g"), ["g"], 3).count() < 200

@@ -26,7 +26,7 @@ def test_driver_tables_keep_their_values(spark, copies):
     assert tuple(found[1]) == (None, None)
 
 
-@pytest.mark.parametrize("how", [{"rows_at_most": 10}, {}, {"max_groups": 1}, {"accuracy": 100}])
+@pytest.mark.parametrize("how", [{}, {"max_groups": 1}, {"accuracy": 100}])
 def test_percentiles_keep_the_null_group(spark, how):
     rows = spark.range(2000).select(
         F.when(F.col("id") % 2 == 0, "a").alias("g"), F.floor(F.col("id") / 2).cast("double").alias("x")
