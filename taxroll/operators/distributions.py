@@ -9,8 +9,11 @@ size-checked broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,11 @@ from taxroll.operators.profile import long_measures
 from taxroll.operators.quantiles import exact_percentile_columns, exact_percentiles
 from taxroll.session import materialize
 
+# Values whose kernels a task adds at once, and groups whose sums it holds at a time.
+KERNEL_BLOCK = 1_000
+KERNEL_GROUPS = 10_000
+
+
 def equal_width_bin(v: Column, lo: Column, hi: Column, bins: Column) -> Column:
     """Bin number (1 to ``bins``) of ``v`` in equal-width bins from ``lo`` to ``hi``: bin i
     holds ``[lo + (i-1)w, lo + i*w)`` and the last bin also holds ``hi``. The first guess from
@@ -38,7 +46,7 @@ def equal_width_bin(v: Column, lo: Column, hi: Column, bins: Column) -> Column:
     return fixed.cast("int")
 
 
-def _bounds(stats: DataFrame) -> DataFrame:
+def value_range(stats: DataFrame) -> DataFrame:
     """Widen a zero range by 0.5 each way, as the plotting libraries do."""
     same = F.col("_min") == F.col("_max")
     return stats.withColumn("_lo", F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min"))) \
@@ -96,7 +104,7 @@ def histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ())
     stats = long.where(F.col("value").isNotNull()).groupBy(*by).agg(
         F.min("value").alias("_min"), F.max("value").alias("_max")
     ).withColumn("_bins", F.lit(int(bins)))
-    return histogram_with_bins(long, by, _bounds(stats))
+    return histogram_with_bins(long, by, value_range(stats))
 
 
 def histogram_auto(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -115,7 +123,7 @@ def histogram_auto(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     freedman = F.greatest(2 * iqr / F.pow(n, F.lit(1 / 3)), width / (2 * F.sqrt(n)))
     chosen = F.when(iqr > 0, F.least(sturges, freedman)).otherwise(sturges)
     bins = F.when(width > 0, F.greatest(F.ceil(F.try_divide(width, chosen)), F.lit(1))).otherwise(1).cast("int")
-    edges = materialize(_bounds(stats.join(quartiles, keys).withColumn("_bins", bins)), "histogram_edges")
+    edges = materialize(value_range(stats.join(quartiles, keys).withColumn("_bins", bins)), "histogram_edges")
     return histogram_with_bins(long, keys, edges)
 
 
@@ -123,13 +131,13 @@ def box_summary(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFr
     """Per column: n, linear quartiles, whiskers at the furthest values within ``k`` IQR of
     the quartiles, and the count of values beyond the whiskers."""
     long = long_measures(df, columns).where(F.col("value").isNotNull())
-    q = exact_percentiles(long, "value", [0.25, 0.5, 0.75], by=["column"]).groupBy("column").agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
-        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
-    )
+    return box_whiskers(long, exact_percentile_columns(long, "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"], ["column"]), k)
+
+
+def box_whiskers(long: DataFrame, quartiles: DataFrame, k: float = 1.5) -> DataFrame:
+    """``box_summary`` of non-null ``column`` and ``value`` rows whose quartiles are known."""
     iqr = F.col("q3") - F.col("q1")
-    fenced = q.withColumn("_lf", F.col("q1") - F.lit(k) * iqr).withColumn(
+    fenced = quartiles.withColumn("_lf", F.col("q1") - F.lit(k) * iqr).withColumn(
         "_uf", F.col("q3") + F.lit(k) * iqr)
     joined = join_small(long, fenced, "column")
     whiskers = joined.groupBy("column", "q1", "median", "q3").agg(
@@ -180,8 +188,8 @@ def kernel_density(
     ``min - cut*h`` to ``max + cut*h``, bandwidth ``h = s * n^(-1/5)`` (Scott's rule with the
     sample standard deviation). Groups with fewer than 2 values or no spread give no rows.
 
-    Each value adds its kernel to every grid point of its group; the sums are combined
-    map-side, so only one partial row per group and point crosses the shuffle."""
+    Tasks add up kernels as arrays, one per group, in blocks of values, and pass on one array for each
+    group they saw. So the values themselves are never multiplied or shuffled."""
     by = list(by)
     base = df.select(*by, nan_to_null(F.col(value).cast("double")).alias("_v")).where(
         F.col("_v").isNotNull())
@@ -192,19 +200,41 @@ def kernel_density(
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
     stats = stats.withColumn("_x0", F.col("_min") - cut * F.col("_h")).withColumn(
         "_step", (F.col("_max") - F.col("_min") + 2 * cut * F.col("_h")) / (points - 1))
-    joined = join_small(base, stats, by)
-    grid = F.sequence(F.lit(1), F.lit(points))
-    contrib = joined.select(*by, "_n", "_h", "_x0", "_step", F.explode(grid).alias("point"), "_v")
-    x = F.col("_x0") + (F.col("point") - 1) * F.col("_step")
-    z = (x - F.col("_v")) / F.col("_h")
-    kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2.0 * math.pi))
-    summed = contrib.groupBy(*by, "point", "_n", "_h", "_x0", "_step").agg(F.sum(kernel).alias("_k"))
-    return summed.select(
-        *by, "point", (F.col("_x0") + (F.col("point") - 1) * F.col("_step")).alias("x"),
+    # Written, so that every use sees the same group numbers.
+    stats = materialize(stats.select(*by, "_n", "_h", "_x0", "_step", F.monotonically_increasing_id().alias("_group")), "density_groups")
+    values = join_small(base, stats, by).select("_group", "_h", "_x0", "_step", "_v")
+    sums = values.mapInArrow(partial(kernel_sums, points=points), "_group long, _sums array<double>")
+    summed = sums.select("_group", F.posexplode("_sums").alias("_i", "_k")).groupBy("_group", "_i").agg(F.sum("_k").alias("_k"))
+    return summed.join(stats, "_group").select(
+        *by, (F.col("_i") + 1).alias("point"), (F.col("_x0") + F.col("_i") * F.col("_step")).alias("x"),
         (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"),
     )
 
 
+def kernel_sums(batches: Iterator[pa.RecordBatch], points: int) -> Iterator[pa.RecordBatch]:
+    """Sums of the normal densities around the values ``_v`` at each group's grid points."""
+
+    def result() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([s.tolist() for s in sums.values()], pa.list_(pa.float64()))], ["_group", "_sums"])
+
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        group, h, x0, step, v = (batch.column(c).to_numpy() for c in ("_group", "_h", "_x0", "_step", "_v"))
+        order = np.argsort(group, kind="stable")
+        starts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        for rows in np.split(order, starts[1:]) if len(order) else ():
+            first = rows[0]
+            x = x0[first] + np.arange(points) * step[first]
+            total = sums.setdefault(int(group[first]), np.zeros(points))
+            for i in range(0, len(rows), KERNEL_BLOCK):
+                z = (x[:, None] - v[rows[i : i + KERNEL_BLOCK]]) / h[first]
+                total += np.exp(-0.5 * z * z).sum(axis=1) / math.sqrt(2 * math.pi)
+        if len(sums) > KERNEL_GROUPS:
+            yield result()
+            sums.clear()
+    yield result()
+
+
 def _column_bounds(df: DataFrame, columns: Sequence[str]) -> dict:
     row = df.agg(*[F.min(c).alias(f"_min{i}") for i, c in enumerate(columns)],
                  *[F.max(c).alias(f"_max{i}") for i, c in enumerate(columns)]).collect()[0]

@@ -20,7 +20,7 @@ from taxroll.functions.probability import (
     student_t_two_sided,
 )
 from taxroll.operators.joins import join_small, local_frame
-from taxroll.operators.profile import long_measures, pearson_r
+from taxroll.operators.profile import all_cells, long_measures, pearson_r, row_count
 from taxroll.session import materialize
 
 # Buckets per measure for the distributed running count of the rank test.
@@ -87,36 +87,29 @@ def welch_t_test(
     return local_frame(df.sparkSession, [(n1, n2, m1, m2, v1, v2, t, dof, p, p_one, reject)], schema)
 
 
-def expected_frequencies(df: DataFrame, categories: Sequence[str], target: str) -> DataFrame:
+def expected_frequencies(df: DataFrame, categories: Sequence[str], target: str, weight: str | None = None) -> DataFrame:
     """Observed and independence-expected counts of every (category level, target level)
     cell, empty cells included; levels as text. One pass counts all categories."""
     levels = F.array(*[
         F.struct(F.lit(c).alias("category"), F.col(c).cast("string").alias("level")) for c in categories])
-    long = df.where(F.col(target).isNotNull()).select(F.col(target).alias("target"), F.inline(levels))
+    rows = df.where(F.col(target).isNotNull())
+    long = rows.select(F.col(target).alias("target"), *([F.col(weight).alias("_weight")] if weight else []), F.inline(levels))
     pairs = materialize(
         long.where(F.col("level").isNotNull()).groupBy("category", "level", "target").agg(
-            F.count(F.lit(1)).alias("observed")), "cross_tables")
-    rows = pairs.groupBy("category", "level").agg(
-        F.sum("observed").alias("_row"),
-        F.map_from_entries(F.collect_list(F.struct("target", "observed"))).alias("_observed"))
-    # One row per category.
-    columns = pairs.groupBy("category", "target").agg(F.sum("observed").alias("_column")).groupBy("category").agg(
-        F.sum("_column").alias("_all"), F.collect_list(F.struct("target", "_column")).alias("_columns"))
-    cells = rows.join(F.broadcast(columns), "category").select(
-        "category", "level", "_row", "_all", "_observed", F.inline("_columns"))
-    return cells.select(
-        "category", "level", "target",
-        F.coalesce(F.try_element_at("_observed", F.col("target")), F.lit(0)).alias("observed"),
+            row_count("_weight" if weight else None).alias("observed")), "cross_tables")
+    totals = pairs.groupBy("category").agg(F.sum("observed").alias("_all"))
+    return all_cells(pairs, ["category"], "level", "target", "observed").join(totals, "category").select(
+        "category", "level", "target", "observed",
         (F.col("_row").cast("double") * F.col("_column") / F.col("_all")).alias("expected"))
 
 
 def chi_square_test(df: DataFrame, categories: Sequence[str], target: str,
-                    alpha: float = 0.05) -> DataFrame:
+                    alpha: float = 0.05, weight: str | None = None) -> DataFrame:
     """Chi-square test of independence of each category and the target, with Yates' continuity
     correction for one degree of freedom. A category with a single level gives 0 and p = 1."""
     off = F.abs(F.col("observed") - F.col("expected"))
     corrected = off - F.least(off, F.lit(0.5))
-    sums = expected_frequencies(df, categories, target).groupBy("category").agg(
+    sums = expected_frequencies(df, categories, target, weight).groupBy("category").agg(
         ((F.count_distinct("level") - 1) * (F.count_distinct("target") - 1)).alias("dof"),
         F.sum(off * off / F.col("expected")).alias("plain"),
         F.sum(corrected * corrected / F.col("expected")).alias("corrected"))
@@ -297,7 +290,7 @@ def mann_whitney_one_sided(df: DataFrame, measures: Sequence[str], group: str) -
 
 
 def target_rate_by_category(df: DataFrame, categories: Sequence[str], target: str,
-                            confidence: float = 0.95) -> DataFrame:
+                            confidence: float = 0.95, weight: str | None = None) -> DataFrame:
     """Per category and non-null level: n, the mean of the 0/1 target, the overall mean over
     rows with a non-null level, and a Wilson score interval for the rate."""
     z = normal_quantile(0.5 + confidence / 2.0)
@@ -305,12 +298,13 @@ def target_rate_by_category(df: DataFrame, categories: Sequence[str], target: st
     for c in categories:
         parts.append(df.where(F.col(c).isNotNull()).select(
             F.lit(c).alias("category"), F.col(c).cast("string").alias("level"),
-            F.col(target).cast("double").alias("_y")))
+            F.col(target).cast("double").alias("_y"), (F.col(weight) if weight else F.lit(1)).alias("_w")))
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
     per_level = long.groupBy("category", "level").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_y").alias("_s"), F.avg("_y").alias("rate"))
+        F.sum("_w").alias("n"), F.sum(F.col("_y") * F.col("_w")).alias("_s"),
+        (F.sum(F.col("_y") * F.col("_w")) / F.sum(F.when(F.col("_y").isNotNull(), F.col("_w")))).alias("rate"))
     overall = per_level.groupBy("category").agg(
         (F.sum("_s") / F.sum("n")).alias("overall_rate"))
     n, rate = F.col("n"), F.col("rate")

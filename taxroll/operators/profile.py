@@ -18,6 +18,8 @@ from taxroll.operators.quantiles import exact_percentile_columns
 from taxroll.session import materialize
 
 _FLOATING = (T.DoubleType, T.FloatType)
+# Column levels of a cross table that one row carries.
+LEVELS_PER_BLOCK = 1_000
 
 
 def _is_floating(df: DataFrame, column: str) -> bool:
@@ -181,12 +183,15 @@ def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str =
     return ranked.select(*df.columns, rank.alias(name))
 
 
-def frequency_table(df: DataFrame, column: str, decimals: int = 2) -> DataFrame:
+def row_count(weight: str | None) -> Column:
+    """Number of rows, or of the rows that ``weight`` counts where they were counted before."""
+    return F.sum(weight) if weight else F.count(F.lit(1))
+
+
+def frequency_table(df: DataFrame, column: str, decimals: int = 2, weight: str | None = None) -> DataFrame:
     """Count of each non-null level and its percent of the non-null rows, rounded half to
     even. Each level carries its own count."""
-    counted = df.where(F.col(column).isNotNull()).groupBy(column).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    counted = df.where(F.col(column).isNotNull()).groupBy(column).agg(row_count(weight).alias("count"))
     total = counted.agg(F.sum("count")).collect()[0][0] or 0
     return counted.select(
         column,
@@ -198,8 +203,12 @@ def frequency_table(df: DataFrame, column: str, decimals: int = 2) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per column (and group): count, mean, sample std (null below 2 values), min, linear
     quartiles and max over the non-null values."""
-    long = long_measures(df, columns, by)
-    keys = [*by, "column"]
+    return describe_long(long_measures(df, columns, by), [*by, "column"])
+
+
+def describe_long(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``describe_numeric`` of the column ``value`` per group of ``keys``."""
+    keys = list(keys)
     stats = long.groupBy(*keys).agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -239,24 +248,36 @@ def column_statistics(df: DataFrame, column: str, segment: str | None = None) ->
     )
 
 
-def crosstab(df: DataFrame, row: str, column: str) -> DataFrame:
+def all_cells(pairs: DataFrame, keys: Sequence[str], row: str, column: str, count: str) -> DataFrame:
+    """A cell for every pair of a row level and a column level, per table named by ``keys``.
+
+    ``pairs`` holds the counted pairs. Returns ``keys``, ``row``, ``column``, ``count`` (0 for pairs without rows) and the
+    totals ``_row`` and ``_column``. Column levels reach the row levels in blocks of bounded size, joined by block."""
+    keys = list(keys)
+    columns = pairs.groupBy(*keys, column).agg(F.sum(count).alias("_column"))
+    blocks = -(-columns.count() // LEVELS_PER_BLOCK) or 1
+    rows = pairs.groupBy(*keys, row).agg(
+        F.sum(count).alias("_row"), F.map_from_entries(F.collect_list(F.struct(column, count))).alias("_counts"))
+    lists = columns.groupBy(*keys, F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int").alias("_block")).agg(
+        F.collect_list(F.struct(column, "_column")).alias("_levels"))
+    cells = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(lists, [*keys, "_block"])
+    return cells.select(*keys, row, "_row", "_counts", F.inline("_levels")).select(
+        *keys, row, column, F.coalesce(F.try_element_at("_counts", F.col(column)), F.lit(0)).alias(count), "_row", "_column")
+
+
+def crosstab(df: DataFrame, row: str, column: str, weight: str | None = None) -> DataFrame:
     """Count of every pair of a row level and a column level, 0 for pairs with no rows.
 
-    Rows with a null in either column are left out. The table is counted in one pass; each row
-    level then gets a cell for every column level, whose list is a single row."""
+    Rows with a null in either column are left out. The table is counted in one pass."""
     data = df.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    pairs = materialize(data.groupBy(row, column).agg(F.count(F.lit(1)).alias("count")), "cross_table")
-    every = pairs.agg(F.collect_set(column).alias("_levels"))
-    counts = pairs.groupBy(row).agg(
-        F.map_from_entries(F.collect_list(F.struct(column, "count"))).alias("_counts"))
-    cells = counts.join(F.broadcast(every)).select(row, "_counts", F.explode("_levels").alias(column))
-    return cells.select(row, column, F.coalesce(F.try_element_at("_counts", F.col(column)), F.lit(0)).alias("count"))
+    pairs = materialize(data.groupBy(row, column).agg(row_count(weight).alias("count")), "cross_table")
+    return all_cells(pairs, [], row, column, "count").select(row, column, "count")
 
 
-def crosstab_margins(df: DataFrame, row: str, column: str, total: str = "All") -> DataFrame:
+def crosstab_margins(df: DataFrame, row: str, column: str, total: str = "All", weight: str | None = None) -> DataFrame:
     """The cells of ``crosstab`` with the column level as text, plus row totals, column totals
     and the grand total labelled ``total``."""
-    cells = crosstab(df, row, column).select(
+    cells = crosstab(df, row, column, weight).select(
         F.col(row).cast("string").alias(row), F.col(column).cast("string").alias(column), "count"
     )
     by_row = cells.groupBy(row).agg(F.sum("count").alias("count")).select(
