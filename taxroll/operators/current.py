@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from taxroll.operators.joins import local_frame
+from taxroll.session import list_dir_names, path_exists
 
 
 def latest_per_key(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
@@ -31,69 +37,97 @@ def merge_latest(target: DataFrame | None, batch: DataFrame, key: str,
 class CurrentTable:
     """A stored table holding one current row per key, updated by merging batches.
 
-    Rows are spread over ``buckets`` hash buckets of the key. Every merge is one Spark job: it
-    reads the current rows of the buckets its batch touches, keeps the latest row per key, and
-    writes just those buckets as a new version, partitioned by bucket, under
-    ``root/version=N``. Reading takes each bucket from the newest committed version that
-    holds it, so a small delivery never rewrites a large table. A version counts once Spark
-    has committed it (its ``_SUCCESS`` marker exists); a merge that fails half way leaves the
-    table as it was and can simply be run again. Because the merge keeps the greatest
-    ``order_by`` tuple per key, re-applying a batch changes nothing and the final table does
-    not depend on how deliveries were cut or ordered.
+    Rows are spread over hash buckets of the key, one file each. As the table grows, buckets split one after another, so
+    that they keep holding about ``rows_per_bucket`` rows. A merge reads the buckets that its batch touches, and those
+    it splits, keeps the latest row per key, and writes just these buckets under ``root/version=N``. A directory file
+    then names the version that holds each bucket. It is written last: a merge that fails half way leaves the table as
+    it was and can simply be run again. Because the merge keeps the greatest ``order_by`` tuple per key, re-applying a
+    batch changes nothing and the final table does not depend on how deliveries were cut or ordered.
     """
 
     BUCKET = "current_bucket"
 
-    def __init__(self, spark, root: str, key: str, order_by: Sequence[str], buckets: int = 64):
+    def __init__(self, spark, root: str, key: str, order_by: Sequence[str], buckets: int = 1, rows_per_bucket: int = 1_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.order_by = list(order_by)
         self.buckets = buckets
+        self.rows_per_bucket = rows_per_bucket
+
+    def _directory(self) -> Directory:
+        """The newest complete directory."""
+        names = list_dir_names(self.spark, f"{self.root}/directory")
+        for name in sorted(names, reverse=True):
+            if path_exists(self.spark, f"{self.root}/directory/{name}/_SUCCESS"):
+                return Directory.from_json(self.spark.read.text(f"{self.root}/directory/{name}").first()[0])
+        return Directory(0, self.buckets, {}, {})
+
+    def _bucket(self, buckets: int) -> Column:
+        """The bucket of a row in a table of so many: the hash modulo the next power of two, or, where
+        that bucket does not exist yet, the bucket that will split into it."""
+        whole = 1 << buckets.bit_length()
+        place = F.pmod(F.xxhash64(F.col(self.key)), F.lit(whole))
+        return F.when(place < buckets, place).otherwise(place % (whole // 2)).cast("int")
+
+    def _read(self, directory: Directory, buckets: Iterable[int]) -> DataFrame | None:
+        paths = [f"{self.root}/version={directory.versions[b]:08d}/{self.BUCKET}={b}" for b in sorted(buckets) if b in directory.versions]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
-
-    def _committed_versions(self) -> list[int]:
-        from taxroll.session import list_dir_names, path_exists
-
-        versions = [int(n.split("=", 1)[1]) for n in list_dir_names(self.spark, self.root)
-                    if n.startswith("version=")]
-        return sorted(v for v in versions
-                      if path_exists(self.spark, f"{self._version_path(v)}/_SUCCESS"))
-
-    def _bucket_paths(self) -> dict[int, str]:
-        """Folder of every bucket in the newest committed version that holds it."""
-        from taxroll.session import list_dir_names
+    def read(self) -> DataFrame | None:
+        directory = self._directory()
+        return self._read(directory, directory.versions)
 
-        paths: dict[int, str] = {}
-        prefix = f"{self.BUCKET}="
-        for v in self._committed_versions():
-            for name in list_dir_names(self.spark, self._version_path(v)):
-                if name.startswith(prefix):
-                    paths[int(name[len(prefix):])] = f"{self._version_path(v)}/{name}"
-        return paths
+    def _touched(self, directory: Directory, batch: DataFrame) -> dict[int, int]:
+        """The batch's rows per bucket; one entry per bucket at most reaches Spark's driver."""
+        return {r[0]: r[1] for r in batch.groupBy(self._bucket(directory.buckets)).count().collect()}
 
-    def read(self) -> DataFrame | None:
-        paths = self._bucket_paths()
-        if not paths:
-            return None
-        return self.spark.read.parquet(*[paths[b] for b in sorted(paths)])
+    def read_near(self, batch: DataFrame) -> DataFrame | None:
+        """The current rows of the buckets that hold the batch's keys."""
+        directory = self._directory()
+        return self._read(directory, self._touched(directory, batch))
 
     def merge(self, batch: DataFrame) -> int:
         """Merge ``batch`` and commit the touched buckets as the next version; returns it."""
-        paths = self._bucket_paths()
-        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-        tagged = batch.withColumn(self.BUCKET, bucket)
-        # At most ``buckets`` values.
-        touched = [r[0] for r in tagged.select(self.BUCKET).distinct().collect()]
-        current_paths = [paths[b] for b in sorted(touched) if b in paths]
-        current = None
-        if current_paths:
-            current = self.spark.read.parquet(*current_paths).withColumn(self.BUCKET, bucket)
-            tagged = tagged.select(*current.columns)
-        merged = merge_latest(current, tagged, self.key, self.order_by)
-        versions = self._committed_versions()
-        version = (versions[-1] if versions else 0) + 1
-        merged.write.mode("overwrite").partitionBy(self.BUCKET).parquet(self._version_path(version))
+        old = self._directory()
+        touched = self._touched(old, batch)
+        most_rows = sum(old.rows.values()) + sum(touched.values())
+        buckets = max(old.buckets, -(-most_rows // self.rows_per_bucket))
+        read = {*touched, *(old.holder(b) for b in range(old.buckets, buckets))}
+        current = self._read(old, read)
+        merged = merge_latest(current, batch if current is None else batch.select(*current.columns), self.key, self.order_by)
+        version = old.version + 1
+        path = f"{self.root}/version={version:08d}"
+        merged.withColumn(self.BUCKET, self._bucket(buckets)).repartition(self.BUCKET).write.mode("overwrite").partitionBy(self.BUCKET).parquet(path)
+        written = {}
+        if any(n.startswith(self.BUCKET) for n in list_dir_names(self.spark, path)):
+            written = {r[0]: r[1] for r in self.spark.read.parquet(path).groupBy(self.BUCKET).count().collect()}
+        kept = {b for b in old.versions if b not in read}
+        new = Directory(version, buckets, {b: old.versions[b] for b in kept} | dict.fromkeys(written, version), {b: old.rows[b] for b in kept} | written)
+        text = local_frame(self.spark, [(new.to_json(),)], T.StructType([T.StructField("value", T.StringType())]))
+        text.coalesce(1).write.mode("overwrite").text(f"{self.root}/directory/{version:08d}")
         return version
+
+
+@dataclass(frozen=True)
+class Directory:
+    """Where a ``CurrentTable`` keeps its buckets: the version and the number of rows of each that is not empty."""
+
+    version: int
+    buckets: int
+    versions: dict[int, int]
+    rows: dict[int, int]
+
+    def holder(self, bucket: int) -> int:
+        """The bucket that holds the rows of one that a split is yet to make."""
+        while bucket >= self.buckets:
+            bucket -= 1 << (bucket.bit_length() - 1)
+        return bucket
+
+    def to_json(self) -> str:
+        return json.dumps({"version": self.version, "buckets": self.buckets, "held": [[b, v, self.rows[b]] for b, v in self.versions.items()]})
+
+    @staticmethod
+    def from_json(text: str) -> Directory:
+        d = json.loads(text)
+        return Directory(d["version"], d["buckets"], {b: v for b, v, _ in d["held"]}, {b: n for b, _, n in d["held"]})

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taxroll import presets
 from taxroll.functions.columns import is_missing
+from taxroll.operators.cleaning import drop_columns
 from taxroll.operators.neighbours import with_neighbours
 from taxroll.operators.quantiles import exact_percentiles
 from taxroll.plans.roll import current_parcels
@@ -40,7 +41,7 @@ def comparable_valuation(current: DataFrame, comparables: int = COMPARABLES) ->
 
 def comparable_valuation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An independent check on modelled values: what would each home be worth at its five nearest neighbours' prices?"""
-    return comparable_valuation(current_parcels(spark, tables_dir)).drop("regionidzip")
+    return drop_columns(comparable_valuation(current_parcels(spark, tables_dir)), ["regionidzip"])
 
 
 def assessment_equity(valued: DataFrame) -> DataFrame:

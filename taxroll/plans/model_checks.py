@@ -14,6 +14,7 @@ from taxroll.operators.inference import distribution_shift, welch_anova
 from taxroll.operators.models import least_squares, moment_statistics
 from taxroll.operators.profile import long_measures
 from taxroll.operators.selection import TIE_TOLERANCE, ranked_features
+from taxroll.plans.comparables import comparable_valuation
 from taxroll.plans.imputation import impute_properties
 from taxroll.plans.properties import assign_split, load_roll, prepare_properties, split_rows, train_rows
 from taxroll.plans.roll import current_parcels_of
@@ -96,6 +97,25 @@ def amenity_model_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction_errors(table, predictions, "features").select("features", "split", "n", "rmse")
 
 
+def neighbour_model_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do the assessed values of neighbouring homes improve the valuation model?
+
+    Properties without comparable neighbours are left out of every model."""
+    estimates = comparable_valuation(current_parcels_of(read_parcels(spark, tables_dir))).where(
+        F.col("estimate").isNotNull()).select("parcelid", "estimate")
+    rows = split_rows(spark, tables_dir).join(estimates, "parcelid")
+    rows = materialize(rows, "properties_with_estimates")
+    scaling = fit_min_max(rows.where(F.col("split") == "train"), [*presets.SCALED_MEASURES, "estimate"])
+    table = model_features(rows, scaling, ["estimate"]).withColumn("scaled_estimate", scaling.expression("estimate"))
+    features = presets.MODEL_FEATURES
+    stats = moment_statistics(table.where(F.col("split") == "train"), [*features, "scaled_estimate"], presets.LABEL)
+    return prediction_errors(table, {
+        "regression": least_squares(stats, features, presets.LABEL).prediction(),
+        "neighbours": F.col("estimate"),
+        "both": least_squares(stats, [*features, "scaled_estimate"], presets.LABEL).prediction(),
+    }, "model").select("model", "split", "n", "rmse")
+
+
 def imputation_model_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Does filling gaps, instead of dropping incomplete properties, improve the model?
 

@@ -7,22 +7,22 @@ are the reusable steps.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxroll import presets
 from taxroll.functions.columns import unit_hash
 from taxroll.operators.cleaning import clean_properties as clean_extract
 from taxroll.operators.cleaning import filter_date_range, filter_in_list
 from taxroll.operators.expand import repeat_rows
+from taxroll.operators.joins import local_frame
 from taxroll.operators.outliers import trim_outliers
-from taxroll.session import materialize
+from taxroll.session import materialize, report_path, write_table
 from taxroll.sources.tables import read_land_use_types, read_parcels, read_transfers
 
-log = logging.getLogger(__name__)
 
 @dataclass
 class RollTables:
@@ -114,8 +114,6 @@ def prepare_properties(cleaned: DataFrame) -> Prepared:
     table. The cleaned rows are written first, so every fence reads a materialized table."""
     base = materialize(cleaned, "cleaned_properties")
     trimmed, fences = trim_outliers(base, presets.MEASURES, both_sides=False)
-    for column, _q1, _q3, _lower, upper in fences:
-        log.info("upper fence of %s: %s", column, upper)
     return Prepared(materialize(trimmed, "prepared_properties"), fences)
 
 
@@ -137,12 +135,11 @@ def assign_split(
     return df.withColumn("split", split)
 
 
-def split_properties(prepared: DataFrame) -> DataFrame:
-    """Write the split table and log its row count per split."""
-    table = materialize(assign_split(prepared), "split_properties")
-    for row in table.groupBy("split").count().collect():
-        log.info("split %s: %d rows", row["split"], row["count"])
-    return table
+def fence_table(spark: SparkSession, fences: list[tuple]) -> DataFrame:
+    """The fences of a trim in trim order."""
+    schema = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("column", T.StringType()), *[
+        T.StructField(c, T.DoubleType()) for c in ("q1", "q3", "lower", "upper")]])
+    return local_frame(spark, [(i, *f) for i, f in enumerate(fences, 1)], schema)
 
 
 # Jobs over the roll tables.
@@ -158,19 +155,27 @@ def clean_properties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned_from_roll(load_roll(spark, tables_dir))
 
 
-def prepare_properties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned properties after the sequential upper-outlier trim, as a written table."""
-    return prepare_properties(cleaned_from_roll(load_roll(spark, tables_dir))).rows
+def prepare_properties_job(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Cleaned properties after the sequential upper-outlier trim, as a written table.
+
+    The table ``upper_fences`` in ``reports`` tells where each column was cut."""
+    prepared = prepare_properties(cleaned_from_roll(load_roll(spark, tables_dir)))
+    write_table(fence_table(spark, prepared.fences), report_path(spark, reports, "upper_fences"))
+    return prepared.rows
 
 
-def split_properties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared properties with their train, validate or test split, as a written table."""
-    return split_properties(prepare_properties_job(spark, tables_dir))
+def split_properties_job(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Prepared properties with their train, validate or test split, as a written table.
+
+    The table ``split_sizes`` in ``reports`` holds the number of rows of each split."""
+    table = materialize(split_rows(spark, tables_dir), "split_properties")
+    write_table(table.groupBy("split").agg(F.count("*").alias("rows")), report_path(spark, reports, "split_sizes"))
+    return table
 
 
 def split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows of ``split_properties_job``, computed from the prepared table at each read."""
-    return assign_split(prepare_properties_job(spark, tables_dir))
+    return assign_split(prepare_properties(cleaned_from_roll(load_roll(spark, tables_dir))).rows)
 
 
 def train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from taxroll.operators.profile import (
     value_counts,
 )
 from taxroll.operators.validation import passing, quarantine, rule_counts, tag_failures
-from taxroll.session import materialize, new_table_path, write_table
+from taxroll.session import materialize, report_path, write_table
 from taxroll.sources.tables import read_land_use_types, read_parcels, read_transfers
 
 CURRENT_COLUMNS = (
@@ -98,7 +98,8 @@ def parcel_sale_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def align_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current tax value and number of sales side by side for every parcel found in either."""
-    values = current_parcels(spark, tables_dir).select("parcelid", "taxvaluedollarcnt")
+    parcels = read_parcels(spark, tables_dir).select("parcelid", *CURRENT_ORDER, "taxvaluedollarcnt")
+    values = current_parcels_of(parcels).select("parcelid", "taxvaluedollarcnt")
     sales = parcel_sale_counts_job(spark, tables_dir).select("parcelid", "sales")
     return values.join(sales, "parcelid", "full").select("parcelid", "taxvaluedollarcnt", "sales")
 
@@ -126,14 +127,14 @@ def parcel_rules(parcels: DataFrame, land_use_types: DataFrame) -> DataFrame:
     return tag_failures(rows, rules).drop("_id_repeated", "_known_use")
 
 
-def validate_parcels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failures per rule of the parcel export; failing rows are written to a quarantine table
-    with the rules they fail, and the other rows to a clean table."""
+def validate_parcels_job(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Failures per rule of the parcel export. In ``reports``, failing rows go to the table ``parcel_quarantine``
+    with the rules they fail, and the other rows to ``parcels_passed``."""
     parcels = read_parcels(spark, tables_dir)
     tagged = materialize(parcel_rules(parcels, read_land_use_types(spark, tables_dir)),
                          "parcel_checks")
-    write_table(quarantine(tagged), new_table_path(spark, "parcel_quarantine"))
-    write_table(passing(tagged), new_table_path(spark, "parcels_passed"))
+    write_table(quarantine(tagged), report_path(spark, reports, "parcel_quarantine"))
+    write_table(passing(tagged), report_path(spark, reports, "parcels_passed"))
     return rule_counts(tagged, PARCEL_RULES)
 
 
@@ -199,14 +200,14 @@ def expand_transfer_rows(tagged: DataFrame) -> DataFrame:
     return first.unionByName(repeat_rows(extra, "_copies", "id"))
 
 
-def validate_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failures per rule of the sale feed. Rows failing a rule other than lateness go to a
-    quarantine table with their rules; late rows are valid and pass on with the clean rows."""
+def validate_transfers_job(spark: SparkSession, tables_dir: str, reports: str | None = None) -> DataFrame:
+    """Failures per rule of the sale feed. In ``reports``, rows failing a rule other than lateness go to the table
+    ``transfer_quarantine`` with their rules; late rows are valid and join the clean rows in ``transfers_passed``."""
     tagged = materialize(transfer_rules(read_transfers(spark, tables_dir),
                                         read_parcels(spark, tables_dir)), "transfer_checks")
     rows = expand_transfer_rows(tagged)
-    write_table(quarantine(rows, exempt=["late"]), new_table_path(spark, "transfer_quarantine"))
-    write_table(passing(rows, exempt=["late"]), new_table_path(spark, "transfers_passed"))
+    write_table(quarantine(rows, exempt=["late"]), report_path(spark, reports, "transfer_quarantine"))
+    write_table(passing(rows, exempt=["late"]), report_path(spark, reports, "transfers_passed"))
     return transfer_rule_counts(tagged)
 
 

@@ -7,6 +7,7 @@ Every fit uses training rows only, so validation and test rows can never change
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,13 +64,14 @@ def split_features(scaling: MinMaxScaling) -> dict[str, Column]:
                                F.col("finished_sqft"), F.col("build_year"), F.col("county"))
 
 
-def model_features(split_rows: DataFrame, scaling: MinMaxScaling) -> DataFrame:
-    """One row per split row: parcelid, split, the eight candidate features and the label."""
+def model_features(split_rows: DataFrame, scaling: MinMaxScaling, kept: Sequence[str] = ()) -> DataFrame:
+    """One row per split row: parcelid, split, the eight candidate features, the label and the ``kept`` columns."""
     feats = split_features(scaling)
     return split_rows.select(
         "parcelid", "split",
         *[feats[name].alias(name) for name in presets.CANDIDATE_FEATURES],
         F.col(presets.LABEL),
+        *kept,
     )
 
 

@@ -30,6 +30,11 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/taxroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def report_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where a job leaves a table beside its result: in the caller's folder if one is named."""
+    return f"{folder.rstrip('/')}/{name}" if folder else new_table_path(spark, name)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return a DataFrame that reads it back.
 

@@ -10,23 +10,26 @@ overwrites its own output.
 
 Late records need no watermark: nothing is dropped for lateness, and every result is a
 function of all rows seen so far.
+
+A job goes on where it stopped if it is given the same ``progress`` folder again.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from taxroll import presets
+from taxroll.operators.current import CurrentTable
 from taxroll.plans.properties import (
     RollTables,
     acquire_properties,
     cleaned_from_roll,
+    single_unit_parcels,
 )
-from taxroll.plans.summaries import tax_rate_summary_by_county
-from taxroll.session import is_folder, new_table_path, path_exists
+from taxroll.session import is_folder, materialize, new_table_path, path_exists, write_table
 from taxroll.sources.tables import (
     table_path,
     TRANSFERS_SCHEMA,
@@ -34,8 +37,6 @@ from taxroll.sources.tables import (
     read_parcels,
 )
 
-log = logging.getLogger(__name__)
-
 # Columns that identify a cleaned property row; every other cleaned column derives from them.
 CLEAN_IDENTITY = ("parcelid", "num_bedroom", "num_bathroom", "finished_sqft", "tax_value",
                   "build_year", "tax_amount", "fips")
@@ -43,6 +44,11 @@ CLEAN_IDENTITY = ("parcelid", "num_bedroom", "num_bathroom", "finished_sqft", "t
 
 TASKS_PER_MONTH = 8
 
+QUARTILES = (0.25, 0.5, 0.75)
+# Tax rates, in percent, that share their first digits down to this width are one cell.
+CELL_WIDTH = 0.001
+ROWS_PER_BUCKET = 1_000_000
+
 
 @dataclass(frozen=True)
 class FeedRun:
@@ -52,10 +58,21 @@ class FeedRun:
     output: str
 
     @staticmethod
-    def fresh(spark: SparkSession, name: str) -> FeedRun:
-        base = new_table_path(spark, name)
+    def at(spark: SparkSession, name: str, folder: str | None) -> FeedRun:
+        """A run that goes on with the progress saved in ``folder``, or a new run if none is named."""
+        base = folder.rstrip("/") if folder else new_table_path(spark, name)
         return FeedRun(f"{base}/checkpoint", f"{base}/output")
 
+    @staticmethod
+    def fresh(spark: SparkSession, name: str) -> FeedRun:
+        return FeedRun.at(spark, name, None)
+
+
+def extract_candidates(parcels: DataFrame, land_use_types: DataFrame) -> DataFrame:
+    """The parcels rows that a sale can bring into the extract, written once for all batches."""
+    homes = single_unit_parcels(parcels, land_use_types)
+    return materialize(homes.select("propertylandusetypeid", *presets.EXTRACT_COLUMNS), "extract_candidates")
+
 
 def sales_feed(spark: SparkSession, feed_dir: str, file_glob: str = "transfers*.parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -92,23 +109,22 @@ def _run(stream: DataFrame, handler, run: FeedRun, available_now: bool = True):
 def incremental_extract(stream: DataFrame, parcels: DataFrame, land_use_types: DataFrame,
                         run: FeedRun, available_now: bool = True):
     """Append, for every arriving sale, the extract rows the batch job would give for it."""
+    homes = extract_candidates(parcels, land_use_types)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = acquire_properties(RollTables(parcels, batch, land_use_types))
+        rows = acquire_properties(RollTables(homes, batch, land_use_types))
         rows.write.mode("overwrite").parquet(_batch_path(run.output, "rows", batch_id))
 
     return _run(stream, handle, run, available_now)
 
 
 def read_incremental_extract(spark: SparkSession, run: FeedRun) -> DataFrame:
-    from taxroll import presets
-
     return spark.read.parquet(f"{run.output}/rows").select(*presets.EXTRACT_COLUMNS)
 
 
-def incremental_acquire_properties_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_acquire_properties_job(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
     """The property extract kept current from the transfer feed in ``tables_dir``."""
-    run = FeedRun.fresh(spark, "incremental_extract")
+    run = FeedRun.at(spark, "incremental_extract", progress)
     incremental_extract(sales_feed(spark, tables_dir), read_parcels(spark, tables_dir),
                         read_land_use_types(spark, tables_dir), run)
     return read_incremental_extract(spark, run)
@@ -156,9 +172,9 @@ def read_monthly_sales(spark: SparkSession, run: FeedRun) -> DataFrame:
         F.sum("sales").cast("long").alias("sales"), F.sum("rows").cast("long").alias("rows"))
 
 
-def monthly_sales_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_sales_stream_job(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
     """Monthly count of distinct sales and of all sale rows, kept from the transfer feed."""
-    run = FeedRun.fresh(spark, "monthly_sales")
+    run = FeedRun.at(spark, "monthly_sales", progress)
     monthly_sales(sales_feed(spark, tables_dir), run)
     return read_monthly_sales(spark, run)
 
@@ -166,28 +182,83 @@ def monthly_sales_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # County tax-rate summary.
 
 
+def rate_cells(rows: DataFrame) -> DataFrame:
+    """Per county and cell of close tax rates: count, mean and sum of squared deviations ``m2``, least and greatest rate."""
+    rate = F.col("tax_rate")
+    return rows.groupBy("county", "cell").agg(
+        F.count(rate).alias("n"), F.avg(rate).alias("mean"), (F.var_pop(rate) * F.count(rate)).alias("m2"), F.min(rate).alias("min"), F.max(rate).alias("max"))
+
+
+def joined_moments(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """``rate_cells`` rows of the same ``keys`` put together."""
+    mean = F.sum(F.col("mean") * F.col("n")) / F.sum(F.when(F.col("n") > 0, F.col("n")))
+    joined = cells.groupBy(*keys).agg(
+        F.sum("n").alias("n"), mean.alias("mean"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.collect_list(F.struct("n", "mean", "m2")).alias("parts"))
+    parts = F.filter("parts", lambda p: p["n"] > 0)
+    m2 = F.aggregate(parts, F.lit(0.0), lambda total, p: total + p["m2"] + p["n"] * (p["mean"] - F.col("mean")) * (p["mean"] - F.col("mean")))
+    return joined.select(*keys, "n", "mean", m2.alias("m2"), "min", "max")
+
+
+def summary_from_cells(cells: DataFrame, rates: DataFrame) -> DataFrame:
+    """The county summary from the moments of all cells. Of the ``rates`` themselves only the cells that hold a
+    quartile are read."""
+    before = Window.partitionBy("county").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    placed = cells.where("n > 0").withColumns({
+        "start": F.coalesce(F.sum("n").over(before), F.lit(0)), "all": F.sum("n").over(Window.partitionBy("county"))})
+    wanted = placed.select("county", "cell", "start", "n", "all", F.explode(F.array(*[F.lit(p) for p in QUARTILES])).alias("p"))
+    at = (F.col("all") - 1) * F.col("p")
+    # Six rows per county at most.
+    wanted = materialize(wanted.withColumn("at", at).where("ceil(at) >= start AND floor(at) < start + n"), "quartile_cells")
+    spans = wanted.agg(F.min("cell"), F.max("cell")).first()
+    near = rates.where(F.col("cell").between(*spans)) if spans[0] is not None else rates.where("false")
+    near = near.join(wanted.select("county", "cell", "start").distinct(), ["county", "cell"])
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("county", "cell").orderBy("tax_rate")) - 1
+    ranked = near.select("county", "cell", "tax_rate", rank.alias("rank")).join(wanted, ["county", "cell"])
+    ends = ranked.where("rank = floor(at) OR rank = ceil(at)").groupBy("county", "p", "at").agg(F.min("tax_rate").alias("low"), F.max("tax_rate").alias("high"))
+    value = F.col("low") + (F.col("high") - F.col("low")) * (F.col("at") - F.floor("at"))
+    quartiles = ends.groupBy("county").agg(*[F.max(F.when(F.col("p") == p, value)).alias(n) for p, n in zip(QUARTILES, ("q25", "q50", "q75"), strict=True)])
+    return joined_moments(cells, ["county"]).join(quartiles, "county", "left").select(
+        "county", F.col("n").alias("count"), "mean", F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1))).alias("std"),
+        "min", "q25", "q50", "q75", "max")
+
+
 def tax_rate_summary_stream(stream: DataFrame, parcels: DataFrame, land_use_types: DataFrame,
                             run: FeedRun, available_now: bool = True):
-    """Maintain the cleaned rows reached by the feed and the county tax-rate summary over
-    them. A repeated sale of a property already counted adds no row."""
+    """Maintain the county tax-rate summary over the cleaned properties that the feed has reached.
+
+    Kept are the properties reached, in buckets of which a batch reads those it touches; their rates, of which it
+    reads the cells around the quartiles; and the moments of each cell, into which it merges its own. So no batch reads the whole history. A repeated
+    sale of a property already counted changes nothing."""
+    homes = extract_candidates(parcels, land_use_types)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        reached = cleaned_from_roll(RollTables(parcels, batch, land_use_types))
-        rows_root = f"{run.output}/rows"
+        known = CurrentTable(spark, f"{run.output}/known", "property", ["earliest"], rows_per_bucket=ROWS_PER_BUCKET)
+        identity = F.sha2(F.to_json(F.struct(*CLEAN_IDENTITY)).cast("binary"), 256)
+        reached = materialize(
+            cleaned_from_roll(RollTables(homes, batch, land_use_types)).where(F.col("county").isNotNull()).select(
+                identity.alias("property"), "county", "tax_rate", F.floor(F.col("tax_rate") / CELL_WIDTH).alias("cell"), F.lit(-batch_id).alias("earliest")),
+            "reached_properties")
+        earlier = known.read_near(reached)
         fresh = reached
-        if path_exists(spark, rows_root):
-            earlier = spark.read.parquet(rows_root).where(F.col("batch") < batch_id)
-            fresh = reached.join(earlier.select(*CLEAN_IDENTITY), list(CLEAN_IDENTITY), "left_anti")
-        batch_rows = _batch_path(run.output, "rows", batch_id)
-        fresh.write.mode("overwrite").parquet(batch_rows)
-        summaries_root = f"{run.output}/summary"
-        if spark.read.parquet(batch_rows).isEmpty() and path_exists(spark, summaries_root):
+        if earlier is not None:
+            # A batch run again after a failure meets its own properties, which still count as new.
+            fresh = reached.join(earlier.where(F.col("earliest") > -batch_id), "property", "left_anti")
+        rates = _batch_path(run.output, "rates", batch_id)
+        # Sorted, so that readers skip to the cells they need.
+        fresh = write_table(fresh.select("property", "county", "tax_rate", "cell", "earliest").sort("cell", "county"), rates)
+        cells = rate_cells(fresh)
+        before = _batch_path(run.output, "cells", batch_id - 1)
+        if batch_id > 0:
+            cells = joined_moments(spark.read.parquet(before).unionByName(cells), ["county", "cell"])
+        cells = write_table(cells, _batch_path(run.output, "cells", batch_id))
+        if batch_id > 0 and fresh.isEmpty():
             # Nothing new was reached (repeat sales, other dwellings): the latest summary holds.
             return
-        everything = spark.read.parquet(rows_root).where(F.col("batch") <= batch_id).drop("batch")
-        summary = tax_rate_summary_by_county(everything)
-        summary.write.mode("overwrite").parquet(_batch_path(run.output, "summary", batch_id))
+        everything = spark.read.parquet(f"{run.output}/rates").where(F.col("batch") <= batch_id)
+        summary_from_cells(cells, everything).write.mode("overwrite").parquet(_batch_path(run.output, "summary", batch_id))
+        known.merge(fresh.select("property", "earliest"))
 
     return _run(stream, handle, run, available_now)
 
@@ -199,9 +270,9 @@ def read_tax_rate_summary(spark: SparkSession, run: FeedRun) -> DataFrame:
     return summaries.where(F.col("batch") == latest).drop("batch")
 
 
-def stream_tax_rate_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_tax_rate_summary_job(spark: SparkSession, tables_dir: str, progress: str | None = None) -> DataFrame:
     """The county tax-rate summary kept current from the transfer feed."""
-    run = FeedRun.fresh(spark, "tax_rate_summary_stream")
+    run = FeedRun.at(spark, "tax_rate_summary_stream", progress)
     tax_rate_summary_stream(sales_feed(spark, tables_dir), read_parcels(spark, tables_dir),
                             read_land_use_types(spark, tables_dir), run)
     return read_tax_rate_summary(spark, run)

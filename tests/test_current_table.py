@@ -42,3 +42,42 @@ def test_small_delivery_rewrites_only_its_bucket(spark):
     assert len(written) == 1
     row = [r for r in table.read().collect() if r.parcelid == 7][0]
     assert (row.id, row.note) == (9999, "new")
+
+
+def test_buckets_split_as_the_table_grows(spark):
+    """Buckets keep their size, small deliveries still rewrite one file, and no row is lost or kept twice."""
+    schema = "id bigint, parcelid bigint, assessmentyear double"
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/current-{uuid.uuid4().hex[:8]}"
+    table = CurrentTable(spark, root, "parcelid", ["assessmentyear", "id"], rows_per_bucket=50)
+    for first, last in ((0, 30), (20, 400), (390, 1000)):
+        table.merge(spark.range(first, last).selectExpr("id + 5000 * id % 3 AS id", "id AS parcelid", "2016D AS assessmentyear"))
+        assert sorted(r["parcelid"] for r in table.read().collect()) == list(range(last))
+    held = table._directory()
+    assert held.buckets >= 20 and max(held.rows.values()) < 150
+    version = table.merge(spark.createDataFrame([(10**6, 7, 2016.0)], schema))
+    files = [f for _, _, names in os.walk(f"{root}/version={version:08d}") for f in names if f.endswith(".parquet")]
+    assert len(files) == 1
+    assert table.read().count() == 1000 and table.read().where("parcelid = 7").first()["id"] == 10**6
+
+
+def test_a_merge_that_failed_half_way_can_be_run_again(spark, monkeypatch):
+    from taxroll.operators import current
+
+    rows = spark.createDataFrame(_rows(), "id bigint, parcelid bigint, assessmentyear double, note string")
+    root = f"{spark.conf.get('spark.checkpoint.dir')}/current-{uuid.uuid4().hex[:8]}"
+    table = CurrentTable(spark, root, "parcelid", ["assessmentyear", "id"], rows_per_bucket=9)
+    table.merge(rows.where("id % 2 = 0"))
+    before = sorted(map(tuple, table.read().collect()))
+
+    def lost(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(current, "local_frame", lost)
+        try:
+            table.merge(rows)
+        except OSError:
+            pass
+    assert sorted(map(tuple, table.read().collect())) == before
+    table.merge(rows)
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, latest_per_key(rows, "parcelid", ["assessmentyear", "id"]).collect()))
