@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxroll.llm.text import read_documents, utf8_values
+from taxroll.operators.quantiles import exact_percentiles
+from taxroll.session import materialize
 from taxroll.sources.tables import table_path
 
 SYMBOLS = b"#*$%&|<>"
@@ -147,15 +149,6 @@ class QualityModel:
     forest: IsolationForest
     threshold: float
 
-    @classmethod
-    def fit(cls, statistics: np.ndarray, good: np.ndarray) -> QualityModel:
-        """Fit the forest to the good rows, so that "ordinary" means good, and set the threshold
-        so that it loses at most ``GOOD_LOST`` of them."""
-        rows = features(statistics)
-        forest = IsolationForest.fit(rows[good] if good.any() else rows, rows.min(axis=0), rows.max(axis=0))
-        scores = forest.score(rows)
-        return cls(forest, float(np.quantile(scores[good], 1 - GOOD_LOST)) if good.any() else 1.0)
-
 
 def base_failed(statistics: Column) -> Column:
     """Too few words, or more than half of them in repeated three-word windows."""
@@ -164,28 +157,28 @@ def base_failed(statistics: Column) -> Column:
     )
 
 
-def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", max_rows: int = LABELLED_ROWS
-) -> QualityModel | None:
-    """Learn from the documents that ``labels`` (``key``, ``quality`` 1 or 0) marks.
+def count_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Each document's ``key`` and rule ``statistics``, counted once and written."""
+    return materialize(docs.select(key, rule_statistics(F.col(text)).alias("statistics")), "rule_statistics")
+
 
-    The forest takes at most ``max_rows`` labels, the same ones at each run, so the labels are small
-    enough to be broadcast and their documents' counts to be collected. All good documents set the
-    threshold. None without usable labels."""
+def fit_quality_model(counted: DataFrame, labels: DataFrame, key: str = "doc_id", max_rows: int = LABELLED_ROWS) -> QualityModel | None:
+    """Learn from the counted documents that ``labels`` (``key``, ``quality`` 1 or 0) marks.
+
+    The forest is fitted to at most ``max_rows`` labelled documents, the same ones at each run: to the good ones
+    among them, so that "ordinary" means good. All good documents then set the threshold, which loses ``GOOD_LOST`` of
+    them. None without usable labels."""
     usable = labels.select(F.col(key).alias("label_key"), "quality").dropna().distinct()
-    drawn = (
-        usable.orderBy(F.xxhash64("label_key"), "label_key", "quality").limit(max_rows)
-    )
-    found = docs.join(F.broadcast(drawn), F.col(key) == F.col("label_key")).select(text, "quality")
-    rows = found.select(rule_statistics(F.col(text)).alias("s"), "quality").where(~base_failed(F.col("s"))).select("s.*", "quality").toPandas()
-    if rows.empty:
+    known = counted.join(usable, F.col(key) == F.col("label_key")).where(~base_failed(F.col("statistics")))
+    known = materialize(known.select("label_key", "quality", "statistics"), "labelled_statistics")
+    drawn = known.orderBy(F.xxhash64("label_key"), "label_key", "quality").limit(max_rows).select("quality", "statistics.*").toPandas()
+    if drawn.empty:
         return None
-    model = QualityModel.fit(rows.drop(columns="quality").to_numpy(), rows["quality"].to_numpy() == 1)
-    if usable.count() > max_rows:
-        good = docs.join(usable.where("quality = 1"), F.col(key) == F.col("label_key")).select(rule_statistics(F.col(text)).alias("s"))
-        scores = good.where(~base_failed(F.col("s"))).select(anomaly_score(F.col("s"), model).alias("score"))
-        threshold = scores.agg(F.percentile_approx("score", 1 - GOOD_LOST, 1_000_000)).first()[0]
-        model.threshold = 1.0 if threshold is None else threshold
+    rows, good = features(drawn.drop(columns="quality").to_numpy()), drawn["quality"].to_numpy() == 1
+    model = QualityModel(IsolationForest.fit(rows[good] if good.any() else rows, rows.min(axis=0), rows.max(axis=0)), 1.0)
+    scores = known.where("quality = 1").select(anomaly_score(F.col("statistics"), model).alias("score"))
+    for row in exact_percentiles(scores, "score", [1 - GOOD_LOST]).collect():
+        model.threshold = row["value"]
     return model
 
 
@@ -205,14 +198,13 @@ def document_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A null text has no words and fails the base rules. Without usable labels only the base rules
     decide."""
-    docs = read_documents(spark, tables_dir).select("doc_id", "text")
+    counted = count_documents(read_documents(spark, tables_dir))
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "quality")
-    model = fit_quality_model(docs, labels)
-    counted = docs.select("doc_id", rule_statistics(F.col("text")).alias("s"))
-    score = anomaly_score(F.col("s"), model) if model else F.lit(0.0)
-    failed = base_failed(F.col("s"))
-    return counted.select("doc_id", "s", score.alias("anomaly")).select(
-        "doc_id", *[f"s.{c}" for c in COUNTS], failed.alias("base_failed"),
+    model = fit_quality_model(counted, labels)
+    score = anomaly_score(F.col("statistics"), model) if model else F.lit(0.0)
+    failed = base_failed(F.col("statistics"))
+    return counted.withColumn("anomaly", score).select(
+        "doc_id", *[f"statistics.{c}" for c in COUNTS], failed.alias("base_failed"),
         (~failed & (F.col("anomaly") <= F.lit(model.threshold if model else 1.0))).alias("kept"),
         "anomaly",
     )

@@ -112,7 +112,7 @@ def test_quality_model_tells_junk_from_good(spark, small_dir):
 
 def test_all_good_documents_set_the_threshold(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("documents", "labels"))
-    model = quality.fit_quality_model(docs, labels.select("doc_id", "quality"), max_rows=40)
+    model = quality.fit_quality_model(quality.count_documents(docs), labels.select("doc_id", "quality"), max_rows=40)
     good = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").select(quality.rule_statistics(F.col("text")).alias("s"))
     scores = good.where(~quality.base_failed(F.col("s"))).select(quality.anomaly_score(F.col("s"), model).alias("x")).toPandas().x
     assert len(scores) > 200 and 0 < (scores >= model.threshold).mean() <= 0.015
