@@ -24,7 +24,6 @@ from taxroll.session import materialize
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 GROUP_ROWS = 2_000
-ROUNDINGS = 16
 
 
 def source_targets(
@@ -69,19 +68,14 @@ def pivotal_rounding(fractions: np.ndarray, draws: np.ndarray) -> np.ndarray:
 
 
 def round_group(rows: pd.DataFrame) -> pd.DataFrame:
-    """Round one group. Neighbours in size meet, and of several random roundings the one is taken
-    whose words come nearest to what the fractions ask for."""
+    """Round one group. Neighbours in size meet, so that what one document gains in words another of about its
+    size loses."""
     rows = rows.sort_values(["size", "draw"], kind="stable")
     random = np.random.default_rng([int(rows["draw"].min()) & (2**63 - 1), int(rows["level"].iloc[0])])
-    wanted, size = rows["chance"].to_numpy(), rows["size"].to_numpy()
-    best, nearest = wanted, np.inf
-    for _ in range(ROUNDINGS):
-        chance = pivotal_rounding(wanted, random.random(len(rows)))
-        if rows["groups"].iloc[0] == 1:
-            chance = (random.random() < chance).astype(float)
-        if (off := abs(((chance - wanted) * size).sum())) < nearest:
-            best, nearest = chance, off
-    rows["chance"] = best
+    chance = pivotal_rounding(rows["chance"].to_numpy(), random.random(len(rows)))
+    if rows["groups"].iloc[0] == 1:
+        chance = (random.random() < chance).astype(float)
+    rows["chance"] = chance
     return rows
 
 

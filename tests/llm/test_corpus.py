@@ -8,6 +8,7 @@ import math
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -179,6 +180,17 @@ def test_pivotal_rounding_keeps_the_sum():
     assert picked == pytest.approx([0.2, 0.3, 0.5], abs=0.04)
 
 
+def test_a_group_takes_long_and_short_documents_as_often_as_asked():
+    """One document is 200 times as long as the others; over many draws each is taken in proportion to its chance."""
+    rng = np.random.default_rng(4)
+    for asked in (0.2, 0.6):
+        taken = np.zeros(60)
+        for _ in range(800):
+            rows = pd.DataFrame({"size": [100] * 59 + [20_000], "chance": asked, "draw": rng.integers(0, 2**62, 60), "level": 0, "groups": 1, "number": range(60)})
+            taken += mixing.round_group(rows).sort_values("number")["chance"].to_numpy()
+        assert abs(taken[-1] / 800 - asked) < 0.06 and abs(taken[:-1].mean() / 800 - asked) < 0.01
+
+
 def test_mix_comes_near_its_targets(spark, small_dir):
     mix = mixing.document_mix_job(spark, small_dir).toPandas()
     again = mixing.document_mix_job(spark, small_dir).toPandas()
