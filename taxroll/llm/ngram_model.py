@@ -37,7 +37,7 @@ ROOT_PRIOR, PRIOR = 1000.0, 20.0
 END = b"\n"  # no word can hold it
 CHUNK_BYTES = 8_000_000
 # Tokens for each part of the model; a part holds up to ``ORDER`` n-grams for each.
-PART_TOKENS = 2_500_000
+PART_TOKENS = 1_000_000
 CHUNK = "chunk bigint, n_tokens bigint, others binary, training binary, lengths binary, words binary, places binary"
 COUNTS = "chunk bigint, part bigint, grams binary, times binary"
 ANSWERS = "chunk bigint, part bigint, times binary, tokens bigint, words bigint, once bigint, twice bigint"
