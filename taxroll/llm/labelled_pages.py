@@ -1,42 +1,82 @@
 """Labelled pages that the model of page structure is trained on.
 
-The pages are made up, after common layouts. ``data-main`` tells whether what an element holds
-belongs to the article (1) or not (0); elements without it follow the one around them.
+The pages are made up, put together at random from parts that are common on the web: an article in
+one of several kinds of wrapping or in none, with texts of every length, among menus, notices,
+adverts, side columns and comments. ``data-main`` tells whether what an element holds belongs to
+the article (1) or not (0); elements without it follow the one around them.
 """
 
-LINE = "The council meets again in spring."
-PARAGRAPH = (
-    "The river rose slowly through the night, and by morning the lower fields were under water. Nobody was hurt, but"
-    " several roads stayed closed until the evening, when the rain finally stopped."
-)
-LINKS = '<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li><li><a href="/c">Contact</a></li></ul>'
-COMMENTS = (
-    f'<div class="comment"><p>{PARAGRAPH}</p></div><div class="comment"><p>{LINE}</p><p>{PARAGRAPH}</p></div>'
-    f'<div class="comment"><p>{LINE}</p></div><div class="comment"><p>{PARAGRAPH}</p></div>'
-)
-
-LABELLED_PAGES = (
-    f"""<html><head><title>River</title></head><body><nav>{LINKS}</nav><div class="ad">Buy boots today.</div>
-    <article data-main="1"><h1>River rises</h1><p>{PARAGRAPH}</p><p>{LINE}</p><p>{PARAGRAPH}</p></article>
-    <footer>Copyright 2020. All rights reserved.</footer></body></html>""",
-    f"""<html><body><header><div class="logo">The Daily</div><nav>{LINKS}</nav></header>
-    <main data-main="1"><h1>River rises</h1><p>{PARAGRAPH}</p><h2>Roads</h2><ul><li>{LINE}</li><li>Bridge open</li></ul>
-    <aside data-main="0"><h3>Related</h3>{LINKS}</aside><p>{PARAGRAPH}</p></main>
-    <section data-main="0" class="comments"><h3>Comments</h3>{COMMENTS}<form><label>Name</label><button>Send</button></form></section>
-    <footer><p>About us</p>{LINKS}</footer></body></html>""",
-    f"""<html><body><div class="cookie-notice"><p>We use cookies to improve this site. Read our policy to learn more about
-    them and how to turn them off.</p><button>Accept</button></div><div id="header">{LINKS}</div>
-    <div id="content" data-main="1"><h1>River rises</h1><div class="text"><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>
-    <blockquote><p>{LINE}</p></blockquote></div><div data-main="0" class="share"><a href="/s">Share</a></div></div>
-    <div id="sidebar" class="sidebar"><h3>Most read</h3>{LINKS}<p>{LINE}</p></div><div id="footer">Imprint</div></body></html>""",
-    f"""<html><body><div class="menu">{LINKS}</div><div><div class="post" data-main="1"><h2>River rises</h2><p>{PARAGRAPH}</p>
-    <p>{LINE}</p><table><tr><td>Monday</td><td>Two metres</td></tr></table><p>{PARAGRAPH}</p>
-    <div data-main="0" class="advert"><p>{LINE}</p></div><p>{LINE}</p></div></div>
-    <div id="comments">{COMMENTS}</div><div class="newsletter"><form><p>Subscribe to our letter.</p><label>Mail</label></form></div></body></html>""",
-    f"""<html><body><nav>{LINKS}</nav><article data-main="1"><header data-main="0"><p>By a reporter</p></header><h1>Roads</h1>
-    <p>{LINE}</p><ul><li>{LINE}</li><li>Mill lane</li><li>Bridge road</li></ul><figure><figcaption>The bridge</figcaption></figure><p>{PARAGRAPH}</p><pre>12 34</pre>
-    <section><h2>Later</h2><p>{PARAGRAPH}</p></section><footer data-main="0"><p>Tags</p>{LINKS}</footer>
-    <div data-main="0" id="comments">{COMMENTS}</div></article><aside><p>{PARAGRAPH}</p></aside></body></html>""",
-    f"""<html><body><p><a href="/">Home</a></p><div data-main="1"><h1>River rises</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><p>{LINE}</p>
-    <p>{PARAGRAPH}</p></div><div class="banner"><p>{LINE}</p></div><form><p>Search</p></form><footer><p>{LINE}</p></footer></body></html>""",
-)
+from __future__ import annotations
+
+from random import Random
+
+PAGES = 400
+WORDS = "the river rose slowly through night and by morning lower fields were under water but roads stayed closed until evening".split()
+WRAPPINGS = (
+    "<article {}>", "<main {}>", '<div class="content" {}>', '<div id="story" {}>', '<div class="post-body" {}>',
+    "<section {}>", "<div {}>", "<div {}>", "<div {}>",
+)
+NAMED_SURROUNDINGS = ("ad", "cookie-notice", "banner", "share", "related", "newsletter", "breadcrumbs", "sidebar", "promo", "menu")
+
+
+class PageWriter:
+    def __init__(self, seed: int):
+        self.random = Random(seed)
+
+    def text(self, longest: int = 150) -> str:
+        """From one word to ``longest``, short and long ones equally likely."""
+        return " ".join(self.random.choices(WORDS, k=int(longest ** self.random.random()))).capitalize() + "."
+
+    def links(self) -> str:
+        items = [f'<a href="/{i}">{self.text(5)}</a>' for i in range(self.random.randint(2, 7))]
+        return self.random.choice(("<ul><li>" + "</li><li>".join(items) + "</li></ul>", " ".join(items)))
+
+    def comments(self) -> str:
+        each = "".join(f'<div class="comment"><p>{self.text()}</p></div>' for _ in range(self.random.randint(1, 6)))
+        return f'<div id="comments" data-main="0"><h3>Comments</h3>{each}</div>'
+
+    def surroundings(self) -> str:
+        """A part that does not belong to the article, wherever it stands."""
+        inside = self.random.choice((self.links(), f"<p>{self.text(40)}</p>", self.text(40), f"<h3>{self.text(4)}</h3>{self.links()}"))
+        kind = self.random.choice(("nav", "header", "footer", "aside", "form", "named", "named", "named", "comments"))
+        if kind == "comments":
+            return self.comments()
+        if kind == "form":
+            return f'<form data-main="0"><label>{self.text(4)}</label><p>{self.text(12)}</p><button>{self.text(2)}</button></form>'
+        if kind == "named":
+            return f'<div class="{self.random.choice(NAMED_SURROUNDINGS)}" data-main="0">{inside}</div>'
+        return f'<{kind} data-main="0">{inside}</{kind}>'
+
+    def block(self) -> str:
+        """A part of the article."""
+        kind = self.random.choice(("p",) * 12 + ("h2", "h3", "list", "links", "quote", "table", "pre", "figure", "section", "plain"))
+        if kind == "list":
+            return "<ul>" + "".join(f"<li>{self.text(30)}</li>" for _ in range(self.random.randint(2, 5))) + "</ul>"
+        return {
+            "p": f"<p>{self.text()}</p>", "h2": f"<h2>{self.text(8)}</h2>", "h3": f"<h3>{self.text(8)}</h3>", "links": self.links(),
+            "quote": f"<blockquote><p>{self.text(60)}</p></blockquote>", "pre": f"<pre>{self.text(20)}</pre>",
+            "table": f"<table><tr><th>{self.text(3)}</th><td>{self.text(9)}</td></tr></table>",
+            "figure": f"<figure><figcaption>{self.text(15)}</figcaption></figure>",
+            "section": f"<section><h2>{self.text(8)}</h2><p>{self.text()}</p></section>", "plain": f"<div>{self.text()}</div>",
+        }[kind]
+
+    def page(self) -> str:
+        parts = [f"<h1>{self.text(12)}</h1>"] * (self.random.random() < 0.8)
+        for _ in range(self.random.randint(1, 9)):
+            parts.append(self.surroundings() if self.random.random() < 0.08 else self.block())
+        around = [[self.surroundings() for _ in range(self.random.randint(0, 3))] for _ in range(2)]
+        if self.random.random() < 0.25:
+            if self.random.random() < 0.2:
+                parts = [self.text()]
+            return f'<html data-main="1"><body>{"".join([*around[0], *parts, *around[1]])}</body></html>'
+        if self.random.random() < 0.3:
+            around[0].append(f'<div data-main="0">{self.links()}</div>')
+        wrapping = self.random.choice(WRAPPINGS).format('data-main="1"')
+        end = f"</{wrapping[1:].split()[0]}>"
+        return f"<html><body>{''.join(around[0])}{wrapping}{''.join(parts)}{end}{''.join(around[1])}</body></html>"
+
+
+def labelled_pages(count: int = PAGES, seed: int = 1) -> list[str]:
+    """``count`` pages, the same for the same seed."""
+    writer = PageWriter(seed)
+    return [writer.page() for _ in range(count)]

@@ -10,7 +10,7 @@ counted on labelled pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxroll.llm.labelled_pages import LABELLED_PAGES
+from taxroll.llm.labelled_pages import labelled_pages
 from taxroll.sources.tables import table_path
 
 # Elements that begin a block of their own; all others are part of the running text.
@@ -49,20 +49,22 @@ class Node:
     """An element, or a block of text if ``text`` is set."""
 
     parent: int
-    signs: list[str]
+    kind: str  # what an element is called, or what a text looks like
     text: str = ""
     label: bool = False
+    weight: float = 1.0  # how much its kind says about the parent
 
 
 @dataclass
 class Page(HTMLParser):
     """Reads a page into nodes, parents before children."""
 
-    nodes: list[Node] = field(default_factory=lambda: [Node(-1, ["tag:page"])])
+    nodes: list[Node] = field(default_factory=lambda: [Node(-1, "page")])
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = [("page", 0)]
+        self.depths: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each kind of element stands
         self.parts: list[str] = []
         self.linked = self.hidden = self.in_link = 0
 
@@ -72,6 +74,10 @@ class Page(HTMLParser):
         page.feed(html)
         page.close()
         page.end_block()
+        # Blocks that look alike side by side, such as the links of a list, speak as one.
+        alike = Counter((n.parent, n.kind) for n in page.nodes)
+        for node in page.nodes[1:]:
+            node.weight = page.nodes[node.parent].weight / alike[node.parent, node.kind]
         return page.nodes
 
     def end_block(self) -> None:
@@ -81,17 +87,17 @@ class Page(HTMLParser):
             length = "long" if words > 25 else "middle" if words > 8 else "short"
             links = "linked" if 2 * self.linked > len(text) else "unlinked"
             parent = self.open[-1][1]
-            self.nodes.append(Node(parent, [f"text:{length} {links}"], text, self.nodes[parent].label))
+            self.nodes.append(Node(parent, f"text {length} {links}", text, self.nodes[parent].label))
         self.parts, self.linked = [], 0
 
     def close_to(self, tags: Iterable[str], within: str = "") -> None:
         """End the innermost open element of ``tags``, unless one of ``within`` lies nearer."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                del self.open[i:]
-                return
-            if within and self.open[i][0] in within.split():
-                return
+        innermost = lambda kinds: max((self.depths[k][-1] for k in kinds if self.depths[k]), default=0)
+        depth = innermost(tags)
+        if depth > innermost(within.split()):
+            for tag, _ in self.open[depth:]:
+                self.depths[tag].pop()
+            del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in HIDDEN:
@@ -110,14 +116,15 @@ class Page(HTMLParser):
                 return
             given = dict(attrs)
             names = re.findall(r"[a-z]+", " ".join(given.get(a) or "" for a in ("class", "id", "role")).lower())
-            signs = [f"tag:{tag}"]
+            kind = tag
             if not SURROUNDINGS.isdisjoint(names):
-                signs.append("name:surroundings")
+                kind += " surroundings"
             elif not ARTICLE.isdisjoint(names):
-                signs.append("name:article")
+                kind += " article"
             parent = self.open[-1][1]
             label = given[LABEL] == "1" if LABEL in given else self.nodes[parent].label
-            self.nodes.append(Node(parent, signs, label=label))
+            self.nodes.append(Node(parent, kind, label=label))
+            self.depths[tag].append(len(self.open))
             self.open.append((tag, len(self.nodes) - 1))
 
     def handle_endtag(self, tag: str) -> None:
@@ -137,38 +144,41 @@ class Page(HTMLParser):
 
 @dataclass
 class PageModel:
-    """``signs``: how much each sign speaks for the article, as log-odds. ``child[p][c]``: how often a
-    child is c where its parent is p."""
+    """``says[kind]``: how much a child of that kind speaks for its parent being of the article, as log-odds.
+    ``child[kind][p][c]``: how often such a child is c where its parent is p."""
 
-    signs: dict[str, float]
-    child: list[list[float]]
+    says: dict[str, float]
+    child: dict[str, list[list[float]]]
+    unseen: list[list[float]]
 
     @classmethod
     def fit(cls, pages: Iterable[str]) -> PageModel:
         """Count on pages whose elements say by ``data-main`` 1 or 0 whether what they hold belongs to
         the article; elements without it follow their parent."""
-        seen, total, pairs = (Counter(), Counter()), [0, 0], [[1.0, 1.0], [1.0, 1.0]]
+        every = [[1.0, 1.0], [1.0, 1.0]]
+        pairs: dict[str, list[list[float]]] = defaultdict(lambda: [[0.0, 0.0], [0.0, 0.0]])
         for nodes in map(Page.read, pages):
-            for node in nodes:
-                seen[node.label].update(node.signs)
-                total[node.label] += 1
-                if node.parent >= 0:
-                    pairs[nodes[node.parent].label][node.label] += 1
-        rate = lambda sign, label: (seen[label][sign] + 0.5) / (total[label] + 1)
-        signs = {s: log(rate(s, True) / rate(s, False)) for s in seen[0] | seen[1]}
-        return cls(signs, [[n / sum(row) for n in row] for row in pairs])
+            for node in nodes[1:]:
+                for table in (every, pairs[node.kind]):
+                    table[nodes[node.parent].label][node.label] += 1
+        unseen = [[n / sum(row) for n in row] for row in every]
+        rate = lambda table, p: (sum(table[p]) + 0.5) / (sum(every[p]) + 1)
+        says = {kind: log(rate(table, 1) / rate(table, 0)) for kind, table in pairs.items()}
+        smooth = lambda table: [[(table[p][c] + unseen[p][c]) / (sum(table[p]) + 1) for c in (0, 1)] for p in (0, 1)]
+        return cls(says, {kind: smooth(table) for kind, table in pairs.items()}, unseen)
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Log-odds of each node to belong to the article, given the whole page."""
-        (p00, p01), (p10, p11) = self.child
         even = lambda odds: exp(min(max(odds, -50.0), 50.0))
-        own = [sum(self.signs.get(s, 0.0) for s in n.signs) for n in nodes]
-        up = [0.0] * len(nodes)
+        own, up = [0.0] * len(nodes), [0.0] * len(nodes)
+        rates = [self.child.get(n.kind, self.unseen) for n in nodes]
         for i in range(len(nodes) - 1, 0, -1):
+            (p00, p01), (p10, p11) = rates[i]
             e = even(own[i])
             up[i] = log((p10 + p11 * e) / (p00 + p01 * e))
-            own[nodes[i].parent] += up[i]
+            own[nodes[i].parent] += up[i] + nodes[i].weight * self.says.get(nodes[i].kind, 0.0)
         for i in range(1, len(nodes)):
+            (p00, p01), (p10, p11) = rates[i]
             e = even(own[nodes[i].parent] - up[i])
             own[i] += log((p01 + p11 * e) / (p00 + p10 * e))
         return own
@@ -183,7 +193,7 @@ def main_text(html: Column, model: PageModel | None = None) -> Column:
 
     White space inside a block becomes one space. Null and pages without an article give an empty
     text."""
-    fitted = model or PageModel.fit(LABELLED_PAGES)
+    fitted = model or PageModel.fit(labelled_pages())
 
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([fitted.extract(p or "") for p in pages.to_pylist()], pa.string())

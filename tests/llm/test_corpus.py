@@ -321,7 +321,7 @@ def test_long_items_are_found_among_other_words():
 
 
 def test_main_text_leaves_surroundings_out():
-    model = main_text.PageModel.fit(main_text.LABELLED_PAGES)
+    model = main_text.PageModel.fit(main_text.labelled_pages())
     body = "One&amp;two  three\nfour words of a sentence that goes on for a while."
     page = f"<nav><a href=x>Menu</a></nav><article><h1>Head</h1><p>{body}<p>{body}</article><div class=ad>Buy.</div><script>a='</p>'</script>"
     text = "One&two three four words of a sentence that goes on for a while."
