@@ -2,19 +2,22 @@
 
 The index holds one reference for each line and document, appended or taken back batch by batch,
 and a cuckoo filter for each shard of lines. The filter tells which lines of a new batch the index
-has never met: those need no look at earlier references. Lines met before, or more than once in a
-batch, are candidates, and only candidates are counted exactly. Deleting documents takes their
-references back and removes lines from the filter that no document holds any more.
+has never met: only the others are looked up in the earlier references, which also show where the
+filter was wrong. Lines held before, or more than once in a batch, are candidates, and only
+candidates are counted exactly. Every line held has one mark in the filter. Deleting documents takes
+their references back, and the marks of lines that no document holds any more.
 """
 
 from __future__ import annotations
 
 import uuid
 from array import array
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from taxroll.llm.text import WHITE_SPACE, lower_ascii, read_documents, unused_name
 from taxroll.session import new_table_path
@@ -24,6 +27,7 @@ MIN_DOCUMENTS = 3
 LINES_PER_SHARD = 50_000
 # A line that a third of all documents hold is counted in so many tasks.
 PARTS_OF_A_LINE = 8
+FILTERS = "shard int, tables array<binary>"
 
 
 class CuckooFilter:
@@ -116,27 +120,34 @@ class LineIndex:
     def __init__(self, spark: SparkSession, path: str, shards: int | None = None):
         self.spark, self.path, self.shards = spark, path, shards
         self.changes: list[str] = []
+        self.signs: list[int] = []
 
-    def _read(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(*[f"{c}/{part}" for c in self.changes])
-
-    def references(self) -> DataFrame:
-        """``(line, doc_id)`` of every reference that still stands."""
-        every = self._read("references")
-        if len(self.changes) == 1:
+    def references(self, until: int | None = None) -> DataFrame:
+        """``(line, doc_id)`` of every reference that stands, or stood before the change at place ``until``."""
+        every = self.spark.read.parquet(*[f"{c}/references" for c in self.changes[:until]])
+        if len(self.changes[:until]) == 1:
             return every.select("line", "doc_id")
         return every.groupBy("line", "doc_id").agg(F.sum("change").alias("n")).where("n > 0").drop("n")
 
     def insert(self, docs: DataFrame, text: str = "text", key: str = "doc_id") -> None:
         """Add the lines of ``docs``."""
         counts = self._change(docs, text, key, 1)
-        self._update_filters(counts, removing=False)
+        repeated = counts.where("n > 1").select("line")
+        if len(self.changes) == 1:
+            self._update_filters(counts, CuckooFilter.add)
+            repeated.write.parquet(f"{self.changes[-1]}/candidates")
+            return
+        self._met_before(counts).write.parquet(f"{self.changes[-1]}/met")
+        met = self.spark.read.parquet(f"{self.changes[-1]}/met")
+        held = self.references(-1).join(met, "line", "left_semi").select("line").distinct()
+        held.union(repeated).distinct().write.parquet(f"{self.changes[-1]}/candidates")
+        self._update_filters(counts.join(held, "line", "left_anti"), CuckooFilter.add)
 
     def delete(self, docs: DataFrame, text: str = "text", key: str = "doc_id") -> None:
         """Take back the lines of ``docs``, given with the text they were inserted with."""
         counts = self._change(docs, text, key, -1)
         left = self.references().join(counts, "line", "left_semi")
-        self._update_filters(counts.join(left, "line", "left_anti"), removing=True)
+        self._update_filters(counts.join(left, "line", "left_anti"), CuckooFilter.remove)
 
     def _change(self, docs: DataFrame, text: str, key: str, change: int) -> DataFrame:
         """Write the references of ``docs``; their number for each line."""
@@ -145,39 +156,39 @@ class LineIndex:
         lines = docs.select(F.explode(digests).alias("line"), F.col(key).alias("doc_id")).where("line IS NOT NULL")
         lines.distinct().withColumn("change", F.lit(change)).write.parquet(f"{at}/references")
         self.changes.append(at)
+        self.signs.append(change)
         return self.spark.read.parquet(f"{at}/references").groupBy("line").agg(F.count("*").alias("n"))
 
-    def _update_filters(self, counts: DataFrame, removing: bool) -> None:
-        """Bring each shard's filter up to date, and write it beside the candidate lines."""
+    def _by_shard(self, counts: DataFrame) -> PandasCogroupedOps:
+        """Lines beside the filter of their shard, as the last change left it."""
         if self.shards is None:
             self.shards = counts.count() // LINES_PER_SHARD + 1
+        stored = self.spark.createDataFrame([], FILTERS)
+        if len(self.changes) > 1:
+            stored = self.spark.read.parquet(f"{self.changes[-2]}/filters")
+        dealt = counts.select("line", F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int").alias("shard"))
+        return dealt.groupBy("shard").cogroup(stored.groupBy("shard"))
+
+    def _met_before(self, counts: DataFrame) -> DataFrame:
+        """The lines that the filters hold; some of them by mistake."""
+
+        def met(lines: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+            known = CuckooFilter.load(list(stored["tables"].iloc[0])) if len(stored) else CuckooFilter()
+            return lines.loc[[line in known for line in lines["line"]], ["line"]]
+
+        return self._by_shard(counts).applyInPandas(met, "line binary")
+
+    def _update_filters(self, counts: DataFrame, change: Callable[[CuckooFilter, bytes], None]) -> None:
+        """Write each shard's filter after a ``change`` for each line."""
 
         def update(lines: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
             shard = int((lines if len(lines) else stored)["shard"].iloc[0])
             known = CuckooFilter.load(list(stored["tables"].iloc[0])) if len(stored) else CuckooFilter(size=2 * len(lines))
-            candidates = []
-            for line, n in zip(lines["line"], lines["n"], strict=True):
-                if removing:
-                    known.remove(line)
-                    continue
-                if line in known:
-                    candidates.append(line)
-                    continue
-                known.add(line)
-                if n > 1:
-                    candidates.append(line)
-            return pd.DataFrame({
-                "shard": shard, "line": [None, *candidates], "tables": [known.dump(), *[None] * len(candidates)],
-            })
-
-        filters = "shard int, line binary, tables array<binary>"
-        if len(self.changes) > 1:
-            stored = self.spark.read.parquet(f"{self.changes[-2]}/filters").where("line IS NULL")
-        else:
-            stored = self.spark.createDataFrame([], filters)
-        dealt = counts.withColumn("shard", F.pmod(F.xxhash64("line"), F.lit(self.shards)).cast("int"))
-        updated = dealt.groupBy("shard").cogroup(stored.groupBy("shard")).applyInPandas(update, filters)
-        updated.write.parquet(f"{self.changes[-1]}/filters")
+            for line in lines["line"]:
+                change(known, line)
+            return pd.DataFrame({"shard": [shard], "tables": [known.dump()]})
+
+        self._by_shard(counts).applyInPandas(update, FILTERS).write.parquet(f"{self.changes[-1]}/filters")
 
     def _references_of(self, lines: DataFrame) -> DataFrame:
         """The references to ``lines``, with the columns of both. Those of one line are dealt to several tasks."""
@@ -187,7 +198,8 @@ class LineIndex:
 
     def shared_lines(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
         """``(line, n_docs, last_doc)`` of lines in at least ``min_documents`` documents."""
-        candidates = self._read("filters").where("line IS NOT NULL").select("line").distinct()
+        inserted = [c for c, change in zip(self.changes, self.signs, strict=True) if change > 0]
+        candidates = self.spark.read.parquet(*[f"{c}/candidates" for c in inserted]).distinct()
         return (
             self._references_of(candidates).groupBy("line")
             .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc")).where(F.col("n_docs") >= min_documents)
@@ -202,6 +214,20 @@ class LineIndex:
         )
 
 
+def lines_without(text: Column, dropped: Column) -> Column:
+    """The lines of ``text`` whose digests are not among the array ``dropped``; all lines if it is null.
+
+    The digests are dealt to about as many bins as their number's square root, and a line is looked
+    for in one of them, so a text may lose very many lines."""
+    bins = F.ceil(F.sqrt(F.size(dropped))).cast("int")
+    bin_of = lambda digest: F.pmod(F.xxhash64(digest), bins).cast("int")
+    dealt = F.transform(F.sequence(F.lit(0), bins - 1), lambda b: F.filter(dropped, lambda d: bin_of(d) == b))
+    # One-element arrays hold what would otherwise be worked out again for every line.
+    stays = lambda line, table: ~F.exists(F.array(line_digest(line)), lambda d: d.isNotNull() & F.array_contains(table[bin_of(d)], d))
+    kept = F.transform(F.array(dealt), lambda table: F.filter(lines_of(text), lambda line: stays(line, table)))[0]
+    return F.when(dropped.isNull(), lines_of(text)).otherwise(kept)
+
+
 def without_shared_lines(
     docs: DataFrame, index: LineIndex, text: str = "text", key: str = "doc_id", min_documents: int = MIN_DOCUMENTS
 ) -> tuple[DataFrame, str]:
@@ -210,10 +236,7 @@ def without_shared_lines(
     found = unused_name(docs, "without_shared_lines")
     of, lines = unused_name(docs, "dropped_of"), unused_name(docs, "dropped_lines")
     dropped = index.dropped_lines(min_documents).toDF(of, lines)
-    kept = F.filter(
-        lines_of(F.col(text)), lambda line: ~F.coalesce(F.array_contains(F.col(lines), line_digest(line)), F.lit(False))
-    )
-    result = F.struct(F.size(lines_of(F.col(text))).cast("long").alias("n_lines"), kept.alias("kept"))
+    result = F.struct(F.size(lines_of(F.col(text))).cast("long").alias("n_lines"), lines_without(F.col(text), F.col(lines)).alias("kept"))
     return docs.join(dropped, F.col(key).eqNullSafe(F.col(of)), "left").withColumn(found, result).drop(of, lines), found
 
 
