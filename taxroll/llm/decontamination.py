@@ -4,7 +4,8 @@ Windows of an item's size slide over each document. A window's SimHash is looked
 the items' fingerprints, cut into blocks: fingerprints within the radius differ in few bits in at
 least one block, so none is missed. The weighted similarity of the shingles (repeats counted)
 decides about each item found. A window can only reach that similarity if enough of its shingles
-occur in the benchmark at all; others are not fingerprinted.
+occur in the benchmark at all; others are not fingerprinted. Items shorter than a shingle are
+matched word for word.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxroll.llm.text import read_documents, unused_name, utf8_values
+from taxroll.session import materialize
 from taxroll.sources.tables import table_path
 
 SHINGLE_WORDS = 5
@@ -28,6 +30,8 @@ RADIUS = 20
 BLOCKS = 8
 # Benchmark text searched for in one pass over the documents.
 CHARS_PER_PASS = 8_000_000
+# Pairs of window and item compared at a time.
+PAIRS_AT_ONCE = 1 << 22
 MATCHES = "array<struct<item_id:bigint,similarity:double,first_word:int,n_words:int>>"
 
 
@@ -66,19 +70,23 @@ class ItemIndex:
 
     def within_radius(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """(window, item) pairs that differ in at most ``RADIUS`` bits."""
-        possible = np.zeros((len(prints), len(self.ids)), bool)
-        for block in range(BLOCKS):
-            possible |= self.near[block][prints[:, block]]
-        window, item = np.nonzero(possible)
-        apart = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1, dtype=int)
-        return zip(window[apart <= RADIUS].tolist(), item[apart <= RADIUS].tolist(), strict=True)
+        step = PAIRS_AT_ONCE // len(self.ids) + 1
+        for first in range(0, len(prints), step):
+            some = prints[first : first + step]
+            possible = np.zeros((len(some), len(self.ids)), bool)
+            for block in range(BLOCKS):
+                possible |= self.near[block][some[:, block]]
+            possible &= np.bitwise_count(some.view(np.uint64) ^ self.prints.view(np.uint64).T) <= RADIUS
+            window, item = np.nonzero(possible)
+            yield from zip((window + first).tolist(), item.tolist(), strict=True)
 
 
 class Benchmark:
-    """The items of one pass. Items of fewer than ``SHINGLE_WORDS`` words are too common to search."""
+    """The items of one pass."""
 
     def __init__(self, items: list[tuple[int, str]]):
         self.number: dict[bytes, int] = {}
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
         by_size, every = defaultdict(list), [np.zeros(0, np.uint64)]
         for item, text in items:
             words = [self.number.setdefault(w, len(self.number)) for w in text.encode().lower().split()]
@@ -86,12 +94,27 @@ class Benchmark:
                 hashes = shingles_at(np.array(words), np.arange(len(words) - SHINGLE_WORDS + 1))
                 by_size[len(hashes)].append((item, hashes))
                 every.append(hashes)
+            elif words:
+                self.short[len(words)][b" ".join(text.encode().lower().split())].append(item)
+        self.short = {size: dict(found) for size, found in self.short.items()}
         self.known = np.unique(np.concatenate(every))
         self.indexes = [ItemIndex(*map(list, zip(*by_size[size], strict=True))) for size in sorted(by_size)]
 
     def matches(self, text: bytes) -> list[tuple[int, float, int, int]]:
         """Item, similarity, first word and number of words of the best window for each item found."""
         words = text.lower().split()
+        return sorted(self.short_matches(words) + self.long_matches(words))
+
+    def short_matches(self, words: list[bytes]) -> list[tuple[int, float, int, int]]:
+        """The first place of each item shorter than a shingle."""
+        found = {}
+        for size, items in self.short.items():
+            for start, run in enumerate(zip(*[words[i:] for i in range(size)], strict=False)):
+                for item in items.get(b" ".join(run), ()):
+                    found.setdefault(item, (item, 1.0, start, size))
+        return list(found.values())
+
+    def long_matches(self, words: list[bytes]) -> list[tuple[int, float, int, int]]:
         count = len(words) - SHINGLE_WORDS + 1
         numbers = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
         inside = numbers[:max(count, 0)] >= 0
@@ -112,6 +135,7 @@ class Benchmark:
         total = np.zeros(count + 1, np.int64)
         total[places + 1] = 1
         total, best, hashes = np.cumsum(total), {}, shingles_at(numbers, np.arange(count))
+        own = hashes.tolist()
         for index in self.indexes:
             size = min(index.size, len(hashes))
             starts = np.arange(len(hashes) - size + 1)
@@ -120,9 +144,14 @@ class Benchmark:
                 continue
             first, last = starts[0], starts[-1] + size
             prints = window_fingerprints(hashes[first:last], starts - first, size)
+            # So many shingles may be missing that one of a few more must be the item's.
+            missing = size - MIN_SIMILARITY * (size + index.size) / (1 + MIN_SIMILARITY)
+            tried = int(missing + 1e-9) + 1
             for window, item in index.within_radius(prints):
                 start = int(starts[window])
-                shared = (Counter(hashes[start : start + size].tolist()) & index.shingles[item]).total()
+                if index.shingles[item].keys().isdisjoint(own[start : start + tried]):
+                    continue
+                shared = (Counter(own[start : start + size]) & index.shingles[item]).total()
                 similarity = shared / (size + index.size - shared)
                 found = (similarity, -start, size + SHINGLE_WORDS - 1)
                 if similarity >= MIN_SIMILARITY and found > best.get(index.ids[item], (0,)):
@@ -151,20 +180,24 @@ def benchmark_parts(items: DataFrame, key: str = "item_id", text: str = "text")
 
 
 def contaminated(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row for each document and benchmark item found in it."""
+    """One row for each document and benchmark item found in it.
+
+    What one part of the benchmark finds is written before the next part is read, so one part at a
+    time is in memory."""
     found = None
     for benchmark in benchmark_parts(items):
         part = docs.select(key, F.inline(benchmark_matches(F.col(text), benchmark)))
-        found = part if found is None else found.union(part)
+        found = part if found is None else materialize(found, "benchmark-matches").union(part)
     return found
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The rows whose text holds no benchmark item."""
-    columns, matches = docs.columns, unused_name(docs, "matches")
+    """The rows whose text holds no benchmark item; what one part leaves is written before the next is read."""
+    columns, matches, left = docs.columns, unused_name(docs, "matches"), None
     for benchmark in benchmark_parts(items):
-        docs = docs.withColumn(matches, benchmark_matches(F.col(text), benchmark)).where(F.size(matches) == 0).drop(matches)
-    return docs.select(*[F.col(f"`{c}`") for c in columns])
+        left = docs if left is None else materialize(left, "benchmark-free")
+        left = left.withColumn(matches, benchmark_matches(F.col(text), benchmark)).where(F.size(matches) == 0).drop(matches)
+    return left.select(*[F.col(f"`{c}`") for c in columns])
 
 
 def benchmark_leaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
