@@ -1,6 +1,7 @@
-"""Personal data in texts: addresses of mail and machines, payment cards and phone numbers.
+"""Personal data in texts: addresses of mail and machines, payment cards, phone numbers and secrets.
 
-Four plain patterns give the base spans. Other ways of writing the same data are candidates, and
+Four plain patterns give the base spans. Other ways of writing the same data, and long runs of
+letters and digits that may be passwords or access keys, are candidates, and
 weak labelers vote on them: does the plain pattern fit, is the value one that is given out, do the
 words before it name such data, does it stand alone? Expectation-maximisation finds how reliable
 each labeler is from how they agree over the whole corpus. A classifier over the signs of a span is
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 from taxroll.llm.text import read_documents
 from taxroll.session import materialize
 
-KINDS = ("email", "ip", "card", "phone")
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "secret")
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 WORDS_BEFORE = 40
+# Spans handled together, so that a text with very many takes no more time for each.
+RUN = 64
 
 # Base patterns. Possessive repeats and the marks at the start only keep long runs of text from
 # being searched again and again; they find what the plain patterns find.
@@ -34,30 +38,33 @@ BASE = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Other spellings: a written-out @ or dot, a sixth-generation address, a number in card groups
-# whatever its check digit, a number in phone groups without the country.
+# whatever its check digit, a number in phone groups without the country. Secrets have no base pattern.
 OTHER = {
     "email": r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)++",
     "ip": r"(?i)(?<![0-9a-f:.])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![0-9a-f:])",
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20-]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/-]{20,200}+(?![A-Za-z0-9_+/-])",
 }
 # What a text must hold for a pattern to be tried.
-NEEDS = {
-    "email": (r"@", r"(?i)[(\[]at[)\]]"), "ip": (r"[0-9]\.[0-9]", r"[0-9a-fA-F]:[0-9a-fA-F]"),
-    "card": (r"[0-9]", r"[0-9]{4}"), "phone": (r"\+[0-9]", r"[0-9]{4}"),
+NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
+OTHER_NEEDS = {
+    "email": r"(?i)[(\[]at[)\]]", "ip": "[0-9a-fA-F]:[0-9a-fA-F]", "card": "[0-9]{4}", "phone": "[0-9]{4}", "secret": "[0-9][A-Za-z]",
 }
 # Values that are given out: common top-level domains, address ranges in use, card issuers'
-# prefixes, and area codes.
+# prefixes, area codes, and the usual lengths and beginnings of keys.
 GIVEN_OUT = {
     "email": r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|ch|at|nl|us|ca)$",
     "ip": r"(?i)^(?:2[0-9a-f]{3}:|fe80:)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
     "phone": r"^\(?[2-9][0-8][0-9]\)?[\x20.-][2-9]",
+    "secret": r"^(?:(?:[0-9a-f]{8}){4,8}|AKIA.*|gh[pousr]_.*|sk-.*|xox[abp]-.*|eyJ.*)$",
 }
 # Words that name such data, and words that name other numbers.
 NAMED = {
     "email": r"(?i)(?:mail|contact|write|reach)", "ip": r"(?i)(?:\bip\b|address|host|server)",
     "card": r"(?i)(?:card|visa|credit|debit|payment)", "phone": r"(?i)(?:phone|call|tel\b|mobile|fax|dial)",
+    "secret": r"(?i)(?:token|secret|passw|pwd|api.?key|access.?key|bearer|credential)",
 }
 OTHER_NUMBERS = r"(?i)(?:order|invoice|isbn|version|serial|item|part|\bid\b|\bno\b|number|token|key|hash)"
 VOTES = ("fits", "given_out", "named", "alone")
@@ -68,22 +75,52 @@ def spans(text: Column, pattern: str, needs: str, rank: int) -> Column:
     """All matches with their places in characters and the text just before them.
 
     Splitting at the pattern gives what lies between the matches, so lengths add up to places."""
-    tried = F.when(text.rlike(needs), text)
     pieces = F.zip_with(
-        F.split(tried, pattern, -1), F.regexp_extract_all(tried, F.lit(pattern), F.lit(0)),
-        lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")),
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda gap, hit: F.struct(
+            F.char_length(gap).alias("gap"), F.substring(gap, -WORDS_BEFORE, WORDS_BEFORE).alias("before"), hit.alias("hit")
+        ),
     )
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def span(start: Column, stop: Column, of: Column) -> Column:
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), of.hit.alias("hit"), of.before.alias("before"))
 
     def step(done: Column, piece: Column) -> Column:
-        start = done.at + F.char_length(piece.gap)
+        start = done.at + piece.gap
         stop = start + F.coalesce(F.char_length(piece.hit), F.lit(0))
-        before = F.substring(piece.gap, -WORDS_BEFORE, WORDS_BEFORE)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), piece.hit.alias("hit"), before.alias("before"))
-        return F.struct(stop.alias("at"), F.when(piece.hit.isNull(), done.out).otherwise(F.concat(done.out, F.array(span))).alias("out"))
+        out = F.when(piece.hit.isNull(), done.out).otherwise(F.concat(done.out, F.array(span(start, stop, piece))))
+        return F.struct(stop.alias("at"), out.alias("out"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda done: done.out)
-    return F.coalesce(found, none)
+    def join(runs: Column) -> Column:
+        """Spans of all runs, each moved by the length of the runs before."""
+        ends = F.aggregate(runs, F.array(F.lit(0)), lambda ends, run: F.concat(ends, F.array(F.element_at(ends, -1) + run.at)))
+        moved = lambda run, by: F.transform(run.out, lambda s: span(s.start + by, s.stop + by, s))
+        return F.flatten(F.zip_with(runs, F.slice(ends, 1, F.size(runs)), moved))
+
+    place = lambda run: F.aggregate(run, F.struct(F.lit(0).alias("at"), none.alias("out")), step)
+    found = once(once(pieces, lambda p: F.transform(in_runs(p), place)), join)
+    return F.when(text.rlike(needs), found).otherwise(none)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_runs(items: Column) -> Column:
+    """An array cut into arrays of ``RUN`` items; one empty array for an empty one."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(RUN)), lambda first: F.slice(items, first, RUN))
+
+
+def apart_from(spans: Column, others: Column) -> Column:
+    """The ``spans`` that touch none of ``others``, which are sorted by their start."""
+    touch = lambda a, b: (a.start < b.stop) & (b.start < a.stop)
+    reach = lambda run: F.struct(
+        F.array_min(F.transform(run, lambda s: s.start)).alias("start"), F.array_max(F.transform(run, lambda s: s.stop)).alias("stop"), run.alias("run")
+    )
+    met = lambda s, runs: F.exists(runs, lambda r: F.coalesce(touch(s, r), F.lit(False)) & F.exists(r.run, lambda o: touch(s, o)))
+    return once(F.transform(in_runs(others), reach), lambda runs: F.filter(spans, lambda s: ~met(s, runs)))
 
 
 def digits(hit: Column) -> Column:
@@ -110,25 +147,27 @@ def base_rule(kind: str, hit: Column) -> Column:
 
 def with_spans(docs: DataFrame, text: str, key: str) -> DataFrame:
     """``base`` spans and ``other`` candidates of each row, those that touch a base span left out."""
-    source, found = F.coalesce(F.col(text), F.lit("")), docs
-    base = [F.filter(spans(source, BASE[k], NEEDS[k][0], i), valid(k)).alias(f"base_{k}") for i, k in enumerate(KINDS)]
-    other = [spans(source, OTHER[k], NEEDS[k][1], i) for i, k in enumerate(KINDS)]
+    source = F.coalesce(F.col(text), F.lit(""))
+    base = [F.filter(spans(source, BASE[k], NEEDS[k], i), valid(k)).alias(f"base_{k}") for i, k in enumerate(BASE_KINDS)]
+    other = [spans(source, OTHER[k], OTHER_NEEDS[k], i) for i, k in enumerate(KINDS)]
     found = docs.select(F.col(key), *base, F.concat(*other).alias("other"))
-    places = F.transform(F.concat(*[f"base_{k}" for k in KINDS]), lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"), s.stop.alias("stop")))
-    found = found.select(key, F.array_sort(places).alias("base"), *[F.size(f"base_{k}").cast("long").alias(f"n_{k}") for k in KINDS], "other")
-    free = F.filter("other", lambda o: ~F.exists("base", lambda b: (o.start < b.stop) & (b.start < o.stop)))
+    places = F.transform(F.concat(*[f"base_{k}" for k in BASE_KINDS]), lambda s: F.struct(s.start.alias("start"), s["rank"].alias("rank"), s.stop.alias("stop")))
+    counts = [F.size(f"base_{k}").cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    found = found.select(key, F.array_sort(places).alias("base"), *counts, "other")
+    free = apart_from(F.col("other"), F.col("base"))
     return found.withColumn("other", F.transform(free, with_votes))
 
 
 def with_votes(span: Column) -> Column:
     """A candidate with the labelers' votes (1 for, 0 against, null for no opinion) and its signs."""
-    by_kind = lambda patterns, of: reduce(lambda rest, i: F.when(span["rank"] == i, of.rlike(patterns[KINDS[i]])).otherwise(rest), range(4), F.lit(False))
-    fits = F.when(span["rank"] == 2, passes_luhn(span.hit))
+    by_kind = lambda patterns, of: reduce(lambda rest, i: F.when(span["rank"] == i, of.rlike(patterns[KINDS[i]])).otherwise(rest), range(len(KINDS)), F.lit(False))
+    secret = span["rank"] == KINDS.index("secret")
+    fits = F.when(span["rank"] == 2, passes_luhn(span.hit)).when(secret, span.hit.rlike("[0-9][A-Za-z]+[0-9]+[A-Za-z]"))
     named = F.when(by_kind(NAMED, span.before), True).when(span.before.rlike(OTHER_NUMBERS), False)
-    alone = ~span.before.rlike(r"[\p{L}0-9_=/#\"-]$")
+    alone = F.when(secret, span.before.rlike(r"[=:]\s*[\"']?$")).otherwise(~span.before.rlike(r"[\p{L}0-9_=/#\"-]$"))
     votes = [fits, by_kind(GIVEN_OUT, span.hit), named, alone]
     signs = [F.concat(F.lit(f"{name} "), span["rank"].cast("string"), F.coalesce(v.cast("string"), F.lit(""))) for name, v in zip(VOTES, votes, strict=True)]
-    shape = F.concat(F.lit("shape "), F.regexp_replace(F.regexp_replace(span.hit, "[0-9]+", "9"), r"\p{L}+", "a"))
+    shape = F.concat(F.lit("shape "), F.regexp_replace(span.hit, r"[\p{L}0-9]+", "a"))
     return F.struct(
         span.start.alias("start"), span["rank"].alias("rank"), span.stop.alias("stop"),
         *[v.cast("int").alias(name) for name, v in zip(VOTES, votes, strict=True)],
@@ -202,7 +241,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
     weight = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
     odds = lambda s: F.aggregate(s.signs, F.lit(weights[""]), lambda sum_, sign: sum_ + F.coalesce(weight[sign], F.lit(0.0)))
     added = F.transform(F.filter("other", lambda s: odds(s) > 0), place)
-    return found.withColumn("spans", F.array_sort(F.array_distinct(F.concat("base", added)))).drop("other")
+    return found.withColumn("spans", F.array_sort(F.concat("base", added))).drop("other")
 
 
 def span_list(found: Column) -> Column:
@@ -214,6 +253,6 @@ def span_list(found: Column) -> Column:
 def document_personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts by kind, a digest of the base spans and all spans."""
     return find_personal_data(read_documents(spark, tables_dir).select("doc_id", "text")).select(
-        "doc_id", *[f"n_{k}" for k in KINDS], F.sha2(span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        "doc_id", *[f"n_{k}" for k in BASE_KINDS], F.sha2(span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         span_list(F.col("spans")).alias("spans"),
     )

@@ -4,8 +4,10 @@ All texts, numbers and pages are made up for these tests."""
 
 import collections
 import hashlib
+import itertools
 import math
 import re
+import time
 
 import numpy as np
 import pandas as pd
@@ -238,6 +240,33 @@ def test_line_index_is_reversible(spark, tiny_dir, tmp_path):
     assert shared(index) == before
 
 
+def test_lines_that_look_alike_to_the_filter_survive_a_deletion(spark, tmp_path):
+    seen, small = {}, line_dedup.CuckooFilter(size=1)
+    for i in itertools.count():
+        line = f"one of many lines, number {i}"
+        other = seen.setdefault(small.places(hashlib.md5(line.encode()).digest(), small.tables[0]), line)
+        if other != line:
+            break
+    docs = lambda *rows: spark.createDataFrame(rows, "doc_id int, text string")
+    index = line_dedup.LineIndex(spark, str(tmp_path / "alike"), shards=1)
+    index.insert(docs((0, line)))
+    index.insert(docs((1, other)))
+    index.delete(docs((1, other)))
+    index.insert(docs((2, line)))
+    index.insert(docs((3, line)))
+    assert [r["n_docs"] for r in index.shared_lines().collect()] == [3]
+
+
+def test_documents_of_many_shared_lines(spark):
+    """Three documents of 20,000 shared lines each, and one line of their own, are done in seconds."""
+    shared = "\n".join(f"a line that is shared, number {i}" for i in range(20_000))
+    docs = spark.createDataFrame([(i, f"{shared}\nown line of document {i}") for i in range(3)], "doc_id int, text string")
+    start = time.monotonic()
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert texts == {0: "own line of document 0", 1: "own line of document 1", 2: f"{shared}\nown line of document 2"}
+    assert time.monotonic() - start < 30
+
+
 def test_cuckoo_filter_never_misses():
     digests = [hashlib.md5(str(i).encode()).digest() for i in range(5000)]
     held = line_dedup.CuckooFilter(size=100)
@@ -300,6 +329,40 @@ def test_personal_data(spark, folder):
     assert row["spans"] == expected and row["base_sha256"] == hashlib.sha256(expected.encode()).hexdigest()
 
 
+def base_spans(text):
+    """The plain patterns, searched from left to right, with those that fail their rule left out."""
+    digits = lambda hit: [int(c) for c in hit if c in "0123456789"]
+    luhn = lambda d: sum(x if i % 2 == 0 else x * 2 - 9 * (x > 4) for i, x in enumerate(reversed(d))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda hit: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda hit: all(int(x) <= 255 for x in hit.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda hit: 14 <= len(digits(hit)) <= 19 and luhn(digits(hit))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: 10 <= len(digits(hit)) <= 15),
+    }
+    found = [(m.start(), i, m.end()) for i, (pattern, fits) in enumerate(rules.values()) for m in re.finditer(pattern, text or "") if fits(m[0])]
+    return sorted(found)
+
+
+def test_base_spans_are_those_of_the_plain_patterns(spark):
+    """Random texts of the characters that matter, and one with more matches than are handled together."""
+    rng = np.random.default_rng(3)
+    pieces = [*"019.+-@ (ax_\U0001f600", "4111 1111 1111 1111", "10.0.0.1", "a@b.c", "+1 (743) 555-3824", " and "]
+    texts = ["".join(rng.choice(pieces, 60)) for _ in range(300)] + ["".join(rng.choice(pieces, 6000)), None, ""]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert all([tuple(s) for s in r["base"]] == base_spans(texts[r["doc_id"]]) for r in found)
+    assert all({tuple(s) for s in r["base"]} <= {tuple(s) for s in r["spans"]} for r in found)
+
+
+def test_secrets_are_added(spark, small_dir):
+    """Every access token of the documents is found, and no other long word."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.select("doc_id", "text").collect()}
+    secret = personal_data.KINDS.index("secret")
+    found = {(r["doc_id"], s["start"], s["stop"]) for r in personal_data.find_personal_data(docs).collect() for s in r["spans"] if s["rank"] == secret}
+    planted = {(i, m.start(1), m.end(1)) for i, t in texts.items() for m in re.finditer('(?i)token = "([0-9a-f]{40})"', t)}
+    assert found == planted and len(planted) > 5
+
+
 def test_labelers_are_judged_by_agreement():
     patterns = {(1, 1, 1, 0): 400, (0, 0, 0, 1): 400, (1, 1, 1, 1): 400, (0, 0, 0, 0): 400, (1, 0, None, 1): 10}
     model = personal_data.Reliability.fit(patterns)
@@ -308,7 +371,53 @@ def test_labelers_are_judged_by_agreement():
 
 def test_benchmark_leaks(spark, folder):
     rows = decontamination.benchmark_leaks_job(spark, folder).collect()
-    assert [(r["doc_id"], r["item_id"], r["first_word"], r["similarity"]) for r in rows] == [(4, 1, 2, 1.0)]
+    found = sorted((r["doc_id"], r["item_id"], r["first_word"], r["similarity"]) for r in rows)
+    assert found == [(0, 3, 6, 1.0), (2, 3, 19, 1.0), (4, 1, 2, 1.0)]
+
+
+def test_short_items_are_matched_word_for_word():
+    items = [(1, "One"), (2, "two three"), (3, "a b c d"), (4, "two  THREE"), (5, " ")]
+    benchmark = decontamination.Benchmark(items)
+    assert benchmark.matches(b"none two x three a b c") == []
+    assert benchmark.matches(b"x Two three one a b c d") == [(1, 1.0, 3, 1), (2, 1.0, 1, 2), (3, 1.0, 4, 4), (4, 1.0, 1, 2)]
+    assert benchmark.matches(b"one") == [(1, 1.0, 0, 1)] and benchmark.matches(b"") == []
+
+
+def test_matches_are_those_of_all_windows_and_items():
+    """Items with a few words changed, against the similarity of every window and item."""
+    rng = np.random.default_rng(7)
+    items = [[f"w{n}" for n in rng.integers(0, 500, size)] for size in rng.integers(6, 90, 60)]
+    text = []
+    for item in items:
+        changed = list(item)
+        for place in rng.integers(0, len(item), rng.integers(0, 3)):
+            changed[place] = "other"
+        text += [f"x{n}" for n in rng.integers(0, 99, 5)] + changed
+    runs = lambda own: collections.Counter(tuple(own[i : i + 5]) for i in range(len(own) - 4))
+    expected = {}
+    for number, item in enumerate(items):
+        of_item = runs(item)
+        for start in range(len(text) - len(item) + 1):
+            shared = (of_item & runs(text[start : start + len(item)])).total()
+            expected[number] = max(expected.get(number, 0), shared / (2 * of_item.total() - shared))
+    found = {m[0]: m[1] for m in decontamination.Benchmark(list(enumerate(map(" ".join, items)))).matches(" ".join(text).encode())}
+    assert found == pytest.approx({n: s for n, s in expected.items() if s >= 0.8}) and len(found) > 15
+
+
+def test_a_long_text_of_many_items():
+    items = [(i, " ".join(f"item{i}x{k}" for k in range(30))) for i in range(3000)]
+    text = " ".join(text for _, text in items).encode()
+    benchmark = decontamination.Benchmark(items)
+    start = time.monotonic()
+    assert len(benchmark.matches(text)) == 3000
+    assert time.monotonic() - start < 25
+
+
+def test_benchmark_in_several_parts(spark, docs, folder, monkeypatch):
+    monkeypatch.setattr(decontamination, "CHARS_PER_PASS", 60)
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    assert decontamination.contaminated(docs, items).count() == 3
+    assert 4 not in by_id(decontamination.without_benchmark(docs, items))
 
 
 def test_long_items_are_found_among_other_words():
@@ -336,7 +445,7 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, docs, folder):
         assert left.columns == docs.columns, name
         assert name != "language" or left.count() == 8
     ids = sorted(r["doc_id"] for r in left.collect())
-    assert ids == [0, 1, 2, 3, 9, 10]
+    assert ids == [1, 3, 9, 10]
 
 
 def test_empty_tables(spark, docs, folder):
