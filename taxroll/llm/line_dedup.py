@@ -157,7 +157,9 @@ class LineIndex:
         lines.distinct().withColumn("change", F.lit(change)).write.parquet(f"{at}/references")
         self.changes.append(at)
         self.signs.append(change)
-        return self.spark.read.parquet(f"{at}/references").groupBy("line").agg(F.count("*").alias("n"))
+        counts = self.spark.read.parquet(f"{at}/references").groupBy("line").agg(F.count("*").alias("n"))
+        counts.write.parquet(f"{at}/counts")
+        return self.spark.read.parquet(f"{at}/counts")
 
     def _by_shard(self, counts: DataFrame) -> PandasCogroupedOps:
         """Lines beside the filter of their shard, as the last change left it."""
