@@ -69,8 +69,8 @@ def word_hash(word: bytes) -> int:
 
 
 def longer(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Hashes of n-grams that go on with one word each."""
-    return mixed(grams * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(1)
+    """Hashes of n-grams that go on with one word each: 56 bits, and a byte of zeros that compresses well."""
+    return mixed(grams * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(255)
 
 
 def grams_at(words: np.ndarray, order: int) -> list[np.ndarray]:
@@ -122,12 +122,15 @@ class BackoffAutomaton:
         order = np.argsort(codes)
         return cls(codes[order], np.array([*times.values()])[order], np.array([*followed.values()])[order], totals)
 
-    def weights(self, levels: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def find(self, levels: list[np.ndarray]) -> list[np.ndarray]:
+        """Where in ``grams`` the n-grams of ``grams_at`` stand, or would stand."""
+        return [np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1) for grams in levels]
+
+    def weights(self, levels: list[np.ndarray], found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Count, base score and score of the token at each place of ``grams_at``, the arcs of the
-        root for unknown words left out."""
+        root for unknown words left out. ``found`` is what ``find`` says of ``levels``."""
         below = None
-        for n, grams in enumerate(levels):
-            at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        for n, (grams, at) in enumerate(zip(levels, found, strict=True)):
             met = (self.grams[at] == grams) & (grams > 0)
             times = np.where(met, self.times[at], 0).astype(float)
             if n == 0:
@@ -146,7 +149,8 @@ class BackoffAutomaton:
         """Tokens, known ones, and both scores of one text without its unknown words."""
         if not tokens:
             return 0, 0, 0.0, 0.0
-        counts, base, score = self.weights(grams_at(np.array([word_hash(t) for t in tokens], np.uint64), ORDER))
+        levels = grams_at(np.array([word_hash(t) for t in tokens], np.uint64), ORDER)
+        counts, base, score = self.weights(levels, self.find(levels))
         return len(tokens), int((counts > 0).sum()), float(base[counts > 0].sum()), float(score.sum())
 
 
@@ -255,18 +259,19 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", order: in
     for name in ("base_score", "score"):
         schema.add(name, DoubleType())
 
-    def score(chunk: pa.Table, counts: pa.Table) -> pa.Table:
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
         levels = grams_at(unpacked(row["words"])[unpacked(row["places"])], order)
         lengths = unpacked(row["lengths"]).astype(np.int64)
         starts = np.cumsum(lengths) - lengths
         known, base, model = np.zeros(len(lengths), np.int64), np.zeros(len(lengths)), np.zeros(len(lengths))
         if totals.tokens:
-            times = np.concatenate([unpacked(t) for t in counts.sort_by("part")["times"].to_pylist()])
+            times = np.concatenate([unpacked(t) for t in answers.sort_by("part")["times"].to_pylist()])
             # Only the end of a text is followed by nothing, so an n-gram is followed as often as it occurs.
-            automaton = BackoffAutomaton(np.unique(np.concatenate(levels)), times, times, totals)
-            found, plain, weight = automaton.weights(levels)
-            known = np.add.reduceat((found > 0).astype(np.int64), starts)
+            # Sorting the chunk's n-grams also tells where each stands, which spares a search for every place.
+            grams, which = np.unique(np.concatenate(levels), return_inverse=True)
+            counts, plain, weight = BackoffAutomaton(grams, times, times, totals).weights(levels, np.split(which, order))
+            known = np.add.reduceat((counts > 0).astype(np.int64), starts)
             base = np.add.reduceat(plain, starts)
             model = np.add.reduceat(weight, starts) + (lengths - known) * totals.unigram(0)
         table = pa.ipc.open_stream(row["others"]).read_all()

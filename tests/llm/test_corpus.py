@@ -309,6 +309,15 @@ def test_rare_ngrams_count_in_a_large_corpus(spark, monkeypatch):
     assert found[5]["score"] > found[4]["score"] + 1
 
 
+def test_longer_ngrams_take_little_room():
+    """Tasks exchange every n-gram of a corpus, so each byte of one counts."""
+    words = np.array([ngram_model.word_hash(b"%d" % i) for i in range(20_000)], np.uint64)
+    grams = np.unique(ngram_model.grams_at(words, 2)[1])
+    assert len(grams) == len(words)  # none for the first word, which counts as 0
+    assert len(ngram_model.packed_sorted(grams)) < 5.8 * len(grams)
+    assert (ngram_model.unpacked_sorted(ngram_model.packed_sorted(grams)) == grams).all()
+
+
 def test_automaton_gives_probabilities():
     number = {w: i for i, w in enumerate([b"a", b"b", b"\n"])}
     totals = ngram_model.Totals(10, 3, 0.5)
