@@ -59,41 +59,64 @@ def nearest_points(x: np.ndarray, y: np.ndarray, places: Places, k: int, weights
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
+def box_distances(at: np.ndarray, low: np.ndarray, high: np.ndarray, weights: tuple[float, float]) -> np.ndarray:
+    """How near each box comes to each position: one row per position."""
+    x, y = (np.maximum(np.maximum(low[:, i] - at[:, i, None], at[:, i, None] - high[:, i]), 0) for i in (0, 1))
+    return weights[0] * (x * x) + weights[1] * (y * y)
+
+
 class Grid:
-    """The bounds of all cells that hold places, and how many points each offers."""
+    """The bounds of all cells that hold places, strip by strip, and how many points each offers."""
 
     def __init__(self, cells: list):
-        self.number = np.array([c["cell"] for c in cells], np.int64)
-        self.low = np.array([(c["x0"], c["y0"]) for c in cells])
-        self.high = np.array([(c["x1"], c["y1"]) for c in cells])
+        cells = sorted(cells, key=lambda c: (c["strip"], c["cell"]))
+        self.number = np.array([c["cell"] for c in cells], np.int32)
+        self.low = np.array([(c["x0"], c["y0"]) for c in cells]).reshape(-1, 2)
+        self.high = np.array([(c["x1"], c["y1"]) for c in cells]).reshape(-1, 2)
         self.points = np.array([c["points"] for c in cells], np.int64)
-
-    def visits(self, x: float, y: float, reach: float, k: int, weights: np.ndarray) -> np.ndarray:
-        """The cells that may hold one of the ``k`` nearest points, given that so many lie within ``reach``.
-
-        Where too few are known (an infinite reach), whole cells are added by their farthest corner until they hold enough."""
-        at = np.array([x, y])
-        if math.isinf(reach):
-            farthest = np.maximum(np.abs(self.low - at), np.abs(self.high - at)) ** 2 @ weights
-            order = np.argsort(farthest)
-            enough = np.searchsorted(np.cumsum(self.points[order]), k)
-            reach = farthest[order[min(enough, len(order) - 1)]] if enough < len(order) else np.inf
-        nearest = np.maximum(np.maximum(self.low - at, at - self.high), 0) ** 2 @ weights
-        return self.number[nearest <= reach * (1 + 1e-9)]
+        starts = np.unique([c["strip"] for c in cells], return_index=True)[1]
+        self.strips = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(cells)], strict=False)]
+        self.strip_low = np.array([self.low[s].min(axis=0) for s in self.strips]).reshape(-1, 2)
+        self.strip_high = np.array([self.high[s].max(axis=0) for s in self.strips]).reshape(-1, 2)
+
+    def sure_reach(self, at: np.ndarray, k: int, weights: tuple[float, float]) -> float:
+        """A distance within which ``k`` points lie for sure: whole cells are added by their farthest corner until they hold enough."""
+        farthest = np.maximum(np.abs(self.low - at), np.abs(self.high - at)) ** 2 @ np.array(weights)
+        order = np.argsort(farthest)
+        enough = np.searchsorted(np.cumsum(self.points[order]), k)
+        return farthest[order[enough]] if enough < len(order) else np.inf
+
+    def visits(self, x: np.ndarray, y: np.ndarray, reach: np.ndarray, k: int, weights: tuple[float, float]) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a position's number and a cell that may hold one of its ``k`` nearest points, by position.
+
+        So many points lie within ``reach``, which is infinite where too few are known. Only cells of strips
+        within reach are looked at, so the work for a position grows with the square root of the number of cells."""
+        at = np.stack([x, y], axis=1)
+        reach = np.array([self.sure_reach(p, k, weights) if math.isinf(r) else r for p, r in zip(at, reach, strict=True)]) * (1 + 1e-9)
+        near = box_distances(at, self.strip_low, self.strip_high, weights) <= reach[:, None]
+        positions, cells = [], []
+        for number in np.flatnonzero(near.any(axis=0)):
+            strip, inside = self.strips[number], np.flatnonzero(near[:, number])
+            position, cell = np.nonzero(box_distances(at[inside], self.low[strip], self.high[strip], weights) <= reach[inside, None])
+            positions.append(inside[position])
+            cells.append(self.number[strip][cell])
+        positions, cells = np.concatenate(positions), np.concatenate(cells)
+        order = np.argsort(positions, kind="stable")
+        return positions[order], cells[order]
 
 
 def number_cells(places: DataFrame, n: int, places_per_cell: int) -> DataFrame:
-    """Add each place's ``cell``. Cuts are approximate percentiles; they affect speed, not results."""
+    """Add each place's ``strip`` and ``cell``. Cuts are approximate percentiles; they affect speed, not results."""
     per_side = min(math.ceil(math.sqrt(n / places_per_cell)), math.isqrt(MOST_CELLS))
     if per_side <= 1:
-        return places.withColumn("cell", F.lit(0))
+        return places.withColumns({"strip": F.lit(0), "cell": F.lit(0)})
     cuts = [i / per_side for i in range(1, per_side)]
     strip_edges = places.agg(F.percentile_approx("x", cuts, 20 * per_side)).first()[0]
     strips = places.withColumn("strip", edges_below(F.array(*[F.lit(e) for e in strip_edges]), F.col("x"), per_side))
     cell_edges = strips.groupBy("strip").agg(F.percentile_approx("y", cuts, 20 * per_side).alias("edges"))
     # At most one row for each of the per_side strips.
     placed = strips.join(F.broadcast(cell_edges), "strip")
-    return placed.withColumn("cell", F.col("strip") * per_side + edges_below(F.col("edges"), F.col("y"), per_side)).drop("strip", "edges")
+    return placed.withColumn("cell", F.col("strip") * per_side + edges_below(F.col("edges"), F.col("y"), per_side)).drop("edges")
 
 
 def with_neighbours(
@@ -112,7 +135,7 @@ def with_neighbours(
         F.sort_array(F.collect_list(F.struct("key", "value"))).alias("points"))
     places = materialize(places, "places")
     cells = materialize(number_cells(places, places.count(), places_per_cell), "places_by_cell")
-    bounds = cells.groupBy("cell").agg(
+    bounds = cells.groupBy("strip", "cell").agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"), F.sum(F.size("points")).alias("points"))
     grid = Grid(bounds.collect())  # at most MOST_CELLS rows
 
@@ -131,11 +154,11 @@ def with_neighbours(
     def search_own_cell(cell: pa.Table) -> pa.Table:
         places, own = Places(cell), cell.column("cell")[0].as_py()
         near, reach = search(places.x, places.y, places)
-        visits = [
-            [int(c) for c in grid.visits(*at, keep, np.array(weights)) if c != own]
-            for at in zip(places.x.tolist(), places.y.tolist(), reach.tolist(), strict=True)
-        ]
-        return pa.table({"x": places.x, "y": places.y, "found": near, "visits": pa.array(visits, pa.list_(pa.int32()))})
+        position, visited = grid.visits(places.x, places.y, reach, keep, weights)
+        position, visited = position[visited != own], visited[visited != own]
+        ends = np.searchsorted(position, np.arange(len(places) + 1))
+        visits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(visited, pa.int32()))
+        return pa.table({"x": places.x, "y": places.y, "found": near, "visits": visits})
 
     def search_visited(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         x, y = (visitors.column(c).to_numpy() for c in ("x", "y"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from taxroll.operators import neighbours
 from taxroll.operators.neighbours import with_neighbours
 from taxroll.plans import comparables, comparables_sql
 
@@ -36,6 +37,27 @@ def test_neighbours_equal_brute_force(spark, layout, places_per_cell):
         assert [(n["distance"], n["key"], n["value"]) for n in r["neighbours"]] == [(distance[i], keys[i], 2 * keys[i]) for i in order]
 
 
+def test_search_measures_few_cells(monkeypatch):
+    """The cells to visit are those in reach, found without measuring the way to all 10,000 cells."""
+    cells = [{"strip": i // 100, "cell": i, "x0": i // 100, "x1": i // 100 + 0.9, "y0": i % 100, "y1": i % 100 + 0.9, "points": 2} for i in range(10_000)]
+    low = np.array([(c["x0"], c["y0"]) for c in cells])
+    x, y, reach = np.array([50.5, 0.0, 99.9]), np.array([50.5, 3.2, 99.9]), np.array([1.0, 30.0, np.inf])
+    grid, measured, distances = neighbours.Grid(cells), [], neighbours.box_distances
+
+    def counted(at, low, *others):
+        measured.append(len(at) * len(low))
+        return distances(at, low, *others)
+
+    monkeypatch.setattr(neighbours, "box_distances", counted)
+    positions, visited = grid.visits(x, y, reach, 6, (2.0, 3.0))
+    for i, at in enumerate(np.stack([x, y], axis=1)):
+        gap = np.maximum(np.maximum(low - at, at - low - 0.9), 0) ** 2 @ [2.0, 3.0]
+        if np.isinf(reach[i]):  # three cells of two points hold six
+            reach[i] = np.sort(np.maximum(np.abs(low - at), np.abs(low + 0.9 - at)) ** 2 @ [2.0, 3.0])[2]
+        assert sorted(visited[positions == i]) == np.flatnonzero(gap <= reach[i] * (1 + 1e-9)).tolist()
+    assert sum(measured) < 2_000
+
+
 def test_no_points(spark):
     points = spark.createDataFrame([], "id long, east double, north double")
     assert with_neighbours(points, 5, "id", "east", "north", F.col("id")).count() == 0
