@@ -22,6 +22,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,22 @@ def longer(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed(grams * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(255)
 
 
+def numbered(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in ``grams`` in order, and which of them stands at each place.
+
+    Equals ``np.unique`` with its inverse, which needs several times the memory of ``grams``. Here only
+    one range of hashes is sorted at a time."""
+    ranges = (grams >> np.uint64(60)).astype(np.uint8)
+    which, found, before = np.zeros(len(grams), np.uint32), [], 0
+    for i in range(16):
+        at = np.flatnonzero(ranges == i)
+        own, places = np.unique(grams[at], return_inverse=True)
+        which[at] = places + before
+        found.append(own)
+        before += len(own)
+    return np.concatenate(found), which
+
+
 def grams_at(words: np.ndarray, order: int) -> list[np.ndarray]:
     """For each length the hashes of the n-grams that end at each place; 0 where a text is too short."""
     levels, first = [words], np.concatenate(([True], words[:-1] == np.uint64(word_hash(END))))[: len(words)]
@@ -161,16 +178,16 @@ def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     of them stands where."""
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        texts = [t or b"" for t in utf8_values(batch.column(batch.num_columns - 2))]
-        ends = np.cumsum([len(t) for t in texts], dtype=np.int64) // CHUNK_BYTES
+        texts = batch.column(batch.num_columns - 2)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
         borders = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
         for start, stop in zip(borders, borders[1:], strict=False):
             if start == stop:
                 continue
             place: dict[bytes, int] = {}
             lengths, places = [], []
-            for text in texts[start:stop]:
-                tokens = [*text.lower().split(), END]
+            for text in utf8_values(texts.slice(start, stop - start)):
+                tokens = [*(text or b"").lower().split(), END]
                 lengths.append(len(tokens))
                 places.append(np.fromiter((place.setdefault(t, len(place)) for t in tokens), np.int64, len(tokens)))
             own = batch.slice(start, stop - start)
@@ -201,10 +218,9 @@ def gram_counts(chunks: DataFrame, parts: int, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                levels = grams_at(unpacked(row["words"])[unpacked(row["places"])], order)
-                training = np.repeat(unpacked(row["training"]), unpacked(row["lengths"]).astype(np.int64))
-                grams, which = np.unique(np.concatenate(levels), return_inverse=True)
-                times = np.bincount(which, np.tile(training, order), len(grams))
+                grams, which = numbered(np.concatenate(grams_at(unpacked(row["words"])[unpacked(row["places"])], order)))
+                training = np.repeat(unpacked(row["training"]) > 0, unpacked(row["lengths"]).astype(np.int64))
+                times = sum(np.bincount(level[training], minlength=len(grams)) for level in np.split(which, order))
                 cuts = [0, *np.searchsorted(grams, borders).tolist(), len(grams)]
                 found = [
                     {"chunk": row["chunk"], "part": i, "grams": packed_sorted(grams[a:b]), "times": packed(times[a:b])}
@@ -218,7 +234,7 @@ def gram_counts(chunks: DataFrame, parts: int, order: int) -> DataFrame:
 def add_counts(part: pa.Table) -> pa.Table:
     """The counts of one part of the model over all chunks, as each chunk's n-grams need them."""
     asked = [unpacked_sorted(g) for g in part["grams"].to_pylist()]
-    grams, which = np.unique(np.concatenate(asked), return_inverse=True)
+    grams, which = numbered(np.concatenate(asked))
     times = np.bincount(which, np.concatenate([unpacked(t) for t in part["times"].to_pylist()]))
     words = times[(grams & np.uint64(1)) == 1]
     answers = np.split(times[which], np.cumsum([len(a) for a in asked])[:-1])
@@ -261,7 +277,7 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", order: in
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
-        levels = grams_at(unpacked(row["words"])[unpacked(row["places"])], order)
+        places = np.concatenate(grams_at(unpacked(row["words"])[unpacked(row["places"])], order))
         lengths = unpacked(row["lengths"]).astype(np.int64)
         starts = np.cumsum(lengths) - lengths
         known, base, model = np.zeros(len(lengths), np.int64), np.zeros(len(lengths)), np.zeros(len(lengths))
@@ -269,8 +285,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", order: in
             times = np.concatenate([unpacked(t) for t in answers.sort_by("part")["times"].to_pylist()])
             # Only the end of a text is followed by nothing, so an n-gram is followed as often as it occurs.
             # Sorting the chunk's n-grams also tells where each stands, which spares a search for every place.
-            grams, which = np.unique(np.concatenate(levels), return_inverse=True)
-            counts, plain, weight = BackoffAutomaton(grams, times, times, totals).weights(levels, np.split(which, order))
+            grams, which = numbered(places)
+            counts, plain, weight = BackoffAutomaton(grams, times, times, totals).weights(np.split(places, order), np.split(which, order))
             known = np.add.reduceat((counts > 0).astype(np.int64), starts)
             base = np.add.reduceat(plain, starts)
             model = np.add.reduceat(weight, starts) + (lengths - known) * totals.unigram(0)

@@ -8,6 +8,7 @@ import itertools
 import math
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -318,6 +319,18 @@ def test_longer_ngrams_take_little_room():
     assert (ngram_model.unpacked_sorted(ngram_model.packed_sorted(grams)) == grams).all()
 
 
+def test_numbering_ngrams_takes_little_memory():
+    """Tasks number millions of n-grams at a time, several tasks in one executor's memory."""
+    grams = np.random.default_rng(3).integers(0, 1 << 64, 300_000, np.uint64)[np.arange(1_000_000) % 300_000]
+    tracemalloc.start()
+    found, which = ngram_model.numbered(grams)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == np.unique(grams)).all() and (found[which] == grams).all()
+    assert peak < 2 * grams.nbytes
+    assert [len(a) for a in ngram_model.numbered(grams[:0])] == [0, 0]
+
+
 def test_automaton_gives_probabilities():
     number = {w: i for i, w in enumerate([b"a", b"b", b"\n"])}
     totals = ngram_model.Totals(10, 3, 0.5)
