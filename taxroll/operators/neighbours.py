@@ -19,9 +19,11 @@ from taxroll.operators.inference import edges_below
 from taxroll.session import materialize
 
 PLACES_PER_CELL = 500
+# A search task takes seconds however many places there are: more places make more tasks, not longer ones.
+PLACES_PER_TASK = 25_000
 # Every task gets the bounds of all cells, five numbers each. Beyond this many, cells grow instead.
 MOST_CELLS = 1 << 16
-BLOCK = 256
+BLOCK = 64  # positions compared at once: few enough for their distances to stay in the cache
 
 
 class Places:
@@ -105,6 +107,12 @@ class Grid:
         return positions[order], cells[order]
 
 
+def reaching_out(x: np.ndarray, y: np.ndarray, reach: np.ndarray, weights: tuple[float, float]) -> np.ndarray:
+    """Numbers of the places of a cell whose reach touches or leaves its bounds. Cells never overlap, so only these have to look elsewhere."""
+    gaps = (w * np.minimum(v - v.min(), v.max() - v) ** 2 for v, w in zip((x, y), weights, strict=True))
+    return np.flatnonzero(np.minimum(*gaps) <= reach * (1 + 1e-9))
+
+
 def number_cells(places: DataFrame, n: int, places_per_cell: int) -> DataFrame:
     """Add each place's ``strip`` and ``cell``. Cuts are approximate percentiles; they affect speed, not results."""
     per_side = min(math.ceil(math.sqrt(n / places_per_cell)), math.isqrt(MOST_CELLS))
@@ -134,7 +142,9 @@ def with_neighbours(
     places = at.withColumn("rank", smallest).where(F.col("rank") <= keep).groupBy("x", "y").agg(
         F.sort_array(F.collect_list(F.struct("key", "value"))).alias("points"))
     places = materialize(places, "places")
-    cells = materialize(number_cells(places, places.count(), places_per_cell), "places_by_cell")
+    n = places.count()
+    tasks = n // PLACES_PER_TASK + 1
+    cells = materialize(number_cells(places, n, places_per_cell), "places_by_cell")
     bounds = cells.groupBy("strip", "cell").agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"), F.sum(F.size("points")).alias("points"))
     grid = Grid(bounds.collect())  # at most MOST_CELLS rows
@@ -154,8 +164,9 @@ def with_neighbours(
     def search_own_cell(cell: pa.Table) -> pa.Table:
         places, own = Places(cell), cell.column("cell")[0].as_py()
         near, reach = search(places.x, places.y, places)
-        position, visited = grid.visits(places.x, places.y, reach, keep, weights)
-        position, visited = position[visited != own], visited[visited != own]
+        outer = reaching_out(places.x, places.y, reach, weights)
+        position, visited = grid.visits(places.x[outer], places.y[outer], reach[outer], keep, weights)
+        position, visited = outer[position[visited != own]], visited[visited != own]
         ends = np.searchsorted(position, np.arange(len(places) + 1))
         visits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(visited, pa.int32()))
         return pa.table({"x": places.x, "y": places.y, "found": near, "visits": visits})
@@ -167,11 +178,14 @@ def with_neighbours(
         return pa.table({"x": x, "y": y, "found": search(x, y, Places(cell))[0]})
 
     near_type = pa.list_(pa.struct([("distance", pa.float64()), ("key", pa.int64()), ("value", pa.float64())]))
-    first = materialize(cells.groupBy("cell").applyInArrow(search_own_cell, f"x double, y double, {found}, visits array<int>"), "near_places")
-    visitors = first.select("x", "y", F.explode("visits").alias("cell"))
-    second = visitors.groupBy("cell").cogroup(cells.groupBy("cell")).applyInArrow(search_visited, f"x double, y double, {found}")
-    nearest = first.select("x", "y", "found").unionByName(second).groupBy("x", "y").agg(
+    dealt = cells.repartition(tasks, "cell")
+    first = materialize(dealt.groupBy("cell").applyInArrow(search_own_cell, f"x double, y double, {found}, visits array<int>"), "near_places")
+    visitors = first.select("x", "y", F.explode("visits").alias("cell")).repartition(tasks, "cell")
+    second = visitors.groupBy("cell").cogroup(dealt.groupBy("cell")).applyInArrow(search_visited, f"x double, y double, {found}")
+    settled = F.size("visits") == 0
+    merged = first.where(~settled).select("x", "y", "found").unionByName(second).groupBy("x", "y").agg(
         F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, keep).alias("_found"))
+    nearest = first.where(settled).select("x", "y", F.col("found").alias("_found")).unionByName(merged)
     # A spot with very many points is one row on the right; adaptive execution splits such a
     # partition of the left.
     joined = points.withColumns({"_x": F.col(x) + 0.0, "_y": F.col(y) + 0.0}).join(nearest.withColumnsRenamed({"x": "_x", "y": "_y"}), ["_x", "_y"])

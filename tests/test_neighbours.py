@@ -58,6 +58,32 @@ def test_search_measures_few_cells(monkeypatch):
     assert sum(measured) < 2_000
 
 
+def test_more_places_make_more_tasks(spark, monkeypatch):
+    """The search is dealt out by the number of places, so that no task gets longer as a roll grows."""
+    monkeypatch.setattr(neighbours, "PLACES_PER_TASK", 50)
+    files, write = {}, neighbours.materialize
+
+    def counted(df, name):
+        table = write(df, name)
+        files[name] = len(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(neighbours, "materialize", counted)
+    points = spark.range(1000).select("id", (F.col("id") * 37 % 1000).cast("double").alias("east"), F.col("id").cast("double").alias("north"))
+    assert with_neighbours(points, 5, "id", "east", "north", F.col("id"), places_per_cell=5).count() == 1000
+    assert files["near_places"] > 15
+
+
+def test_only_places_near_the_border_look_elsewhere():
+    x, y = (a.ravel().astype(float) for a in np.meshgrid(np.arange(11), np.arange(11)))
+    reach = np.full(121, 12.0)  # two steps east or west, one north or south, and a little more
+    reach[60] = np.inf
+    found = neighbours.reaching_out(x, y, reach, (3.0, 8.0))
+    inside = (x > 2) & (x < 8) & (y > 1) & (y < 9)
+    inside[60] = False
+    assert found.tolist() == np.flatnonzero(~inside).tolist()
+
+
 def test_no_points(spark):
     points = spark.createDataFrame([], "id long, east double, north double")
     assert with_neighbours(points, 5, "id", "east", "north", F.col("id")).count() == 0
