@@ -10,13 +10,18 @@ from taxroll.functions.columns import is_missing
 from taxroll.operators.cleaning import drop_columns
 from taxroll.operators.neighbours import with_neighbours
 from taxroll.operators.quantiles import exact_percentiles
-from taxroll.plans.roll import current_parcels
+from taxroll.plans.roll import CURRENT_ORDER, current_parcels_of
 from taxroll.session import materialize
+from taxroll.sources.tables import read_parcels
 
 COMPARABLES = 5
 # A degree of longitude is 0.83 times as long as one of latitude here; both are squared.
 DISTANCE_WEIGHTS = (10_000.0, 6_889.0)
 
+HOME_COLUMNS = (
+    "parcelid", "latitude", "longitude", "regionidzip", "propertylandusetypeid", "calculatedfinishedsquarefeet", "taxvaluedollarcnt",
+)
+
 
 def median_of(values: Column) -> Column:
     """Median of a short array without nulls; null if it is empty."""
@@ -24,6 +29,11 @@ def median_of(values: Column) -> Column:
     return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
+def current_homes(parcels: DataFrame) -> DataFrame:
+    """The current record of every parcel, with just the columns that ``comparable_valuation`` needs."""
+    return current_parcels_of(parcels.select(*HOME_COLUMNS, *CURRENT_ORDER))
+
+
 def comparable_valuation(current: DataFrame, comparables: int = COMPARABLES) -> DataFrame:
     """Value single-unit parcels by their area and the median price per area of their nearest neighbours.
 
@@ -41,7 +51,7 @@ def comparable_valuation(current: DataFrame, comparables: int = COMPARABLES) ->
 
 def comparable_valuation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An independent check on modelled values: what would each home be worth at its five nearest neighbours' prices?"""
-    return drop_columns(comparable_valuation(current_parcels(spark, tables_dir)), ["regionidzip"])
+    return drop_columns(comparable_valuation(current_homes(read_parcels(spark, tables_dir))), ["regionidzip"])
 
 
 def assessment_equity(valued: DataFrame) -> DataFrame:
@@ -62,4 +72,4 @@ def assessment_equity(valued: DataFrame) -> DataFrame:
 
 def assessment_equity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How evenly is each postal area assessed, judged by comparable neighbours?"""
-    return assessment_equity(comparable_valuation(current_parcels(spark, tables_dir)))
+    return assessment_equity(comparable_valuation(current_homes(read_parcels(spark, tables_dir))))

@@ -14,7 +14,7 @@ from taxroll.operators.inference import distribution_shift, welch_anova
 from taxroll.operators.models import least_squares, moment_statistics
 from taxroll.operators.profile import long_measures
 from taxroll.operators.selection import TIE_TOLERANCE, ranked_features
-from taxroll.plans.comparables import comparable_valuation
+from taxroll.plans.comparables import comparable_valuation, current_homes
 from taxroll.plans.imputation import impute_properties
 from taxroll.plans.properties import assign_split, load_roll, prepare_properties, split_rows, train_rows
 from taxroll.plans.roll import current_parcels_of
@@ -101,7 +101,7 @@ def neighbour_model_report_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Do the assessed values of neighbouring homes improve the valuation model?
 
     Properties without comparable neighbours are left out of every model."""
-    estimates = comparable_valuation(current_parcels_of(read_parcels(spark, tables_dir))).where(
+    estimates = comparable_valuation(current_homes(read_parcels(spark, tables_dir))).where(
         F.col("estimate").isNotNull()).select("parcelid", "estimate")
     rows = split_rows(spark, tables_dir).join(estimates, "parcelid")
     rows = materialize(rows, "properties_with_estimates")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from taxroll.operators import neighbours
 from taxroll.operators.neighbours import with_neighbours
 from taxroll.plans import comparables, comparables_sql
+from taxroll.plans.roll import current_parcels
+from taxroll.sources.tables import read_parcels
 
 from .helpers import assert_frames_match, duckdb_over
 
@@ -84,6 +86,14 @@ def test_only_places_near_the_border_look_elsewhere():
     assert found.tolist() == np.flatnonzero(~inside).tolist()
 
 
+def test_current_homes_carry_few_columns(spark, tiny_dir):
+    """Picking the current records sorts them, so columns that no estimate needs are left out before."""
+    homes = comparables.current_homes(read_parcels(spark, tiny_dir))
+    assert set(homes.columns) == {*comparables.HOME_COLUMNS, "assessmentyear", "id"}
+    found, whole = (comparables.comparable_valuation(h).toPandas() for h in (homes, current_parcels(spark, tiny_dir)))
+    assert_frames_match(found, whole)
+
+
 def test_no_points(spark):
     points = spark.createDataFrame([], "id long, east double, north double")
     assert with_neighbours(points, 5, "id", "east", "north", F.col("id")).count() == 0
