Find a value's percentile range with half the comparisons (letter_values)

Symptom: letter_values spent most of its CPU time counting values by range: each value was compared with both ends of up to 33 brackets, and the group counts were computed twice.
Evidence: over 90,000 records the profiler's quick run gave 495 JVM CPU seconds, 2 GC seconds and 47 driver Python seconds a GB, and 360,004 rows read; the slowest stage was the count by range, with 3 s of tasks.
Fix: exact percentiles compare a value with the upper ends of the brackets only, and by binary search where there are more than 40, whose code the JVM would not compile. The group counts are written once and read by both uses.
Effect: at 1 GB of input CPU 762 -> 182 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.39 GB, longest task 54 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3884 -> 560 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.31 GB, longest task 100 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 1 GB of input CPU 714 -> 194 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.39 GB, longest task 51 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -74,3 +74,22 @@ def unit_hash(seed: int, key: str | Column) -> Column:
     text = F.concat(F.lit(f"{seed}:"), col(key).cast("string"))
     head = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
     return head.cast("double") / F.lit(float(2**32))
+
+
+def edges_below(edges, v, max_edges: int):
+    """Number of values in the sorted array ``edges`` that are below ``v``, by binary search:
+    about log2(max_edges) comparisons per row instead of one per edge."""
+    steps = []
+    step = 1
+    while step * 2 <= max_edges:
+        step *= 2
+    while step >= 1:
+        steps.append(step)
+        step //= 2
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]),
+        F.lit(0),
+        lambda acc, s: F.when(
+            (acc + s <= F.size(edges)) & (F.element_at(edges, acc + s) < v), acc + s
+        ).otherwise(acc),
+    )

@@ -162,7 +162,8 @@ def letter_values(df: DataFrame, measures: Sequence[str], by: Sequence[str]) ->
     long = long_measures(df, measures, by).withColumnRenamed("column", "measure").where(
         F.col("value").isNotNull())
     keys = [*by, "measure"]
-    stats = long.groupBy(*keys).agg(F.count("value").alias("_n"), F.avg("value").alias("mean"))
+    # Written, as both the depth and the result need it.
+    stats = materialize(long.groupBy(*keys).agg(F.count("value").alias("_n"), F.avg("value").alias("mean")), "letter_value_groups")
     largest = stats.agg(F.max("_n")).first()[0] or 1
     max_depth = max(int(math.floor(math.log2(largest))) - 3, 1)
     probs = [0.5]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxroll.functions.columns import nan_to_null
+from taxroll.functions.columns import edges_below, nan_to_null
 from taxroll.functions.probability import (
     chi_square_upper,
     f_upper,
@@ -159,25 +159,6 @@ def welch_anova(df: DataFrame, value: str, group: str, alpha: float = 0.05) -> D
     return local_frame(df.sparkSession, [(k, f, df1, df2, p, reject)], schema)
 
 
-def edges_below(edges, v, max_edges: int):
-    """Number of values in the sorted array ``edges`` that are below ``v``, by binary search:
-    about log2(max_edges) comparisons per row instead of one per edge."""
-    steps = []
-    step = 1
-    while step * 2 <= max_edges:
-        step *= 2
-    while step >= 1:
-        steps.append(step)
-        step //= 2
-    return F.aggregate(
-        F.array(*[F.lit(s) for s in steps]),
-        F.lit(0),
-        lambda acc, s: F.when(
-            (acc + s <= F.size(edges)) & (F.element_at(edges, acc + s) < v), acc + s
-        ).otherwise(acc),
-    )
-
-
 def _running_counts(long: DataFrame) -> DataFrame:
     """Per measure and distinct value: the rows of group 0 and 1 with that value (``c0``, ``c1``)
     and with smaller ones (``b0``, ``b1``).

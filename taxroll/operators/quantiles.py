@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxroll.functions.columns import col
+from taxroll.functions.columns import col, edges_below
 from taxroll.operators.joins import collect_bounded, join_with_nulls, local_frame, BROADCAST_ROW_LIMIT
 
 DEFAULT_ACCURACY = 100_000
+# Brackets that a value is compared with one by one. Code for many more is too long for the JVM to compile; a binary search takes over.
+MOST_COMPARISONS = 40
 _ALL = "_all_rows"
 
 
@@ -56,11 +58,15 @@ def _brackets(base: DataFrame, keys: list[str], probs: list[float], accuracy: in
 
 def _counted_ranges(bracketed: DataFrame, keys: list[str], m: int) -> DataFrame:
     """Consecutive ranges of each group's values with their least and greatest value, and the ranks ``_start``
-    up to, not including, ``_end`` that they hold. Inside a bracket each value is a range of its own."""
-    entered = reduce(add, [(F.col("_v") >= F.col("_lo")[i]).cast("int") for i in range(m)])
-    left = reduce(add, [(F.col("_v") > F.col("_hi")[i]).cast("int") for i in range(m)])
-    ranges = bracketed.select(*keys, "_v", entered.alias("_entered"), left.alias("_left")).groupBy(
-        *keys, "_entered", "_left", F.when(F.col("_entered") > F.col("_left"), F.col("_v")).alias("_each")
+    up to, not including, ``_end`` that they hold. Inside a bracket each value is a range of its own.
+
+    ``_lo`` and ``_hi`` must be in ascending order."""
+    v, hi = F.col("_v"), F.col("_hi")
+    passed = reduce(add, [(v > hi[i]).cast("int") for i in range(m)]) if m <= MOST_COMPARISONS else edges_below(hi, v, m)
+    # Of the brackets that end at the value or later, the first begins first.
+    inside = F.get("_lo", F.col("_passed")) <= v
+    ranges = bracketed.select(*keys, "_v", "_lo", passed.alias("_passed")).groupBy(
+        *keys, "_passed", F.when(inside, v).alias("_each")
     ).agg(F.count("*").alias("_c"), F.min("_v").alias("_least"), F.max("_v").alias("_greatest"))
     group = Window.partitionBy(*keys)
     end = F.sum("_c").over(group.orderBy("_least").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -96,7 +102,7 @@ def exact_percentiles(
     base = df.select(*by, (col(value).cast("double") + 0.0).alias("_v")).where(_valid(F.col("_v")))
     if not by:
         base = base.withColumn(_ALL, F.lit(0))
-    brackets = _brackets(base, keys, probs, accuracy)
+    brackets = _brackets(base, keys, sorted(probs), accuracy)
     if by:
         rows = collect_bounded(brackets, max_groups)
         if rows is not None:

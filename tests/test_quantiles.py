@@ -86,3 +86,22 @@ def test_a_large_group_is_not_counted_by_value(spark):
     base = spark.range(400_000).select(F.lit(0).alias("g"), F.rand(1).alias("_v"))
     brackets = quantiles._brackets(base, ["g"], [0.25, 0.5, 0.75], quantiles.DEFAULT_ACCURACY)
     assert quantiles._counted_ranges(base.join(brackets, "g"), ["g"], 3).count() < 200
+
+
+@pytest.mark.parametrize("n", [5, 3000])
+def test_many_probabilities_in_any_order(spark, n):
+    """Their brackets are searched, not compared one by one, so the plan does not grow with them."""
+    from taxroll.operators import quantiles
+
+    rng = np.random.default_rng(11)
+    groups = {"ties": list(rng.integers(-3, 4, n)), "spread": list(rng.normal(0, 1, n)), None: [0.0, -0.0, float("inf"), None]}
+    probs = list(rng.permutation([i / 60 for i in range(61)]))
+    df = _frame(spark, groups)
+    got = {(r.g, r.p): r.value for r in exact_percentiles(df, "v", probs, by=["g"]).collect()}
+    for g in ("ties", "spread"):
+        assert [got[(g, p)] for p in probs] == pytest.approx(list(np.quantile(groups[g], probs)), rel=1e-9, abs=1e-12)
+    assert (got[(None, 0.0)], got[(None, 0.5)], got[(None, 1.0)]) == (0.0, 0.0, float("inf"))
+
+    base = df.withColumnRenamed("v", "_v")
+    ranges = quantiles._counted_ranges(base.join(quantiles._brackets(base, ["g"], sorted(probs), 1000), "g"), ["g"], len(probs))
+    assert ranges._jdf.queryExecution().optimizedPlan().toString().count("_hi") < len(probs)
