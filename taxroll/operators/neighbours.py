@@ -23,6 +23,8 @@ PLACES_PER_CELL = 500
 PLACES_PER_TASK = 25_000
 # Every task gets the bounds of all cells, five numbers each. Beyond this many, cells grow instead.
 MOST_CELLS = 1 << 16
+# Candidates for the cuts between strips, several for each of the most strips there can be.
+CUTS = 1024
 BLOCK = 64  # positions compared at once: few enough for their distances to stay in the cache
 
 
@@ -113,13 +115,15 @@ def reaching_out(x: np.ndarray, y: np.ndarray, reach: np.ndarray, weights: tuple
     return np.flatnonzero(np.minimum(*gaps) <= reach * (1 + 1e-9))
 
 
-def number_cells(places: DataFrame, n: int, places_per_cell: int) -> DataFrame:
-    """Add each place's ``strip`` and ``cell``. Cuts are approximate percentiles; they affect speed, not results."""
+def number_cells(places: DataFrame, n: int, cuts_of_x: list[float], places_per_cell: int) -> DataFrame:
+    """Add each place's ``strip`` and ``cell``. Cuts are approximate percentiles; they affect speed, not results.
+
+    ``cuts_of_x`` divide the ``n`` places into ``CUTS`` parts of about equally many."""
     per_side = min(math.ceil(math.sqrt(n / places_per_cell)), math.isqrt(MOST_CELLS))
     if per_side <= 1:
         return places.withColumns({"strip": F.lit(0), "cell": F.lit(0)})
     cuts = [i / per_side for i in range(1, per_side)]
-    strip_edges = places.agg(F.percentile_approx("x", cuts, 20 * per_side)).first()[0]
+    strip_edges = [cuts_of_x[i * CUTS // per_side - 1] for i in range(1, per_side)]
     strips = places.withColumn("strip", edges_below(F.array(*[F.lit(e) for e in strip_edges]), F.col("x"), per_side))
     cell_edges = strips.groupBy("strip").agg(F.percentile_approx("y", cuts, 20 * per_side).alias("edges"))
     # At most one row for each of the per_side strips.
@@ -136,15 +140,16 @@ def with_neighbours(
     Distance is ``weights[0] * dx² + weights[1] * dy²``; ties go to the smaller key. ``key`` is a whole number that
     never repeats, and positions are never null or NaN. Points have fewer neighbours only where there are no more."""
     keep = k + 1  # a point is among its own nearest
+    points = materialize(points, "points")  # they are gathered into places, and joined to these in the end
     # -0.0 and 0.0 are one place.
     at = points.select(F.col(key).alias("key"), (F.col(x) + 0.0).alias("x"), (F.col(y) + 0.0).alias("y"), value.cast("double").alias("value"))
     smallest = F.row_number().over(Window.partitionBy("x", "y").orderBy("key"))
     places = at.withColumn("rank", smallest).where(F.col("rank") <= keep).groupBy("x", "y").agg(
         F.sort_array(F.collect_list(F.struct("key", "value"))).alias("points"))
     places = materialize(places, "places")
-    n = places.count()
+    n, cuts_of_x = places.agg(F.count("*"), F.percentile_approx("x", [i / CUTS for i in range(1, CUTS)], 20 * CUTS)).first()
     tasks = n // PLACES_PER_TASK + 1
-    cells = materialize(number_cells(places, n, places_per_cell), "places_by_cell")
+    cells = materialize(number_cells(places, n, cuts_of_x, places_per_cell), "places_by_cell")
     bounds = cells.groupBy("strip", "cell").agg(
         F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"), F.sum(F.size("points")).alias("points"))
     grid = Grid(bounds.collect())  # at most MOST_CELLS rows

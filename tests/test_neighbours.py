@@ -112,3 +112,20 @@ def test_equity_of_two_homes(spark):
                                    "tax_value double, estimate double, regionidzip double")
     found = {r["regionidzip"]: tuple(r)[1:] for r in comparables.assessment_equity(valued).collect()}
     assert found == {9.0: (2, 1.25, pytest.approx(20), pytest.approx(0.9375)), 8.0: (1, 1.25, 0, 1)}
+
+
+def test_points_are_computed_once(spark):
+    """Also where many share a place, and with -0.0 and 0.0 as one place."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, [0.0, -0.0, 1.0, 9.0][i % 4], 0.0) for i in range(40)]
+    points = spark.createDataFrame(rows, "id long, east double, north double")
+    found = with_neighbours(points.mapInArrow(counted, points.schema), 3, "id", "east", "north", F.col("id"), places_per_cell=1)
+    near = {r["id"]: [n["key"] for n in r["neighbours"]] for r in found.collect()}
+    assert seen.value == 40 and len(near) == 40
+    assert (near[0], near[1], near[39]) == ([1, 4, 5], [0, 4, 5], [3, 7, 11])
